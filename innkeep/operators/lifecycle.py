@@ -20,7 +20,9 @@ from innkeep.operators.changes import (ChangeSet, audit_rows, materialize, order
 from innkeep.schemas import MONEY, SUM_MONEY
 from innkeep.sources.tables import Tables
 
-NULL_STR = F.lit(None).cast("string")
+
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _requests(t: Tables, *kinds: str) -> DataFrame:
@@ -162,7 +164,7 @@ def check_in_guests(t: Tables, as_of: str, max_rounds: int = 50) -> ChangeSet:
             cur = cur.join(fills, "customer_id", "left")
         else:
             cur = cur.withColumn("s1", F.lit(None).cast("bigint")).withColumn(
-                "s1_key", NULL_STR)
+                "s1_key", _null_str())
         stored_mm = F.col("has_cccd0") & (E.norm_text("c_cccd") != F.col("cccd_key"))
         fill_mm = (~F.col("has_cccd0") & F.col("s1").isNotNull() & (F.col("seq") > F.col("s1"))
                    & (F.col("s1_key") != F.col("cccd_key")))
@@ -462,7 +464,7 @@ def apply_housekeeping(t: Tables, as_of: str) -> ChangeSet:
     r = (r.withColumn("ok", F.col("found") & _bool(need))
          .withColumn("error_code", F.when(~F.col("found"), F.lit("ROOM_NOT_FOUND"))
                      .when(~F.col("ok"), wrong))
-         .withColumn("status_after", F.when(~F.col("found"), NULL_STR)
+         .withColumn("status_after", F.when(~F.col("found"), _null_str())
                      .when(F.col("ok"), after).otherwise(F.col("before"))))
     v = materialize(r)
     final = (v.filter("found").groupBy("room_id")

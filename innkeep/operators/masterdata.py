@@ -21,7 +21,9 @@ from innkeep.operators.admission import first_fit
 from innkeep.operators.changes import ChangeSet, audit_rows, materialize, with_new_ids
 from innkeep.sources.tables import Tables
 
-NULL_STR = F.lit(None).cast("string")
+
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _changes(t: Tables, entity: str) -> DataFrame:
@@ -143,7 +145,7 @@ def apply_room_changes(t: Tables, as_of: str) -> ChangeSet:
     error = F.when((op != "insert") & ~(F.col("upd_ok") | F.col("del_ok")),
                    F.lit("ROOM_NOT_FOUND"))
     after = (F.when(op == "insert", F.coalesce(F.col("status"), F.lit("available")))
-             .when(F.col("upd_ok"), F.col("status")).otherwise(NULL_STR))
+             .when(F.col("upd_ok"), F.col("status")).otherwise(_null_str()))
     outcomes = c.select("seq", error.isNull().alias("ok"), error.alias("error_code"),
                         after.alias("status_after"))
     extras = t.rooms.select("room_id", F.col("image").alias("_img"),
@@ -159,7 +161,7 @@ def apply_room_changes(t: Tables, as_of: str) -> ChangeSet:
     touched = ups.select("target_id").distinct()
     hist = (born.join(touched, "target_id", "left_semi")
             .withColumn("actor_id", F.lit(None).cast("bigint"))
-            .withColumn("actor_role", NULL_STR).withColumn("ip_address", NULL_STR)
+            .withColumn("actor_role", _null_str()).withColumn("ip_address", _null_str())
             .unionByName(ups))
     w = Window.partitionBy("target_id").orderBy("seq")
     hist = hist.select("*", *[F.lag(f).over(w).alias(f"old_{f}") for f in ROOM_FIELDS])
@@ -190,7 +192,7 @@ def apply_service_changes(t: Tables, as_of: str) -> ChangeSet:
     m = merge_timeline(base, ch, "service_id", SERVICE_FIELDS, inserts,
                        [F.col(f) for f in SERVICE_FIELDS])
     services = m["final"].select("service_id", *SERVICE_FIELDS)
-    outcomes = m["changes"].select("seq", F.lit(True).alias("ok"), NULL_STR.alias("error_code"))
+    outcomes = m["changes"].select("seq", F.lit(True).alias("ok"), _null_str().alias("error_code"))
     return ChangeSet(outcomes, {"services": services})
 
 
