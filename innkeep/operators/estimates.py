@@ -111,16 +111,20 @@ def booking_features(t: Tables, as_of: str) -> DataFrame:
     return f.join(F.broadcast(types), "room_type", "left").fillna({"type_index": 0.0})
 
 
-def cancellation_model(t: Tables, as_of: str, train_frac: float = 1.0, seed: int = 7):
-    """Fit a gradient-boosted classifier on finished stays; returns (model, features)."""
+def cancellation_model(t: Tables, as_of: str, holdout: int | None = None, seed: int = 7):
+    """Fit a gradient-boosted classifier on finished stays; returns (model, features).
+
+    With ``holdout`` = k, the stays whose booking id hashes to 0 modulo k are
+    kept out of training so that they can measure the model.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
     feats = booking_features(t, as_of)
     train = feats.filter(F.col("label").isNotNull())
-    if train_frac < 1.0:
-        train = train.filter(F.rand(seed) < train_frac)
+    if holdout:
+        train = train.filter(F.abs(F.hash("booking_id")) % holdout != 0)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                             GBTClassifier(labelCol="label", featuresCol="features", maxIter=20,
                                           maxDepth=4, seed=seed)])
