@@ -1,47 +1,5 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Test fixtures (defined in conftest_shared so other suites can reuse them)."""
 
-from __future__ import annotations
+from conftest_shared import data_root, duck, sf_mid, sf_small, spark
 
-import os
-import tempfile
-
-import duckdb
-import pytest
-
-from innkeep.session import build_session
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    ckpt = tempfile.mkdtemp(prefix="innkeep-test-ckpt-")
-    session = build_session("local[4]", "innkeep-tests", 4,
-                            extra={"spark.checkpoint.dir": ckpt,
-                                   "spark.driver.memory": "4g"})
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf_small() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf_mid() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-def duck(data_dir: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for f in sorted(os.listdir(data_dir)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
-    return con
+__all__ = ["data_root", "duck", "sf_mid", "sf_small", "spark"]

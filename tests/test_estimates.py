@@ -8,7 +8,7 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
+from conftest_shared import data_root
 from innkeep import AS_OF
 from innkeep.operators import estimates, identity
 from innkeep.plans import reads

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import same_result
-from conftest import duck, data_root
+from conftest_shared import data_root, duck
 from innkeep.operators import activity, availability, billing, directory, identity, reports
 from innkeep.plans import reads
 

@@ -12,7 +12,7 @@ import pytest
 
 import sequential as seq
 from compare import canon
-from conftest import data_root
+from conftest_shared import data_root
 from innkeep.operators.activity import audit_activity_by_hour
 from innkeep.operators.ingest import normalize_room_rows
 from innkeep.plans import changes, exports, streams
