@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
 from innkeep.operators.availability import range_join
-from innkeep.operators.changes import ChangeSet, materialize, update_columns, with_new_ids
+from innkeep.operators.changes import (ChangeSet, keep_keys, materialize, update_columns,
+                                       with_new_ids)
 from innkeep.sources.tables import Tables
 
 GROUP_PREFIX = "GRP-"
@@ -111,10 +112,12 @@ def admit_bookings(t: Tables, as_of: str) -> ChangeSet:
     live = r.filter(F.col("pre_error").isNull())
     pos = live.select("seq", F.posexplode("rooms").alias("pos", "room_id"),
                       F.col("check_in").alias("w_start"), "w_end")
-    stored = t.rooms.select("room_id", F.col("status").alias("room_status"),
-                            F.lit(True).alias("_exists"))
+    pos = materialize(pos)
+    stored = keep_keys(t.rooms, pos, ["room_id"]).select(
+        "room_id", F.col("status").alias("room_status"), F.lit(True).alias("_exists"))
     pos = pos.join(stored, "room_id", "left")
-    stays = (t.bookings_once.filter(E.is_active("status"))
+    stays = (keep_keys(t.bookings, pos, ["room_id"]).filter(E.is_active("status"))
+             .dropDuplicates(["booking_id"])
              .select("room_id", F.col("check_in").alias("b_in"), E.stay_end().alias("b_end")))
     clash = (range_join(pos.select("seq", "pos", "room_id", "w_start", "w_end"), stays,
                         "w_start", "w_end", "b_in", "b_end", ["room_id"], ["seq", "pos"])
@@ -174,7 +177,7 @@ def admit_bookings(t: Tables, as_of: str) -> ChangeSet:
                    .alias("booking_group_id"),
                    F.lit(as_of).cast("timestamp_ntz").alias("created_at")))
     new = materialize(new)
-    bookings = t.bookings_once.unionByName(new)
+    bookings = t.bookings.unionByName(new)
     covering = new.filter((F.col("check_in") <= today)
                           & (F.col("check_out").isNull() | (F.col("check_out") > today)))
     rooms = update_columns(t.rooms, covering.select("room_id", F.lit("booked").alias("status"))

@@ -188,7 +188,8 @@ def service_amounts(t: Tables, bookings: DataFrame | None = None) -> DataFrame:
     """
     lines = t.booking_services.select("booking_id", "service_id", "quantity")
     if bookings is not None:
-        lines = lines.join(bookings.select("booking_id"), "booking_id", "left_semi")
+        from innkeep.operators.changes import keep_keys
+        lines = keep_keys(lines, bookings, ["booking_id"])
     s = t.services.select("service_id", "price")
     return (lines.filter(F.col("quantity").isNotNull()).join(s, "service_id")
             .groupBy("booking_id")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from innkeep.functions import expr as E
 from innkeep.operators.availability import range_join
 from innkeep.operators.billing import service_amounts
-from innkeep.operators.changes import (ChangeSet, audit_rows, materialize, ordered_flips,
-                                       update_columns, with_new_ids)
+from innkeep.operators.changes import (ChangeSet, audit_rows, keep_keys, materialize,
+                                       ordered_flips, sized, update_columns, with_new_ids)
 from innkeep.schemas import MONEY, SUM_MONEY
 from innkeep.sources.tables import Tables
 
@@ -29,13 +29,32 @@ def _requests(t: Tables, *kinds: str) -> DataFrame:
     return t.desk_requests.filter(F.col("kind").isin(*kinds))
 
 
-def found_bookings(t: Tables) -> DataFrame:
-    """Bookings whose customer and room both exist, with guest and room fields."""
-    c = t.customers.select("customer_id", F.col("full_name").alias("c_name"),
-                           F.col("phone").alias("c_phone"), F.col("cccd").alias("c_cccd"))
-    r = t.rooms.select("room_id", F.col("price").alias("room_price"),
-                       F.col("status").alias("room_status"))
-    return t.bookings_once.join(c, "customer_id").join(r, "room_id")
+def touched(t: Tables, keys: DataFrame, key: str = "booking_id") -> DataFrame:
+    """Bookings (one row each) whose ``key`` is named by ``keys``.
+
+    A day's requests touch few stays, so the stored table is filtered by a
+    semi join before anything is shuffled.
+    """
+    return materialize(keep_keys(t.bookings, keys, [key]).dropDuplicates(["booking_id"]))
+
+
+def with_group_members(t: Tables, stays: DataFrame) -> DataFrame:
+    """``stays`` plus every other booking of their groups (one row each)."""
+    groups = stays.select("booking_group_id")
+    members = keep_keys(t.bookings, groups, ["booking_group_id"])
+    return materialize(members.unionByName(stays.select(*t.bookings.columns))
+                       .dropDuplicates(["booking_id"]))
+
+
+def found_bookings(t: Tables, ids: DataFrame) -> DataFrame:
+    """The named bookings whose customer and room both exist, with guest and room fields."""
+    b = touched(t, ids)
+    c = keep_keys(t.customers, b, ["customer_id"]).select(
+        "customer_id", F.col("full_name").alias("c_name"), F.col("phone").alias("c_phone"),
+        F.col("cccd").alias("c_cccd"))
+    r = keep_keys(t.rooms, b, ["room_id"]).select(
+        "room_id", F.col("price").alias("room_price"), F.col("status").alias("room_status"))
+    return b.join(c, "customer_id").join(r, "room_id")
 
 
 def _json(**fields: Column) -> Column:
@@ -59,7 +78,7 @@ def cancel_bookings(t: Tables, as_of: str) -> ChangeSet:
     """Cancel booked stays; the room becomes available; one audit row each."""
     req = _requests(t, "cancel").select("seq", "booking_id", "actor_id", "actor_role",
                                         "ip_address")
-    fb = found_bookings(t).select("booking_id", "customer_id", "room_id", "status")
+    fb = found_bookings(t, req).select("booking_id", "customer_id", "room_id", "status")
     r = req.join(fb.withColumn("_found", F.lit(True)), "booking_id", "left")
     found = _bool(F.col("_found"))
     forbidden = ((F.col("actor_role") == E.CUSTOMER_ROLE)
@@ -72,7 +91,7 @@ def cancel_bookings(t: Tables, as_of: str) -> ChangeSet:
         (~F.col("found"), "BOOKING_NOT_FOUND"), (F.col("forbidden"), "FORBIDDEN"),
         (~F.col("state_ok"), "INVALID_STATUS"))))
     done = v.filter("success")
-    bookings = update_columns(t.bookings_once, done.select(
+    bookings = update_columns(t.bookings, done.select(
         "booking_id", F.lit("cancelled").alias("status")), "booking_id", ["status"])
     rooms = _set_room_status(t, done.select("room_id", F.lit("available").alias("status"))
                              .dropDuplicates(["room_id"]))
@@ -91,11 +110,16 @@ def pay_invoices(t: Tables, as_of: str) -> ChangeSet:
     paid_at = F.lit(as_of).cast("timestamp_ntz")
     req = _requests(t, "pay").select("seq", "invoice_id", F.col("group_flag").alias("flag"),
                                      "payment_method", "actor_id", "actor_role", "ip_address")
-    inv_b = t.invoices.select("invoice_id", "booking_id", "status").join(
-        t.bookings_once.select("booking_id", "customer_id", "room_id", "booking_group_id"),
-        "booking_id")
-    found = (inv_b.join(t.customers.select("customer_id"), "customer_id", "left_semi")
-             .join(t.rooms.select("room_id"), "room_id", "left_semi")
+    asked = keep_keys(t.invoices, req, ["invoice_id"])
+    stays = with_group_members(t, touched(t, asked))
+    inv_b = materialize(
+        keep_keys(t.invoices, stays, ["booking_id"]).select("invoice_id", "booking_id", "status")
+        .join(stays.select("booking_id", "customer_id", "room_id", "booking_group_id"),
+              "booking_id"))
+    found = (inv_b.join(keep_keys(t.customers, inv_b, ["customer_id"]).select("customer_id"),
+                        "customer_id", "left_semi")
+             .join(keep_keys(t.rooms, inv_b, ["room_id"]).select("room_id"), "room_id",
+                   "left_semi")
              .select("invoice_id", "booking_group_id", F.lit(True).alias("_found")))
     r = req.join(found, "invoice_id", "left").withColumn("eligible", _bool(F.col("_found")))
     units = inv_b.select("invoice_id", "booking_group_id",
@@ -142,8 +166,8 @@ def check_in_guests(t: Tables, as_of: str, max_rounds: int = 50) -> ChangeSet:
     """
     req = _requests(t, "check_in").select("seq", "booking_id", "full_name", "phone", "cccd",
                                           F.col("group_flag").alias("flag"))
-    fb = found_bookings(t).select("booking_id", "customer_id", "booking_group_id",
-                                  "c_name", "c_phone", "c_cccd")
+    fb = found_bookings(t, req).select("booking_id", "customer_id", "booking_group_id",
+                                       "c_name", "c_phone", "c_cccd")
     r = req.join(fb.withColumn("found", F.lit(True)), "booking_id", "left")
     r = r.withColumn("found", _bool(F.col("found")))
     r = (r.withColumn("incomplete", E.blank("full_name") | E.blank("phone") | E.blank("cccd"))
@@ -153,9 +177,11 @@ def check_in_guests(t: Tables, as_of: str, max_rounds: int = 50) -> ChangeSet:
          .withColumn("cccd_key", E.norm_text("cccd"))
          .withColumn("fill_value", E.ws_trim("cccd")))
     r = materialize(r)
-    units = (t.bookings_once.join(t.rooms.select("room_id"), "room_id", "left_semi")
-             .select("booking_id", "booking_group_id",
-                     (F.col("status") == "booked").alias("orig_ok")))
+    stays = with_group_members(t, touched(t, req))
+    units = materialize(stays.join(keep_keys(t.rooms, stays, ["room_id"]).select("room_id"),
+                                   "room_id", "left_semi")
+                        .select("booking_id", "room_id", "booking_group_id",
+                                (F.col("status") == "booked").alias("orig_ok")))
     fills = None
     v = u = None
     for _ in range(max_rounds):
@@ -171,7 +197,8 @@ def check_in_guests(t: Tables, as_of: str, max_rounds: int = 50) -> ChangeSet:
         cur = cur.withColumn("cccd_mm", stored_mm | fill_mm).withColumn(
             "eligible", F.col("found") & ~F.col("incomplete") & ~F.col("name_mm")
             & ~F.col("phone_mm") & ~F.col("cccd_mm"))
-        v, u = ordered_flips(cur.drop("s1", "s1_key"), units, "booking_id", "booking_group_id")
+        v, u = ordered_flips(cur.drop("s1", "s1_key"), units.drop("room_id"), "booking_id",
+                             "booking_group_id")
         v = materialize(v)
         new_fills = (v.filter(F.col("success") & ~F.col("has_cccd0") & (F.col("fill_value") != ""))
                      .groupBy("customer_id")
@@ -191,9 +218,9 @@ def check_in_guests(t: Tables, as_of: str, max_rounds: int = 50) -> ChangeSet:
     flipped = materialize(u.filter(F.col("flip_seq").isNotNull()))
     counts = flipped.groupBy(F.col("flip_seq").alias("seq")).agg(
         F.count(F.lit(1)).cast("int").alias("bookings_checked_in"))
-    bookings = update_columns(t.bookings_once, flipped.select(
+    bookings = update_columns(t.bookings, flipped.select(
         "booking_id", F.lit("checked_in").alias("status")), "booking_id", ["status"])
-    moved_rooms = (t.bookings_once.select("booking_id", "room_id")
+    moved_rooms = (units.select("booking_id", "room_id")
                    .join(flipped.select("booking_id"), "booking_id")
                    .select("room_id", F.lit("checked_in").alias("status")).distinct())
     rooms = _set_room_status(t, moved_rooms)
@@ -238,11 +265,14 @@ def check_out_billing(t: Tables, as_of: str) -> ChangeSet:
         "seq", "booking_id", F.col("group_flag").alias("flag"), *sur,
         F.coalesce(F.col("surcharges")["description"], F.lit("")).alias("s_description"),
         "actor_id", "actor_role", "ip_address")
-    fb = found_bookings(t).select("booking_id", "booking_group_id")
+    fb = found_bookings(t, req).select("booking_id", "booking_group_id")
     r = (req.join(fb.withColumn("_found", F.lit(True)), "booking_id", "left")
          .withColumn("eligible", _bool(F.col("_found"))))
-    stays = (t.bookings_once.join(t.rooms.select("room_id", F.col("price").alias("room_price")),
-                                  "room_id"))
+    members = with_group_members(t, touched(t, req))
+    stays = materialize(members.join(
+        keep_keys(t.rooms, members, ["room_id"]).select("room_id",
+                                                        F.col("price").alias("room_price")),
+        "room_id"))
     units = stays.select("booking_id", "booking_group_id",
                          (F.col("status") == "checked_in").alias("orig_ok"))
     v, u = ordered_flips(r, units, "booking_id", "booking_group_id")
@@ -286,7 +316,8 @@ def check_out_billing(t: Tables, as_of: str) -> ChangeSet:
                    "surcharge_checkout_late", "surcharge_extra_people", "surcharge_extra_bed",
                    "surcharge_description"]
     updated = update_columns(t.invoices, amounts, "booking_id", amount_cols)
-    fresh = amounts.join(t.invoices.select("booking_id"), "booking_id", "left_anti")
+    invoiced = keep_keys(t.invoices, amounts, ["booking_id"]).select("booking_id")
+    fresh = amounts.join(invoiced, "booking_id", "left_anti")
     fresh = with_new_ids(fresh, t.invoices, "invoice_id", ["flip_seq", "booking_id"])
     fresh = fresh.select(
         "invoice_id", "booking_id", "room_amount", "service_amount", "total_amount",
@@ -295,7 +326,7 @@ def check_out_billing(t: Tables, as_of: str) -> ChangeSet:
         F.lit(None).cast("string").alias("payment_method"),
         F.lit(None).cast("timestamp_ntz").alias("paid_at"), created.alias("created_at"))
     invoices = updated.unionByName(fresh)
-    bookings = update_columns(t.bookings_once, billed.select(
+    bookings = update_columns(t.bookings, billed.select(
         "booking_id", F.lit("checked_out").alias("status"),
         F.col("nights").alias("total_nights")), "booking_id", ["status", "total_nights"])
     rooms = _set_room_status(t, billed.select("room_id", F.lit("dirty").alias("status"))
@@ -327,8 +358,8 @@ def extend_bookings(t: Tables, as_of: str, strict: bool = False,
     """
     req = _requests(t, "extend").select("seq", "booking_id", "new_check_out", "actor_id",
                                         "actor_role")
-    fb = found_bookings(t).select("booking_id", "room_id", "customer_id", "check_in",
-                                  "check_out", "status")
+    fb = found_bookings(t, req).select("booking_id", "room_id", "customer_id", "check_in",
+                                       "check_out", "status")
     r = req.join(fb.withColumn("found", F.lit(True)), "booking_id", "left")
     forbidden = ((F.col("actor_role") == E.CUSTOMER_ROLE)
                  & (F.col("actor_id").isNull() | (F.col("customer_id") != F.col("actor_id"))))
@@ -344,8 +375,9 @@ def extend_bookings(t: Tables, as_of: str, strict: bool = False,
     live = r.filter(F.col("static_error").isNull() & (F.col("new_check_out") > F.col("lower_end")))
     # Every other active stay of the room that could clash with some outcome.
     asked = req.groupBy("booking_id").agg(F.max("new_check_out").alias("_asked"))
-    others = (t.bookings_once.filter(E.is_active("status"))
-              .join(asked, "booking_id", "left")
+    neighbours = (keep_keys(t.bookings, fb, ["room_id"]).filter(E.is_active("status"))
+                  .dropDuplicates(["booking_id"]))
+    others = (neighbours.join(asked, "booking_id", "left")
               .select(F.col("booking_id").alias("o_id"), "room_id",
                       F.col("check_in").alias("o_in"), E.stay_end().alias("o_end0"),
                       F.greatest(E.stay_end(), F.coalesce("_asked", E.stay_end()))
@@ -406,7 +438,7 @@ def extend_bookings(t: Tables, as_of: str, strict: bool = False,
             .select("booking_id", F.col("m.new_check_out").alias("check_out"),
                     F.greatest(F.lit(1), F.datediff("m.new_check_out", "m.check_in"))
                     .cast("int").alias("total_nights")))
-    bookings = update_columns(t.bookings_once, last, "booking_id", ["check_out", "total_nights"])
+    bookings = update_columns(t.bookings, last, "booking_id", ["check_out", "total_nights"])
     return ChangeSet(outcomes, {"bookings": bookings})
 
 
@@ -511,12 +543,13 @@ def add_service_charges(t: Tables, as_of: str) -> ChangeSet:
 def remove_service_charges(t: Tables, as_of: str) -> ChangeSet:
     """Delete charge lines by id; the first request on an existing line removes it."""
     req = _requests(t, "remove_charge").select("seq", "line_id")
-    lines = t.booking_services.select(F.col("id").alias("line_id"), F.lit(True).alias("_has"))
+    lines = (keep_keys(t.booking_services, req.select(F.col("line_id").alias("id")), ["id"])
+             .select(F.col("id").alias("line_id"), F.lit(True).alias("_has")))
     first = (req.filter(F.col("line_id").isNotNull()).join(lines, "line_id")
              .groupBy("line_id").agg(F.min("seq").alias("_first")))
     v = materialize(req.join(first, "line_id", "left"))
     outcomes = v.select("seq", F.lit(True).alias("ok"),
                         _bool(F.col("seq") == F.col("_first")).alias("removed"))
     gone = first.select(F.col("line_id").alias("id"))
-    out = t.booking_services.join(gone, "id", "left_anti")
+    out = t.booking_services.join(sized(gone), "id", "left_anti")
     return ChangeSet(outcomes, {"booking_services": out})

@@ -5,9 +5,11 @@ micro-batch is one unit of desk work: its requests are applied with the
 batch change jobs, kind by kind in the desk's working order (bookings,
 cancellations, check-ins, charges, extensions, check-outs, payments,
 housekeeping), each job seeing the tables left by the previous one.  The
-batch then writes a complete new state folder -- all stored tables, the new
-audit rows and the outcomes -- and commits it by appending one row to the
-commit log.  The next batch starts from the newest committed state.
+batch then writes a new state folder -- the tables it changed, the new audit
+rows and the outcomes -- and commits it by appending one row to the commit
+log; the row maps every table to the folder that holds its latest version,
+so unchanged tables are never copied.  The next batch starts from the
+newest committed state.
 
 A restart resumes after the last batch Spark committed in its checkpoint.
 A batch that is replayed finds its commit row and does nothing, so no
@@ -26,7 +28,7 @@ from innkeep import schemas
 from innkeep.operators import admission, lifecycle
 from innkeep.operators.changes import materialize, union_audit
 from innkeep.sources.snapshot import write_manifest
-from innkeep.sources.tables import Tables
+from innkeep.sources.tables import Tables, table_path
 
 # Desk working order within one micro-batch: (request kinds, job).
 PIPELINE = [
@@ -52,23 +54,26 @@ def _commits(spark: SparkSession, out_dir: str) -> DataFrame | None:
         return None
 
 
-def latest_state(spark: SparkSession, out_dir: str, data_dir: str) -> tuple[Tables, int]:
-    """Tables of the newest committed batch (or of ``data_dir``) and its batch id."""
+def latest_state(spark: SparkSession, out_dir: str, data_dir: str
+                 ) -> tuple[Tables, dict[str, str]]:
+    """Tables of the newest committed batch (or of ``data_dir``) and where each lives."""
     commits = _commits(spark, out_dir)
     row = None if commits is None else commits.orderBy(F.col("batch_id").desc()).first()
     if row is None:
-        return Tables(spark, data_dir), -1
-    frames = {name: spark.read.parquet(f"{row['folder']}/{name}.parquet")
-              for name in schemas.STORED}
-    return Tables(spark, None, frames), row["batch_id"]
+        return Tables(spark, data_dir), {name: table_path(data_dir, name)
+                                         for name in schemas.STORED}
+    where = dict(row["tables"])
+    frames = {name: spark.read.schema(schemas.STORED[name]).parquet(path)
+              for name, path in where.items()}
+    return Tables(spark, None, frames), where
 
 
 def apply_batch(spark: SparkSession, requests: DataFrame, base: Tables, as_of: str
-                ) -> tuple[Tables, DataFrame, DataFrame | None]:
-    """Apply one micro-batch of desk requests; returns (tables, outcomes, audit rows)."""
+                ) -> tuple[Tables, DataFrame, DataFrame | None, set[str]]:
+    """Apply one micro-batch; returns (tables, outcomes, audit rows, changed table names)."""
     requests = materialize(requests)
     t = base.replace(desk_requests=requests)
-    outcomes, audits = [], []
+    outcomes, audits, changed_names = [], [], set()
     for kinds, job in PIPELINE:
         if requests.filter(F.col("kind").isin(*kinds)).limit(1).count() == 0:
             continue
@@ -79,6 +84,7 @@ def apply_batch(spark: SparkSession, requests: DataFrame, base: Tables, as_of: s
             audits.append(audit)
             changed["audit_logs"] = t.audit_logs.unionByName(audit)
         t = t.replace(**changed)
+        changed_names.update(changed)
         code = (F.col("error_code") if "error_code" in cs.outcomes.columns
                 else F.lit(None).cast("string"))
         outcomes.append(materialize(
@@ -91,7 +97,7 @@ def apply_batch(spark: SparkSession, requests: DataFrame, base: Tables, as_of: s
     else:
         out = requests.select("seq", "kind", F.lit(None).cast("boolean").alias("ok"),
                               F.lit(None).cast("string").alias("error_code")).limit(0)
-    return t, out, union_audit(*audits)
+    return t, out, union_audit(*audits), changed_names
 
 
 def start(spark: SparkSession, source: str, data_dir: str, out_dir: str, checkpoint: str,
@@ -103,17 +109,20 @@ def start(spark: SparkSession, source: str, data_dir: str, out_dir: str, checkpo
         commits = _commits(spark, out_dir)
         if commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count():
             return
-        base, _ = latest_state(spark, out_dir, data_dir)
-        tables, outcomes, audit = apply_batch(spark, batch, base, as_of)
+        base, where = latest_state(spark, out_dir, data_dir)
+        tables, outcomes, audit, changed = apply_batch(spark, batch, base, as_of)
         folder = f"{out_dir}/{STATE}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        for name in schemas.STORED:
-            getattr(tables, name).write.parquet(f"{folder}/{name}.parquet")
+        for name in sorted(changed):
+            path = f"{folder}/{name}.parquet"
+            getattr(tables, name).write.parquet(path)
+            where[name] = path
         outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.parquet(f"{folder}/outcomes.parquet")
         if audit is not None:
             audit.write.parquet(f"{folder}/audit_logs_appended.parquet")
-        write_manifest(spark, folder, [(name, 0, 0, 0) for name in schemas.STORED])
-        spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string") \
+        write_manifest(spark, folder, [(name, 0, 0, 0) for name in sorted(changed)])
+        spark.createDataFrame([(batch_id, folder, where)],
+                              "batch_id long, folder string, tables map<string,string>") \
             .coalesce(1).write.mode("append").parquet(f"{out_dir}/{COMMITS}")
 
     reader = (spark.readStream.schema(schemas.DESK_REQUESTS)
