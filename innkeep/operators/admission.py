@@ -66,7 +66,7 @@ def first_fit(cand: DataFrame, cells: DataFrame, edges: DataFrame, max_rounds: i
                         .join(cand.select(F.col("seq").alias("b")), "b", "left_semi")
                         .select("a", "b"))
     undecided = materialize(cand.select("seq").distinct())
-    accepted = None
+    accepted = []
     for _ in range(max_rounds):
         if undecided.limit(1).count() == 0:
             break
@@ -85,12 +85,15 @@ def first_fit(cand: DataFrame, cells: DataFrame, edges: DataFrame, max_rounds: i
                             .select(F.col("b").alias("seq"))))
         undecided = materialize(undecided.join(new, "seq", "left_anti")
                                 .join(hit, "seq", "left_anti"))
-        accepted = new if accepted is None else materialize(accepted.unionByName(new))
+        accepted.append(new)
     else:
         raise RuntimeError("admission rounds did not settle")
-    if accepted is None:
+    if not accepted:
         return cand.select("seq").limit(0)
-    return accepted
+    out = accepted[0]
+    for part in accepted[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def admit_bookings(t: Tables, as_of: str) -> ChangeSet:
@@ -108,11 +111,10 @@ def admit_bookings(t: Tables, as_of: str) -> ChangeSet:
         (F.col("cust").isNull() | (F.col("cust") == 0), "CUSTOMER_ID_MISSING"),
         (F.size("rooms") == 0, "ROOM_IDS_EMPTY"),
         (F.col("check_in").isNull(), "CHECK_IN_MISSING"))
-    r = materialize(r.withColumn("pre_error", pre_error))
+    r = r.withColumn("pre_error", pre_error)
     live = r.filter(F.col("pre_error").isNull())
     pos = live.select("seq", F.posexplode("rooms").alias("pos", "room_id"),
                       F.col("check_in").alias("w_start"), "w_end")
-    pos = materialize(pos)
     stored = keep_keys(t.rooms, pos, ["room_id"]).select(
         "room_id", F.col("status").alias("room_status"), F.lit(True).alias("_exists"))
     pos = pos.join(stored, "room_id", "left")
@@ -156,7 +158,7 @@ def admit_bookings(t: Tables, as_of: str) -> ChangeSet:
     error = (F.when(F.col("pre_error").isNotNull(), F.col("pre_error"))
              .when(use_static, static_code)
              .when(~F.coalesce(F.col("_acc"), F.lit(False)), F.lit("ROOM_OVERLAP")))
-    v = materialize(v.withColumn("error_code", error))
+    v = v.withColumn("error_code", error)
     ok = F.col("error_code").isNull()
     outcomes = v.select("seq", ok.alias("ok"), "error_code",
                         F.when(ok, F.size("rooms")).otherwise(F.lit(0)).cast("int")

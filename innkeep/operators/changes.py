@@ -12,6 +12,7 @@ grouped minimums and joins.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -58,9 +59,13 @@ def keep_keys(big: DataFrame, keys: DataFrame, key_cols: list[str]) -> DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a frame that feeds several outputs, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Write a frame that feeds several outputs to the shared checkpoint folder
+    and read it back: it is computed once, its lineage is cut, a lost executor
+    costs no recomputation, and the planner sees its real size."""
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/innkeep-frames/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def positions(df: DataFrame, order_cols: list[str], name: str = "_pos") -> DataFrame:

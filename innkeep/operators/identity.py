@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
-from innkeep.session import checkpoint_root
+from innkeep.operators.changes import materialize
 from innkeep.sources.tables import Tables
 
 
@@ -118,17 +118,15 @@ def connected_labels(edges: DataFrame, nodes: DataFrame, node: str, max_rounds:
     Every round pushes the smallest label of each key to its nodes and back,
     then checkpoints, and stops when no label changes.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    labels = nodes.select(node, F.col(node).alias("label")).checkpoint()
-    edges = edges.select(node, "key").checkpoint()
+    labels = materialize(nodes.select(node, F.col(node).alias("label")))
+    edges = materialize(edges.select(node, "key"))
     for _ in range(max_rounds):
         key_min = (edges.join(labels, node).groupBy("key").agg(F.min("label").alias("kl")))
         pushed = (edges.join(key_min, "key").groupBy(node).agg(F.min("kl").alias("kl")))
         new = (labels.join(pushed, node, "left")
                .select(node, F.least("label", F.coalesce("kl", "label")).alias("label"),
-                       (F.coalesce("kl", "label") < F.col("label")).alias("moved"))
-               .checkpoint())
+                       (F.coalesce("kl", "label") < F.col("label")).alias("moved")))
+        new = materialize(new)
         moved = new.filter("moved").limit(1).count()
         labels = new.select(node, "label")
         if moved == 0:
