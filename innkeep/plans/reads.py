@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innkeep import AS_OF
 from innkeep.operators import activity, availability, billing, directory, estimates, identity
-from innkeep.operators import reports
+from innkeep.operators import reports, yield_reports
 from innkeep.sources.tables import open_tables
 
 RANGE_START = "2025-01-01 00:00:00"
@@ -259,3 +259,16 @@ def approx_stay_length_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def cancellation_propensity(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return estimates.cancellation_propensity(_t(spark, data_dir), as_of)
+
+
+# revenue management
+def room_yield_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yield_reports.room_yield_by_month(_t(spark, data_dir))
+
+
+def guest_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yield_reports.guest_lifetime_value(_t(spark, data_dir))
+
+
+def housekeeping_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yield_reports.housekeeping_turnaround(_t(spark, data_dir))

@@ -8,7 +8,8 @@ import pytest
 
 from compare import same_result
 from conftest_shared import data_root, duck
-from innkeep.operators import activity, availability, billing, directory, identity, reports
+from innkeep.operators import (activity, availability, billing, directory, identity, reports,
+                               yield_reports)
 from innkeep.plans import reads
 
 CASES = {
@@ -64,6 +65,9 @@ CASES = {
     "recent_activities": activity.RECENT_ACTIVITIES_SQL,
     "resolve_accounts": identity.RESOLVE_ACCOUNTS_SQL,
     "existing_customers": identity.EXISTING_CUSTOMERS_SQL,
+    "room_yield_by_month": yield_reports.ROOM_YIELD_BY_MONTH_SQL,
+    "guest_lifetime_value": yield_reports.GUEST_LIFETIME_VALUE_SQL,
+    "housekeeping_turnaround": yield_reports.HOUSEKEEPING_TURNAROUND_SQL,
 }
 
 
