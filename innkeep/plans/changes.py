@@ -93,3 +93,13 @@ def ingest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, deduplicated snapshot of the stored tables; returns its counts."""
     _, counts = _ingest(spark, data_dir)
     return counts
+
+
+def import_room_files(spark: SparkSession, data_dir: str, sheets_dir: str,
+                      as_of: str = AS_OF) -> DataFrame:
+    """Import a folder of room spreadsheets (.xlsx or .csv) into the rooms of ``data_dir``."""
+    from innkeep.sources.sheets import read_room_sheets
+
+    t = open_tables(spark, data_dir).replace(room_sheet_rows=read_room_sheets(spark, sheets_dir))
+    folder = write_change_set(spark, ingest.room_import(t, as_of), "room-file-import")
+    return read_outputs(spark, folder, "outcomes")

@@ -71,3 +71,17 @@ class Tables:
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, key: str, lower: int, upper: int,
+                    partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read one stored table from a live database with its declared schema.
+
+    The read is split into ``partitions`` range queries on the numeric
+    ``key`` between ``lower`` and ``upper`` so that executors read in
+    parallel; the columns are then cast to the declared types.
+    """
+    df = spark.read.jdbc(url, name, column=key, lowerBound=lower, upperBound=upper,
+                         numPartitions=partitions, properties=properties or {})
+    declared = schemas.ALL[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
