@@ -141,20 +141,37 @@ FROM a GROUP BY 1, 2
 
 
 def recent_activities(t: Tables, n: int = RECENT_ACTIVITY_SIZE) -> DataFrame:
-    """The ``n`` most recently created bookings with guest, room and invoice total."""
-    c = t.customers.select("customer_id", F.col("full_name").alias("customer_name"), "phone")
-    r = t.rooms.select("room_id", "room_number", "room_type")
-    cand = (t.bookings.join(c.select("customer_id"), "customer_id", "left_semi")
-            .join(r.select("room_id"), "room_id", "left_semi")
-            .dropDuplicates(["booking_id"])
-            .orderBy(F.col("created_at").desc(), F.col("booking_id").desc()).limit(n))
-    inv = (t.invoices.join(cand.select("booking_id"), "booking_id", "left_semi")
-           .groupBy("booking_id").agg(F.min_by("total_amount", "invoice_id").alias("inv_total")))
-    return (cand.join(c, "customer_id").join(r, "room_id").join(inv, "booking_id", "left")
+    """The ``n`` most recently created bookings with guest, room and invoice total.
+
+    Only bookings whose guest and room exist qualify.  Instead of checking
+    every booking, the newest ``m`` rows are taken with a per-task top-k (no
+    shuffle of the table), their bookings are checked against customers and
+    rooms, and ``m`` grows until ``n`` of them qualify or the table is
+    exhausted.  Any qualifying booking left out is older than all of those
+    taken, so the answer is the same as checking every booking.
+    """
+    from innkeep.operators.changes import keep_keys
+
+    order = [F.col("created_at").desc(), F.col("booking_id").desc()]
+    m = 4 * n
+    while True:
+        raw = t.bookings.orderBy(*order).limit(m).persist()
+        exhausted = raw.count() < m
+        top = raw.dropDuplicates(["booking_id"])
+        cust = keep_keys(t.customers, top, ["customer_id"]).select(
+            "customer_id", F.col("full_name").alias("customer_name"), "phone")
+        rooms = keep_keys(t.rooms, top, ["room_id"]).select("room_id", "room_number", "room_type")
+        cand = top.join(cust, "customer_id").join(rooms, "room_id").orderBy(*order).limit(n)
+        if exhausted or cand.count() >= n:
+            break
+        m *= 4
+    inv = (keep_keys(t.invoices, cand, ["booking_id"]).groupBy("booking_id")
+           .agg(F.min_by("total_amount", "invoice_id").alias("inv_total")))
+    return (cand.join(inv, "booking_id", "left")
             .select("booking_id", "created_at", "status", "check_in", "check_out",
                     "customer_name", "phone", "room_number", "room_type",
                     F.coalesce("inv_total", F.lit(0)).cast("decimal(18,2)").alias("total_amount"))
-            .orderBy(F.col("created_at").desc(), F.col("booking_id").desc()))
+            .orderBy(*order))
 
 
 RECENT_ACTIVITIES_SQL = """

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 
 from innkeep import schemas
 from innkeep.session import new_run_dir
-from innkeep.sources.tables import table_path
+from innkeep.sources.tables import SNAPSHOT_MANIFEST, table_path
 
-MANIFEST = "_manifest.parquet"
+MANIFEST = SNAPSHOT_MANIFEST
 
 
 class SchemaMismatch(ValueError):

@@ -30,10 +30,11 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, deduplicated: bool | None = None):
         self._spark = spark
         self._dir = data_dir
         self._frames = dict(frames or {})
+        self._dedup = deduplicated
 
     @property
     def spark(self) -> SparkSession:
@@ -55,18 +56,37 @@ class Tables:
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self._spark, self._dir, merged)
+        return Tables(self._spark, self._dir, merged, False)
+
+    @property
+    def deduplicated(self) -> bool:
+        """True for a validated snapshot folder, whose tables hold no repeated rows."""
+        if self._dedup is None:
+            self._dedup = self._dir is not None and _has_manifest(self._spark, self._dir)
+        return self._dedup
 
     # Stored copies: bookings and audit_logs may hold exact repeated rows.
     # Rows equal in their key are copies, so keeping one row per key is the
-    # same as dropping exact repeats, and it shuffles on the key only.
+    # same as dropping exact repeats, and it shuffles on the key only.  A
+    # validated snapshot is already free of repeats and skips the shuffle.
     @property
     def bookings_once(self) -> DataFrame:
-        return self.bookings.dropDuplicates(["booking_id"])
+        return self.bookings if self.deduplicated else self.bookings.dropDuplicates(["booking_id"])
 
     @property
     def audit_once(self) -> DataFrame:
-        return self.audit_logs.dropDuplicates(["log_id"])
+        return self.audit_logs if self.deduplicated else self.audit_logs.dropDuplicates(["log_id"])
+
+
+SNAPSHOT_MANIFEST = "_manifest.parquet"
+
+
+def _has_manifest(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a snapshot manifest (checked on the file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{SNAPSHOT_MANIFEST}")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return bool(path.getFileSystem(conf).exists(path))
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:

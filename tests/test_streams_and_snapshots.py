@@ -139,3 +139,33 @@ def test_outcomes_are_read_back_from_snapshot(spark):
     assert out.count() == sum(1 for r in seq.load(folder, "desk_requests")
                               if r["kind"] == "cancel")
     json.dumps(out.schema.jsonValue())
+
+
+def test_snapshot_tables_skip_dedup_and_agree(spark):
+    from innkeep.operators import reports
+    folder = os.path.join(data_root(), "odd")
+    path, _ = snapshot.ingest_snapshot(spark, folder)
+    snap = Tables(spark, path)
+    assert snap.deduplicated and not Tables(spark, folder).deduplicated
+    assert (canon(reports.booking_trend(snap).collect())
+            == canon(reports.booking_trend(Tables(spark, folder)).collect()))
+
+
+def test_recent_activities_widens_past_orphans(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from innkeep import schemas
+    from innkeep.operators.activity import recent_activities
+    # Made-up stays: the 400 newest belong to a guest who no longer exists.
+    base = dt.datetime(2025, 1, 1)
+    rows = [(i, 1 if i <= 100 else 999, 1, dt.date(2025, 2, 1), None, None, "booked", None,
+             base + dt.timedelta(minutes=i)) for i in range(1, 501)]
+    t = Tables(spark, None, {
+        "bookings": spark.createDataFrame(rows, schemas.BOOKINGS),
+        "customers": spark.createDataFrame(
+            [(1, "An", None, "0901", "Việt Nam", None, "customer", base)], schemas.CUSTOMERS),
+        "rooms": spark.createDataFrame(
+            [(1, "R1", "Standard", Decimal("1.00"), None, None, "available")], schemas.ROOMS),
+        "invoices": spark.createDataFrame([], schemas.INVOICES)})
+    got = [r["booking_id"] for r in recent_activities(t).collect()]
+    assert got == list(range(100, 50, -1))
