@@ -81,14 +81,17 @@ FROM k LEFT JOIN f ON f.booking_id = k.booking_id
 
 def invoice_list(t: Tables) -> DataFrame:
     """All invoices with guest contact, room and stay, newest first."""
+    return _invoice_rows(t).orderBy(F.col("invoice_id").desc())
+
+
+def _invoice_rows(t: Tables) -> DataFrame:
     b = t.bookings_once.select("booking_id", "customer_id", "room_id", "check_in", "check_out",
                                "total_nights", "booking_group_id")
     c = t.customers.select("customer_id", "full_name", "email", "phone")
     r = t.rooms.select("room_id", "room_number", "room_type")
     return (t.invoices.join(b, "booking_id").join(c, "customer_id").join(r, "room_id")
             .select(*INVOICE_COLUMNS, "full_name", "email", "phone", "room_number", "room_type",
-                    "check_in", "check_out", "total_nights", "booking_group_id")
-            .orderBy(F.col("invoice_id").desc()))
+                    "check_in", "check_out", "total_nights", "booking_group_id"))
 
 
 INVOICE_LIST_SQL = """
@@ -404,3 +407,42 @@ SELECT CAST(year(i.paid_at) AS INTEGER) AS year, CAST(month(i.paid_at) AS INTEGE
 FROM invoices i JOIN b ON b.booking_id = i.booking_id JOIN rooms r ON r.room_id = b.room_id
 WHERE i.status = 'paid' AND i.paid_at IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def _lines_by_booking(t: Tables) -> DataFrame:
+    """booking_id and its printed service lines (stored price), ordered by line id."""
+    s = t.services.select("service_id", "service_name")
+    line = F.struct("id", "service_id", "service_name", "quantity", "price")
+    return (t.booking_services.join(s, "service_id")
+            .groupBy("booking_id")
+            .agg(F.transform(F.sort_array(F.collect_list(line)),
+                             lambda x: F.struct(x["service_id"].alias("service_id"),
+                                                x["service_name"].alias("service_name"),
+                                                x["quantity"].alias("quantity"),
+                                                x["price"].alias("price"))).alias("services")))
+
+
+def invoice_documents(t: Tables) -> DataFrame:
+    """Each invoice as a document: the listing columns, its service lines and,
+    for a grouped stay, every invoice of the group with its own lines.
+
+    Lines are collected once per booking and group documents once per group,
+    then joined back, so a group of g rooms costs g rows per group plus g
+    references, not g squared rows built in one place.  A booking without
+    lines gets an empty list; an ungrouped booking gets no group list.
+    """
+    lines = _lines_by_booking(t)
+    empty = F.array().cast("array<struct<service_id:bigint,service_name:string,"
+                           "quantity:int,price:decimal(18,2)>>")
+    member = (group_invoices(t).join(lines, "booking_id", "left")
+              .withColumn("services", F.coalesce("services", empty)))
+    doc = F.struct("invoice_id", "booking_id", "room_number", "room_type", "total_amount",
+                   "status", "services")
+    groups = (member.groupBy("booking_group_id")
+              .agg(F.sort_array(F.collect_list(doc)).alias("group_invoices")))
+    base = _invoice_rows(t).withColumnRenamed("phone", "customer_phone")
+    cols = [c for c in base.columns]
+    return (base.join(lines, "booking_id", "left")
+            .withColumn("services", F.coalesce("services", empty))
+            .join(groups, "booking_group_id", "left")
+            .select(*cols, "services", "group_invoices"))

@@ -234,6 +234,19 @@ FROM (SELECT *, CASE WHEN starts_with(phone, '+1') THEN 'Hoa Kỳ'
 """
 
 
+def lookup(table: DataFrame, keys: DataFrame, key: str, pk: str) -> DataFrame:
+    """Resolve a table of keys against ``table``: one row per distinct key with
+    ``found`` and the columns of the matching row with the smallest ``pk``
+    (NULL when not found).  Only rows whose key is asked for are grouped."""
+    wanted = keys.select(key).filter(F.col(key).isNotNull()).distinct()
+    cols = [c for c in table.columns if c != key]
+    best = (table.join(wanted, key, "left_semi").groupBy(key)
+            .agg(F.min_by(F.struct(*cols), F.col(pk)).alias("_m")))
+    return (wanted.join(best, key, "left")
+            .select(key, F.col("_m").isNotNull().alias("found"),
+                    *[F.col(f"_m.{c}").alias(c) for c in cols]))
+
+
 def invoice_by_booking(t: Tables) -> DataFrame:
     """One invoice per booking: the one with the smallest invoice_id."""
     return (t.invoices.groupBy("booking_id")

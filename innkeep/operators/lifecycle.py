@@ -256,9 +256,36 @@ def bill_nights(as_of: str) -> Column:
     return F.when(F.col("total_nights") > 0, F.col("total_nights")).otherwise(fresh).cast("int")
 
 
+INVOICE_AMOUNT_COLUMNS = ["room_amount", "service_amount", "total_amount",
+                          "surcharge_checkin_early", "surcharge_checkout_late",
+                          "surcharge_extra_people", "surcharge_extra_bed",
+                          "surcharge_description"]
+
+
+def upsert_invoices(t: Tables, amounts: DataFrame, as_of: str, order_cols: list[str]
+                    ) -> DataFrame:
+    """The invoices table after upserting ``amounts`` (one row per booking_id).
+
+    A booking that already has invoices gets their amounts and surcharges
+    replaced, keeping id, status and payment fields; any other booking gets a
+    new unpaid invoice created at ``as_of``, with ids in ``order_cols`` order.
+    """
+    created = F.lit(as_of).cast("timestamp_ntz")
+    updated = update_columns(t.invoices, amounts, "booking_id", INVOICE_AMOUNT_COLUMNS)
+    invoiced = keep_keys(t.invoices, amounts, ["booking_id"]).select("booking_id")
+    fresh = amounts.join(invoiced, "booking_id", "left_anti")
+    fresh = with_new_ids(fresh, t.invoices, "invoice_id", order_cols)
+    fresh = fresh.select(
+        "invoice_id", "booking_id", "room_amount", "service_amount", "total_amount",
+        F.lit("unpaid").alias("status"), "surcharge_checkin_early", "surcharge_checkout_late",
+        "surcharge_extra_people", "surcharge_extra_bed", "surcharge_description",
+        F.lit(None).cast("string").alias("payment_method"),
+        F.lit(None).cast("timestamp_ntz").alias("paid_at"), created.alias("created_at"))
+    return updated.unionByName(fresh)
+
+
 def check_out_billing(t: Tables, as_of: str) -> ChangeSet:
     """Check out stays or whole groups and bill each at current prices."""
-    created = F.lit(as_of).cast("timestamp_ntz")
     sur = [F.coalesce(F.col("surcharges")[f], F.lit(0)).cast(MONEY).alias(f"s_{f}")
            for f in SURCHARGE_FIELDS]
     req = _requests(t, "check_out").select(
@@ -304,7 +331,6 @@ def check_out_billing(t: Tables, as_of: str) -> ChangeSet:
                         F.when(F.col("success"), F.coalesce("invoices", F.lit(0)))
                         .otherwise(F.lit(0)).cast("int").alias("invoices"),
                         F.when(F.col("success"), F.col("total")).cast(SUM_MONEY).alias("total")))
-    # Upsert one invoice per billed booking.
     amounts = billed.select(
         "booking_id", "room_amount", "service_amount", "total_amount",
         F.col("s_checkin_early").alias("surcharge_checkin_early"),
@@ -312,20 +338,7 @@ def check_out_billing(t: Tables, as_of: str) -> ChangeSet:
         F.col("s_extra_people").alias("surcharge_extra_people"),
         F.col("s_extra_bed").alias("surcharge_extra_bed"),
         F.col("s_description").alias("surcharge_description"), "flip_seq")
-    amount_cols = ["room_amount", "service_amount", "total_amount", "surcharge_checkin_early",
-                   "surcharge_checkout_late", "surcharge_extra_people", "surcharge_extra_bed",
-                   "surcharge_description"]
-    updated = update_columns(t.invoices, amounts, "booking_id", amount_cols)
-    invoiced = keep_keys(t.invoices, amounts, ["booking_id"]).select("booking_id")
-    fresh = amounts.join(invoiced, "booking_id", "left_anti")
-    fresh = with_new_ids(fresh, t.invoices, "invoice_id", ["flip_seq", "booking_id"])
-    fresh = fresh.select(
-        "invoice_id", "booking_id", "room_amount", "service_amount", "total_amount",
-        F.lit("unpaid").alias("status"), "surcharge_checkin_early", "surcharge_checkout_late",
-        "surcharge_extra_people", "surcharge_extra_bed", "surcharge_description",
-        F.lit(None).cast("string").alias("payment_method"),
-        F.lit(None).cast("timestamp_ntz").alias("paid_at"), created.alias("created_at"))
-    invoices = updated.unionByName(fresh)
+    invoices = upsert_invoices(t, amounts, as_of, ["flip_seq", "booking_id"])
     bookings = update_columns(t.bookings, billed.select(
         "booking_id", F.lit("checked_out").alias("status"),
         F.col("nights").alias("total_nights")), "booking_id", ["status", "total_nights"])

@@ -272,3 +272,7 @@ def guest_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def housekeeping_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return yield_reports.housekeeping_turnaround(_t(spark, data_dir))
+
+
+def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return billing.invoice_documents(_t(spark, data_dir))

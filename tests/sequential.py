@@ -172,7 +172,7 @@ def check_out(s: State, as_of=dt.date(2025, 7, 1)):
         else:
             members = [b]
         total = Decimal(0)
-        for m in members:
+        for m in sorted(members, key=lambda x: x["booking_id"]):
             nights = m["total_nights"]
             if not nights or nights <= 0:
                 end = m["check_out"] or as_of
@@ -182,7 +182,16 @@ def check_out(s: State, as_of=dt.date(2025, 7, 1)):
                        for l in s.lines.values()
                        if l["booking_id"] == m["booking_id"] and l["quantity"] is not None
                        and l["service_id"] in s.services), Decimal(0))
-            total += room + svc + extra
+            line_total = room + svc + extra
+            total += line_total
+            own = [i for i in s.invoices.values() if i["booking_id"] == m["booking_id"]]
+            for i in own:
+                i.update(room_amount=room, service_amount=svc, total_amount=line_total)
+            if not own:
+                nid = max(s.invoices, default=0) + 1
+                s.invoices[nid] = {"invoice_id": nid, "booking_id": m["booking_id"],
+                                   "room_amount": room, "service_amount": svc,
+                                   "total_amount": line_total, "status": "unpaid"}
             m["status"] = "checked_out"
             m["total_nights"] = nights
         out[r["seq"]] = (True, None, len(members), total)

@@ -30,27 +30,49 @@ def tables(spark, folder):
     return Tables(spark, folder)
 
 
+def statuses(df, key):
+    return {r[key]: r["status"] for r in df.collect()}
+
+
 def test_cancel(spark, folder):
-    got = outcomes(lifecycle.cancel_bookings(tables(spark, folder), AS_OF), ["ok", "error_code"])
-    assert got == seq.cancel(seq.State(folder))
+    cs = lifecycle.cancel_bookings(tables(spark, folder), AS_OF)
+    state = seq.State(folder)
+    assert outcomes(cs, ["ok", "error_code"]) == seq.cancel(state)
+    assert statuses(cs.tables["bookings"], "booking_id") == {
+        k: v["status"] for k, v in state.bookings.items()}
+    assert statuses(cs.tables["rooms"], "room_id") == {
+        k: v["status"] for k, v in state.rooms.items()}
 
 
 def test_pay(spark, folder):
-    got = outcomes(lifecycle.pay_invoices(tables(spark, folder), AS_OF),
-                   ["ok", "error_code", "invoices_paid"])
-    assert got == seq.pay(seq.State(folder))
+    cs = lifecycle.pay_invoices(tables(spark, folder), AS_OF)
+    state = seq.State(folder)
+    assert outcomes(cs, ["ok", "error_code", "invoices_paid"]) == seq.pay(state)
+    final = {r["invoice_id"]: (r["status"], r["payment_method"])
+             for r in cs.tables["invoices"].collect()}
+    assert final == {k: (v["status"], v["payment_method"]) for k, v in state.invoices.items()}
 
 
 def test_check_in(spark, folder):
-    got = outcomes(lifecycle.check_in_guests(tables(spark, folder), AS_OF),
-                   ["ok", "error_code", "bookings_checked_in"])
-    assert got == seq.check_in(seq.State(folder))
+    cs = lifecycle.check_in_guests(tables(spark, folder), AS_OF)
+    state = seq.State(folder)
+    assert outcomes(cs, ["ok", "error_code", "bookings_checked_in"]) == seq.check_in(state)
+    assert statuses(cs.tables["bookings"], "booking_id") == {
+        k: v["status"] for k, v in state.bookings.items()}
+    assert statuses(cs.tables["rooms"], "room_id") == {
+        k: v["status"] for k, v in state.rooms.items()}
+    assert {r["customer_id"]: r["cccd"] for r in cs.tables["customers"].collect()} == {
+        k: v["cccd"] for k, v in state.customers.items()}
 
 
 def test_check_out(spark, folder):
-    got = outcomes(lifecycle.check_out_billing(tables(spark, folder), AS_OF),
-                   ["ok", "error_code", "invoices", "total"])
-    assert got == seq.check_out(seq.State(folder))
+    cs = lifecycle.check_out_billing(tables(spark, folder), AS_OF)
+    state = seq.State(folder)
+    assert outcomes(cs, ["ok", "error_code", "invoices", "total"]) == seq.check_out(state)
+    final = {r["invoice_id"]: (r["booking_id"], r["total_amount"], r["status"])
+             for r in cs.tables["invoices"].collect()}
+    assert final == {k: (v["booking_id"], v["total_amount"], v["status"])
+                     for k, v in state.invoices.items()}
 
 
 def test_extend(spark, folder):
@@ -60,9 +82,11 @@ def test_extend(spark, folder):
 
 
 def test_housekeeping(spark, folder):
-    got = outcomes(lifecycle.apply_housekeeping(tables(spark, folder), AS_OF),
-                   ["ok", "error_code", "status_after"])
-    assert got == seq.housekeeping(seq.State(folder))
+    cs = lifecycle.apply_housekeeping(tables(spark, folder), AS_OF)
+    state = seq.State(folder)
+    assert outcomes(cs, ["ok", "error_code", "status_after"]) == seq.housekeeping(state)
+    assert statuses(cs.tables["rooms"], "room_id") == {
+        k: v["status"] for k, v in state.rooms.items()}
 
 
 def test_add_charges(spark, folder):
@@ -78,9 +102,13 @@ def test_remove_charges(spark, folder):
 
 
 def test_admit(spark, folder):
-    got = outcomes(admission.admit_bookings(tables(spark, folder), AS_OF),
-                   ["ok", "error_code", "rooms_booked"])
-    assert got == seq.admit(seq.State(folder))
+    cs = admission.admit_bookings(tables(spark, folder), AS_OF)
+    state = seq.State(folder)
+    assert outcomes(cs, ["ok", "error_code", "rooms_booked"]) == seq.admit(state)
+    final = {r["booking_id"]: (r["customer_id"], r["room_id"], r["check_in"], r["status"])
+             for r in cs.tables["bookings"].collect()}
+    assert final == {k: (v["customer_id"], v["room_id"], v["check_in"], v["status"])
+                     for k, v in state.bookings.items()}
 
 
 def test_register(spark, folder):
