@@ -251,3 +251,110 @@ def test_employee_changes_equal_replay(spark, case):
     assert {r["seq"]: (r["ok"], r["error_code"]) for r in cs.outcomes.collect()} == want
     assert ({r["employee_id"]: r["username"] for r in cs.tables["employees"].collect()}
             == {k: v["username"] for k, v in rows.items()})
+
+
+@st.composite
+def check_out_case(draw):
+    bookings = stored_bookings(draw, 2, groups=True)
+    lines = [{"id": i + 1, "booking_id": draw(st.integers(1, 7)),
+              "service_id": draw(st.sampled_from([1, 2])),
+              "quantity": draw(st.one_of(st.none(), st.integers(0, 3))),
+              "price": Decimal("9.00"), "created_at": TS} for i in range(draw(st.integers(0, 5)))]
+    invoices = [{"invoice_id": 1, "booking_id": draw(st.integers(1, 7)),
+                 "room_amount": Decimal("1.00"), "service_amount": Decimal("0.00"),
+                 "total_amount": Decimal("1.00"), "status": "unpaid", "created_at": TS}]
+    sur = st.one_of(st.none(), st.fixed_dictionaries({
+        "checkin_early": st.sampled_from([None, Decimal("5.00")]),
+        "checkout_late": st.sampled_from([None, Decimal("7.50")]),
+        "extra_people": st.just(None), "extra_bed": st.sampled_from([None, Decimal("1.00")]),
+        "description": st.sampled_from([None, "late"])}))
+    reqs = [{"seq": s, "kind": "check_out", "received_at": TS, "actor_role": "Lễ tân",
+             "actor_id": 1, "booking_id": draw(st.integers(1, 7)),
+             "group_flag": draw(st.booleans()), "surcharges": draw(sur)}
+            for s in range(1, draw(st.integers(1, 8)) + 1)]
+    return bookings, lines, invoices, reqs
+
+
+@SETTINGS
+@given(case=check_out_case())
+def test_check_out_equals_replay(spark, case):
+    bookings, lines, invoices, reqs = case
+    folder = write_tables(spark, {**base_tables(["checked_in", "dirty"], bookings),
+                                  "booking_services": lines, "invoices": invoices,
+                                  "desk_requests": reqs})
+    cs = lifecycle.check_out_billing(Tables(spark, folder), AS_OF)
+    state = seq.State(folder)
+    assert ({r["seq"]: (r["ok"], r["error_code"], r["invoices"], r["total"])
+             for r in cs.outcomes.collect()} == seq.check_out(state))
+    assert ({r["invoice_id"]: (r["booking_id"], r["total_amount"])
+             for r in cs.tables["invoices"].collect()}
+            == {k: (v["booking_id"], v["total_amount"]) for k, v in state.invoices.items()})
+
+
+@st.composite
+def master_case(draw, entity):
+    changes = []
+    for s in range(1, draw(st.integers(1, 10)) + 1):
+        op = draw(st.sampled_from(["insert", "update", "delete"]))
+        changes.append({"seq": s, "received_at": TS, "actor_id": draw(st.integers(1, 4)),
+                        "actor_role": draw(st.sampled_from(["Giám đốc", "Lễ tân", "customer"])),
+                        "entity": entity, "op": op,
+                        "target_id": None if op == "insert" else draw(st.integers(1, 6)),
+                        "full_name": draw(st.sampled_from(["X", None])),
+                        "phone": draw(st.sampled_from(["+1555", "0901", None])),
+                        "room_number": draw(st.sampled_from(["A1", None])),
+                        "room_type": "Suite", "price": Decimal("3.00"),
+                        "status": draw(st.sampled_from([None, "maintenance"]))})
+    return changes
+
+
+@SETTINGS
+@given(changes=master_case("room"))
+def test_room_changes_equal_replay(spark, changes):
+    folder = write_tables(spark, {**base_tables(["available", "dirty", "booked"], []),
+                                  "master_changes": changes})
+    cs = masterdata.apply_room_changes(Tables(spark, folder), AS_OF)
+    want, rows = seq.room_changes(seq.State(folder))
+    assert {r["seq"]: (r["ok"], r["error_code"], r["status_after"])
+            for r in cs.outcomes.collect()} == want
+    assert ({r["room_id"]: (r["room_number"], r["status"]) for r in cs.tables["rooms"].collect()}
+            == {k: (v["room_number"], v["status"]) for k, v in rows.items()})
+    assert cs.audit.count() == sum(1 for c in changes if c["op"] == "update"
+                                   and want[c["seq"]][0])
+
+
+@SETTINGS
+@given(changes=master_case("customer"))
+def test_customer_changes_equal_replay(spark, changes):
+    folder = write_tables(spark, {**base_tables(["available"], []), "master_changes": changes})
+    cs = masterdata.apply_customer_changes(Tables(spark, folder), AS_OF)
+    want, rows = seq.customer_changes(seq.State(folder))
+    assert {r["seq"]: (r["ok"], r["error_code"], r["rows_affected"])
+            for r in cs.outcomes.collect()} == want
+    assert ({r["customer_id"]: r["full_name"] for r in cs.tables["customers"].collect()}
+            == {k: v["full_name"] for k, v in rows.items()})
+
+
+cell_values = {
+    "Số phòng": st.sampled_from(["r1", " R1 ", "R2", "sep=x", ""]),
+    "Loại phòng": st.sampled_from(["Suite", ""]),
+    "Giá phòng": st.sampled_from(["450000", "450,000", "0", "abc", "-1.5", ""]),
+    "Trạng thái": st.sampled_from([" Trống ", "Bảo trì", "closed", ""]),
+    "STT": st.sampled_from(["1", "sep=,"]),
+}
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a.xlsx", "b.xlsx"]),
+                               st.fixed_dictionaries(cell_values)), min_size=1, max_size=10))
+def test_room_import_equals_replay(spark, rows):
+    sheet = []
+    for i, (f, cells) in enumerate(rows):
+        sheet.append({"file": f, "row_no": i + 2,
+                      "cells": [{"header": h, "value": v} for h, v in cells.items() if v]})
+    folder = write_tables(spark, {**base_tables(["available", "dirty"], []),
+                                  "room_sheet_rows": sheet})
+    from innkeep.operators import ingest
+    got = {r["file"]: (r["inserted"], r["updated"], r["failed"])
+           for r in ingest.room_import(Tables(spark, folder), AS_OF).outcomes.collect()}
+    assert got == seq.room_import(seq.State(folder))
