@@ -54,6 +54,27 @@ ORDER BY customer_id DESC
 """
 
 
+def own_profiles(t: Tables) -> DataFrame:
+    """What each requesting guest sees of the directory: their own row, without country.
+
+    Viewers are the customer accounts that sent desk requests; staff see the
+    whole directory (``list_customers``) instead.
+    """
+    viewers = (t.desk_requests
+               .filter((F.col("actor_role") == E.CUSTOMER_ROLE) & F.col("actor_id").isNotNull())
+               .select(F.col("actor_id").alias("customer_id")).distinct())
+    return (t.customers.join(viewers, "customer_id")
+            .select("customer_id", "full_name", "email", "phone", "cccd", "created_at"))
+
+
+OWN_PROFILES_SQL = """
+SELECT c.customer_id, c.full_name, c.email, c.phone, c.cccd, c.created_at
+FROM customers c
+WHERE c.customer_id IN (SELECT actor_id FROM desk_requests
+                        WHERE actor_role = 'customer' AND actor_id IS NOT NULL)
+"""
+
+
 def list_employees(t: Tables) -> DataFrame:
     """Staff directory without credentials, newest first."""
     return (t.employees.select("employee_id", "full_name", "username", "role", "status",

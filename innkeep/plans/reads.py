@@ -276,3 +276,7 @@ def housekeeping_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.invoice_documents(_t(spark, data_dir))
+
+
+def own_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.own_profiles(_t(spark, data_dir))

@@ -68,6 +68,7 @@ CASES = {
     "room_yield_by_month": yield_reports.ROOM_YIELD_BY_MONTH_SQL,
     "guest_lifetime_value": yield_reports.GUEST_LIFETIME_VALUE_SQL,
     "housekeeping_turnaround": yield_reports.HOUSEKEEPING_TURNAROUND_SQL,
+    "own_profiles": directory.OWN_PROFILES_SQL,
 }
 
 
