@@ -86,19 +86,20 @@ def positions(df: DataFrame, order_cols: list[str], name: str = "_pos") -> DataF
             .drop("_pid", "_rn", "_off"))
 
 
-def with_new_ids(rows: DataFrame, existing: DataFrame, id_col: str, order_cols: list[str],
-                 floor: DataFrame | None = None) -> DataFrame:
-    """Give ``rows`` ids above every id of ``existing``, increasing in order.
+def max_id(existing: DataFrame, id_col: str) -> int:
+    """Largest ``id_col`` of a table (0 when empty): a one-column scan with a
+    partial maximum per task, returning a single number."""
+    value = existing.agg(F.max(id_col)).first()[0]
+    return int(value or 0)
 
-    ``floor`` may add more ids (a one-column frame) that new ids must exceed.
-    """
-    ids = existing.select(F.col(id_col).alias("_x"))
-    if floor is not None:
-        ids = ids.unionByName(floor.select(F.col(floor.columns[0]).alias("_x")))
-    base = ids.agg(F.coalesce(F.max("_x"), F.lit(0)).cast("bigint").alias("_base"))
+
+def with_new_ids(rows: DataFrame, existing: DataFrame, id_col: str, order_cols: list[str]
+                 ) -> DataFrame:
+    """Give ``rows`` ids above every id of ``existing``, increasing in order."""
+    base = max_id(existing, id_col)
     ranked = positions(rows, order_cols)
-    return (ranked.crossJoin(F.broadcast(base))
-            .withColumn(id_col, F.col("_base") + F.col("_pos")).drop("_base", "_pos"))
+    return (ranked.withColumn(id_col, (F.lit(base) + F.col("_pos")).cast("bigint"))
+            .drop("_pos"))
 
 
 def actor_user_type(role: Column) -> Column:
