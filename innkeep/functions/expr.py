@@ -126,3 +126,18 @@ def days_between(start, end) -> Column:
 def nights_or_one(start, end) -> Column:
     """max(1, days from start to end)."""
     return F.greatest(F.lit(1), days_between(start, end)).cast("int")
+
+
+def wall_hour(c) -> Column:
+    """Start of the hour of a wall-clock timestamp, independent of the session zone."""
+    t = col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0),
+                                F.lit(0))
+
+
+def wall_instant(c) -> Column:
+    """A wall-clock timestamp read as if it were UTC: a zone-free instant for
+    watermarks and time differences (no daylight-saving gaps or repeats)."""
+    t = col(c)
+    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                            F.date_part(F.lit("SECOND"), t), F.lit("UTC"))

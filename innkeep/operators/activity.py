@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innkeep.functions import expr as E
 from innkeep.sources.tables import Tables
 
 AUDIT_TRAIL_SIZE = 200
@@ -120,8 +121,7 @@ LEFT JOIN customers c ON g.user_type = 'customer' AND c.customer_id = g.user_id
 
 def hourly_activity(logs: DataFrame) -> DataFrame:
     """Entries and distinct actors per (hour, action) of already deduplicated rows."""
-    return (logs.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour"),
-                         "action")
+    return (logs.groupBy(E.wall_hour("created_at").alias("hour"), "action")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.countDistinct("user_type", "user_id").alias("actors")))
 

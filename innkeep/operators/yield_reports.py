@@ -150,7 +150,8 @@ def housekeeping_turnaround(t: Tables) -> DataFrame:
            .withColumn("next_at", F.lead("created_at").over(w)))
     cycles = nxt.filter((F.col("action") == "ROOM_CLEAN_START")
                         & (F.col("next_action") == "ROOM_CLEAN_CONFIRMED"))
-    minutes = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("next_at")) / 60_000_000.0
+    minutes = (F.unix_micros(E.wall_instant("next_at"))
+               - F.unix_micros(E.wall_instant("created_at"))) / 60_000_000.0
     return (cycles.groupBy("room_id")
             .agg(F.count(F.lit(1)).alias("cycles"),
                  F.round(F.avg(minutes), 2).alias("avg_minutes"),

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep import schemas
+from innkeep.functions import expr as E
 
 LATE_LIMIT = "3 days"
 ACTOR_LOG = "actor_counts"
@@ -36,13 +37,15 @@ def audit_events(spark: SparkSession, source: str, files_per_batch: int | None =
 
 def actor_counts(events: DataFrame, late_limit: str = LATE_LIMIT) -> DataFrame:
     """Entries per (hour window, action, user_type, user_id) of distinct audit rows."""
-    timed = events.withColumn("_event", F.col("created_at").cast("timestamp"))
+    timed = (events.withColumn("_event", E.wall_instant("created_at"))
+             .withColumn("hour", E.wall_hour("created_at")))
     distinct = timed.withWatermark("_event", late_limit).dropDuplicatesWithinWatermark(["log_id"])
-    return (distinct.groupBy(F.window("_event", "1 hour").alias("w"), "action", "user_type",
-                             "user_id")
+    # The one-hour event-time window lets the state store drop finished hours;
+    # it matches the wall-clock hour one to one.
+    return (distinct.groupBy(F.window("_event", "1 hour").alias("w"), "hour", "action",
+                             "user_type", "user_id")
             .agg(F.count(F.lit(1)).alias("entries"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("hour"), "action", "user_type",
-                    "user_id", "entries"))
+            .select("hour", "action", "user_type", "user_id", "entries"))
 
 
 def start(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
