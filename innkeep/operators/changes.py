@@ -206,3 +206,35 @@ def update_columns(table: DataFrame, updates: DataFrame, key: str, cols: list[st
     out = [F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
            if c in cols else F.col(c) for c in table.columns]
     return j.select(*out)
+
+
+def neighbour(df: DataFrame, key: str, order_cols: list[str], bucket: Column,
+              values: list[str], direction: str, prefix: str) -> DataFrame:
+    """Add the ``values`` of the previous (``lag``) or next (``lead``) row of the
+    same ``key`` in ``order_cols`` order, as ``prefix + value`` columns.
+
+    A plain window per key would sort a busy key in one task.  Here the window
+    runs inside (key, bucket), where ``bucket`` grows with the order (a month,
+    a range of seq); the neighbour across a bucket edge comes from a small
+    table holding the first and last row of every (key, bucket).
+    """
+    d = df.withColumn("_b", bucket)
+    inside = Window.partitionBy(key, "_b").orderBy(*order_cols)
+    step = F.lag if direction == "lag" else F.lead
+    for v in values:
+        d = d.withColumn(f"_in_{v}", step(v).over(inside))
+    d = d.withColumn("_edge", step(F.lit(1)).over(inside).isNull())
+    order = F.struct(*order_cols)
+    packed = F.struct(*values)
+    ends = d.groupBy(key, "_b").agg(F.min_by(packed, order).alias("_first"),
+                                    F.max_by(packed, order).alias("_last"))
+    across = Window.partitionBy(key).orderBy("_b")
+    if direction == "lag":
+        ends = ends.select(key, "_b", F.lag("_last").over(across).alias("_cross"))
+    else:
+        ends = ends.select(key, "_b", F.lead("_first").over(across).alias("_cross"))
+    d = d.join(ends, [key, "_b"])
+    for v in values:
+        d = d.withColumn(prefix + v, F.when(F.col("_edge"), F.col(f"_cross.{v}"))
+                         .otherwise(F.col(f"_in_{v}")))
+    return d.drop("_b", "_edge", "_cross", *[f"_in_{v}" for v in values])

@@ -13,12 +13,13 @@ inserts stops changing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
 from innkeep.operators.admission import first_fit
-from innkeep.operators.changes import ChangeSet, audit_rows, materialize, with_new_ids
+from innkeep.operators.changes import (ChangeSet, audit_rows, materialize, neighbour,
+                                       with_new_ids)
 from innkeep.sources.tables import Tables
 
 
@@ -127,6 +128,8 @@ def apply_customer_changes(t: Tables, as_of: str) -> ChangeSet:
 # ---------------------------------------------------------------------------
 
 ROOM_FIELDS = ["room_number", "room_type", "price", "status"]
+# Changes of one record are ordered within ranges of this many seq numbers.
+SEQ_BUCKET = 4096
 
 
 def apply_room_changes(t: Tables, as_of: str) -> ChangeSet:
@@ -163,8 +166,8 @@ def apply_room_changes(t: Tables, as_of: str) -> ChangeSet:
             .withColumn("actor_id", F.lit(None).cast("bigint"))
             .withColumn("actor_role", _null_str()).withColumn("ip_address", _null_str())
             .unionByName(ups))
-    w = Window.partitionBy("target_id").orderBy("seq")
-    hist = hist.select("*", *[F.lag(f).over(w).alias(f"old_{f}") for f in ROOM_FIELDS])
+    hist = neighbour(hist, "target_id", ["seq"], F.floor(F.col("seq") / SEQ_BUCKET),
+                     ROOM_FIELDS, "lag", "old_")
     done = hist.filter("_is_upd")
     audit = audit_rows(t, done, "UPDATE_ROOM", "rooms", "target_id", _room_json("old_"),
                        _room_json(""), as_of)
@@ -228,9 +231,9 @@ def apply_employee_changes(t: Tables, as_of: str, max_rounds: int = 1000) -> Cha
                                                    "username")
         ends = m["changes"].filter("del_ok").select("target_id",
                                                     F.col("seq").alias("d_seq"))
-        versions = objs.unionByName(ups)
-        w = Window.partitionBy("target_id").orderBy("from_seq")
-        segs = (versions.withColumn("to_seq", F.lead("from_seq").over(w))
+        versions = neighbour(objs.unionByName(ups), "target_id", ["from_seq"],
+                             F.floor(F.col("from_seq") / SEQ_BUCKET), ["from_seq"], "lead", "to_")
+        segs = (versions.withColumnRenamed("to_from_seq", "to_seq")
                 .join(ends, "target_id", "left")
                 .select(F.lower("username").alias("ukey"), "from_seq",
                         F.coalesce("to_seq", "d_seq").alias("to_seq"), "d_seq"))

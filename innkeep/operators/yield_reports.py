@@ -16,10 +16,11 @@ and every aggregate is partial before its exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
+from innkeep.operators.changes import neighbour
 from innkeep.schemas import SUM_MONEY
 from innkeep.sources.tables import Tables
 
@@ -138,16 +139,17 @@ def housekeeping_turnaround(t: Tables) -> DataFrame:
     """Per room: completed cleaning cycles and their minutes, start to confirm.
 
     A cycle starts at a ROOM_CLEAN_START entry and ends at the next
-    ROOM_CLEAN_CONFIRMED entry of the same room (by time, then log id).  The
-    window runs per room over cleaning entries only, a few per day.
+    ROOM_CLEAN_CONFIRMED entry of the same room (by time, then log id); the
+    next entry is found month by month, so a busy room is not sorted in one
+    task.
     """
     steps = (t.audit_once.filter((F.col("target_table") == "rooms")
                                  & F.col("action").isin("ROOM_CLEAN_START",
                                                         "ROOM_CLEAN_CONFIRMED"))
              .select(F.col("target_id").alias("room_id"), "action", "created_at", "log_id"))
-    w = Window.partitionBy("room_id").orderBy("created_at", "log_id")
-    nxt = (steps.withColumn("next_action", F.lead("action").over(w))
-           .withColumn("next_at", F.lead("created_at").over(w)))
+    nxt = neighbour(steps, "room_id", ["created_at", "log_id"], F.trunc("created_at", "month"),
+                    ["action", "created_at"], "lead", "next_")
+    nxt = nxt.withColumnRenamed("next_created_at", "next_at")
     cycles = nxt.filter((F.col("action") == "ROOM_CLEAN_START")
                         & (F.col("next_action") == "ROOM_CLEAN_CONFIRMED"))
     minutes = (F.unix_micros(E.wall_instant("next_at"))

@@ -370,7 +370,7 @@ def customer_changes(s: State):
     return out, rows
 
 
-def room_changes(s: State):
+def room_changes(s: State, audit=None):
     out = {}
     rows = {k: dict(v) for k, v in s.rooms.items()}
     nid = max(rows) if rows else 0
@@ -384,6 +384,9 @@ def room_changes(s: State):
         elif tid not in rows:
             out[r["seq"]] = (False, "ROOM_NOT_FOUND", None)
         elif op == "update":
+            if audit is not None:
+                audit.append((tid, rows[tid].get("room_number"), r["room_number"],
+                              rows[tid].get("status"), r["status"]))
             rows[tid].update(room_number=r["room_number"], room_type=r["room_type"],
                              price=r["price"], status=r["status"])
             out[r["seq"]] = (True, None, r["status"])

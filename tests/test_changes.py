@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -127,7 +128,13 @@ def test_customer_changes(spark, folder):
 
 def test_room_changes(spark, folder):
     cs = masterdata.apply_room_changes(tables(spark, folder), AS_OF)
-    want, rows = seq.room_changes(seq.State(folder))
+    trail = []
+    want, rows = seq.room_changes(seq.State(folder), trail)
+    got_trail = [(r["target_id"], json.loads(r["old_value"]).get("room_number"),
+                  json.loads(r["new_value"]).get("room_number"),
+                  json.loads(r["old_value"]).get("status"),
+                  json.loads(r["new_value"]).get("status")) for r in cs.audit.collect()]
+    assert sorted(got_trail, key=repr) == sorted(trail, key=repr)
     assert outcomes(cs, ["ok", "error_code", "status_after"]) == want
     final = {r["room_id"]: (r["room_number"], r["status"]) for r in cs.tables["rooms"].collect()}
     assert final == {k: (v["room_number"], v["status"]) for k, v in rows.items()}
