@@ -238,3 +238,23 @@ def neighbour(df: DataFrame, key: str, order_cols: list[str], bucket: Column,
         d = d.withColumn(prefix + v, F.when(F.col("_edge"), F.col(f"_cross.{v}"))
                          .otherwise(F.col(f"_in_{v}")))
     return d.drop("_b", "_edge", "_cross", *[f"_in_{v}" for v in values])
+
+
+def running_max_before(df: DataFrame, key: str, order_col: str, bucket: Column, value: Column,
+                       name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` over earlier rows of the same ``key``.
+
+    The running maximum is taken inside (key, bucket), and the maxima of the
+    earlier buckets of the key -- a few rows per key -- are folded in, so a
+    busy key is never sorted in one task.
+    """
+    d = df.withColumn("_b", bucket).withColumn("_v", value)
+    inside = Window.partitionBy(key, "_b").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    d = d.withColumn("_in", F.max("_v").over(inside))
+    per_bucket = d.groupBy(key, "_b").agg(F.max("_v").alias("_bmax"))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(key, "_b", F.max("_bmax").over(earlier).alias("_off"))
+    d = d.join(offsets, [key, "_b"], "left")
+    return (d.withColumn(name, F.greatest("_in", "_off"))
+            .drop("_b", "_v", "_in", "_off"))

@@ -9,18 +9,23 @@ changed tables and the audit rows all derive from it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
 from innkeep.operators.availability import range_join
 from innkeep.operators.billing import service_amounts
 from innkeep.operators.changes import (ChangeSet, audit_rows, keep_keys, materialize,
-                                       ordered_flips, sized, update_columns, with_new_ids)
+                                       ordered_flips, running_max_before, sized, update_columns,
+                                       with_new_ids)
 from innkeep.schemas import MONEY, SUM_MONEY
 from innkeep.sources.tables import Tables
 
 
+# Requests on one target are ordered within ranges of this many seq numbers.
+SEQ_BUCKET = 4096
+
+
 def _null_str() -> Column:
     return F.lit(None).cast("string")
 
@@ -401,16 +406,14 @@ def extend_bookings(t: Tables, as_of: str, strict: bool = False,
     pairs = materialize(pairs.filter(F.col("o_id") != F.col("booking_id"))
                         .select("seq", "o_id", "o_end0"))
     prev = None
-    by_booking = Window.partitionBy("booking_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1)
     for _ in range(max_rounds):
         cur = r if prev is None else r.join(prev.select("seq", F.lit(True).alias("_won")),
                                            "seq", "left")
         if prev is None:
             cur = cur.withColumn("_won", F.lit(False))
-        cur = cur.withColumn("cur_out", F.coalesce(
-            F.max(F.when(_bool(F.col("_won")), F.col("new_check_out"))).over(by_booking),
-            F.col("check_out")))
+        cur = running_max_before(cur, "booking_id", "seq", F.floor(F.col("seq") / SEQ_BUCKET),
+                                 F.when(_bool(F.col("_won")), F.col("new_check_out")), "_last_won")
+        cur = cur.withColumn("cur_out", F.coalesce("_last_won", "check_out")).drop("_last_won")
         clash_end = pairs
         if prev is not None:
             later = (pairs.join(prev.select(F.col("seq").alias("p_seq"),
