@@ -88,6 +88,13 @@ def revenue_on_day(t: Tables, day: str) -> DataFrame:
     return _paid(t).filter(hit).agg(E.money_sum0("total_amount").alias("revenue_today"))
 
 
+REVENUE_ON_DAY_SQL = """
+SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue_today FROM invoices
+WHERE status = 'paid' AND (CAST(created_at AS DATE) = DATE '2025-07-01'
+                           OR CAST(paid_at AS DATE) = DATE '2025-07-01')
+"""
+
+
 def revenue_by_month(t: Tables) -> DataFrame:
     """Paid revenue per calendar month of invoice creation."""
     return (_paid(t).groupBy(F.year("created_at").alias("year"),
@@ -111,6 +118,13 @@ def revenue_in_month(t: Tables, year: int, month: int) -> DataFrame:
             .agg(E.money_sum0("total_amount").alias("revenue_month")))
 
 
+REVENUE_IN_MONTH_SQL = """
+SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,2)) AS revenue_month FROM invoices
+WHERE status = 'paid' AND created_at >= TIMESTAMP '2025-07-01'
+  AND created_at < TIMESTAMP '2025-08-01'
+"""
+
+
 def _earliest_months(df: DataFrame, n: int, latest: bool = False) -> DataFrame:
     order = F.col("month_start").desc() if latest else F.col("month_start").asc()
     return df.orderBy(order).limit(n)

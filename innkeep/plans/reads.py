@@ -280,3 +280,14 @@ def invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def own_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.own_profiles(_t(spark, data_dir))
+
+
+def revenue_on_day(spark: SparkSession, data_dir: str, day: str = AS_OF) -> DataFrame:
+    """Paid revenue of one business day (created or paid that day)."""
+    return reports.revenue_on_day(_t(spark, data_dir), day)
+
+
+def revenue_in_month(spark: SparkSession, data_dir: str, year: int = 2025,
+                     month: int = 7) -> DataFrame:
+    """Paid revenue of invoices created in one calendar month."""
+    return reports.revenue_in_month(_t(spark, data_dir), year, month)

@@ -69,6 +69,8 @@ CASES = {
     "guest_lifetime_value": yield_reports.GUEST_LIFETIME_VALUE_SQL,
     "housekeeping_turnaround": yield_reports.HOUSEKEEPING_TURNAROUND_SQL,
     "own_profiles": directory.OWN_PROFILES_SQL,
+    "revenue_on_day": reports.REVENUE_ON_DAY_SQL,
+    "revenue_in_month": reports.REVENUE_IN_MONTH_SQL,
 }
 
 
