@@ -58,6 +58,10 @@ def keep_keys(big: DataFrame, keys: DataFrame, key_cols: list[str]) -> DataFrame
     return big.join(sized(ks), key_cols, "left_semi")
 
 
+# Folders written by ``materialize`` in this process, oldest first.
+WRITTEN_FRAMES: list[str] = []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a frame that feeds several outputs to the shared checkpoint folder
     and read it back: it is computed once, its lineage is cut, a lost executor
@@ -65,9 +69,20 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/innkeep-frames/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    WRITTEN_FRAMES.append(path)
     return spark.read.parquet(path)
 
 
+def drop_frames_since(spark, mark: int) -> None:
+    """Remove the frames this process wrote after ``mark`` (a length of
+    ``WRITTEN_FRAMES``), once nothing reads them any more."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while len(WRITTEN_FRAMES) > mark:
+        path = jvm.org.apache.hadoop.fs.Path(WRITTEN_FRAMES.pop())
+        path.getFileSystem(conf).delete(path, True)
+
+
 def positions(df: DataFrame, order_cols: list[str], name: str = "_pos") -> DataFrame:
     """Number rows 1..n in ``order_cols`` order without a one-partition window.
 
