@@ -134,21 +134,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Trees:
     return fit_trees(np.stack([*rows["x"]]) if len(rows) else np.zeros((0, 1)), rows["label"].to_numpy(float))
 
 
-def score_quality(docs: DataFrame, trees: Trees) -> DataFrame:
-    """``docs`` with ``score``, the likelihood of good quality by the whole ``text``.
+def score_quality(docs: DataFrame, trees: Trees, name: str = "score") -> DataFrame:
+    """``docs`` with a column ``name``, the likelihood of good quality by the whole ``text``.
 
-    All rows and columns stay; a column named ``score`` is replaced.  A null
-    text counts as empty, which is scored like any other.
+    All rows and columns stay; a column of that name is replaced.  A null text
+    counts as empty, which is scored like any other.
     """
-    columns = [c for c in docs.columns if c.lower() != "score"]
+    columns = [c for c in docs.columns if c.lower() != name.lower()]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.RecordBatch.from_arrays([batch.column(columns.index("text")).cast(pa.binary())], ["text"])
             score = trees.scores(_statistics(texts)) if len(batch) else []
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())], [*columns, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score, pa.float64())], [*columns, name])
 
-    schema = docs.select(*columns).schema.add("score", "double")
+    schema = docs.select(*columns).schema.add(name, "double")
     return docs.select(*columns).mapInArrow(scored, schema)
 
 
