@@ -16,7 +16,7 @@ from innkeep.llm.exact_copies import mark_exact_copies
 from innkeep.llm.near_copies import mark_near_copies
 from innkeep.llm.packing import pack_along_curve
 from innkeep.llm.quality import THRESHOLD, fit_quality, held_out, score_quality
-from innkeep.llm.tables import free_name, numbered, read, stored
+from innkeep.llm.tables import free_name, read, stored, told_apart
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,24 +29,21 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the largest id."""
-    row = free_name(docs, "row_number")
-    docs = numbered(docs, row)
-    return docs.join(mark_exact_copies(docs, row).filter("not kept").select(row), row, "left_anti").drop(row)
+    rows, key = told_apart(docs)
+    return rows.join(mark_exact_copies(rows, key).filter("not kept").select(key), key, "left_anti").select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
-    row = free_name(docs, "row_number")
-    docs = numbered(docs, row)
-    return docs.join(mark_near_copies(docs, row).filter("not kept").select(row), row, "left_anti").drop(row)
+    rows, key = told_apart(docs)
+    return rows.join(mark_near_copies(rows, key).filter("not kept").select(key), key, "left_anti").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    row = free_name(docs, "row_number")
-    docs = numbered(docs, row)
-    leaks = benchmark_passages(docs, read(spark, sf_dir, "benchmark", "item_id", "text"), row)
-    return docs.join(leaks.select(row).distinct(), row, "left_anti").drop(row)
+    rows, key = told_apart(docs)
+    leaks = benchmark_passages(rows, read(spark, sf_dir, "benchmark", "item_id", "text"), key)
+    return rows.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def mark_exact_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
     marked = settled.unionByName(others).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("best.row") == F.col("row")).alias("kept"),
         "text_sha256", "row")
-    return marked.withColumnRenamed("row", row) if row else marked.drop("row")
+    return marked.withColumnRenamed("row", row) if row and row != "doc_id" else marked.drop("row")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

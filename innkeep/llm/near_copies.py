@@ -56,8 +56,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(values, pa.list_(pa.int64()))], ["row", "doc_id", "n_shingles", "set", "values"])
 
 
-def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """A spanning forest of the links between sorted sets of hashes.
+def linked_sets(sets: list[np.ndarray]) -> list[list[int]]:
+    """Groups of two or more sorted sets of hashes that links connect.
 
     Walks from set to linked set and compares each with all that no walk has
     reached yet, on the full sets.
@@ -67,10 +67,11 @@ def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     own = [codes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     marks = np.zeros(len(codes), np.int64)
-    left, links = np.arange(len(sets)), []
+    left, groups = np.arange(len(sets)), []
     rest, starts = codes, bounds[:-1]
     while len(left):
         walk, left = [int(left[0])], left[1:]
+        group = list(walk)
         rest, starts = rest[len(own[walk[0]]):], starts[1:] - len(own[walk[0]])
         while walk and len(left):
             at = walk.pop()
@@ -79,20 +80,27 @@ def linked_sets(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             marks[own[at]] = 0
             near = 100 * shared >= PERCENT * (sizes[left] + sizes[at] - shared)
             if near.any():
-                links += [(at, int(x)) for x in left[near]]
                 walk += left[near].tolist()
+                group += left[near].tolist()
                 rest = rest[np.repeat(~near, sizes[left])]
                 left = left[~near]
                 starts = np.concatenate([[0], np.cumsum(sizes[left])[:-1]]).astype(np.int64)
-    return links
+        if len(group) > 1:
+            groups.append(group)
+    return groups
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each group of rows; the rows of a group follow each other."""
+    """Links within each node; the rows of a node follow each other.
+
+    Of what is connected, each row is linked with the smallest one, so that
+    different trees find the same links.
+    """
     group, rows, sets = None, [], []
 
     def found() -> pa.RecordBatch:
-        links = [(rows[a], rows[b]) for a, b in linked_sets(sets)] if len(rows) > 1 else []
+        groups = [[rows[k] for k in own] for own in linked_sets(sets)] if len(rows) > 1 else []
+        links = [(row, min(own)) for own in groups for row in own if row != min(own)]
         return pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     for batch in batches:
@@ -111,12 +119,12 @@ def _compared(groups: DataFrame, texts: DataFrame) -> DataFrame:
                   .select("node", "row", "text").mapInArrow(_links, "a long, b long"))
 
 
-def _branched(members: DataFrame, level: int) -> DataFrame:
+def _branched(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
     """The nodes below ``node`` that each document goes to, by values not used in its tree so far."""
     first = TREES + level * BRANCHES
     chosen = [TREES + (first + k) % (VALUES - TREES) for k in range(BRANCHES)]
-    return members.withColumn("node", F.explode(F.array(*[
-        F.xxhash64("node", F.lit(k), F.col("values")[k]) for k in chosen])))
+    return members.join(sets.select("row", "values"), "row").select("row", "n_shingles", F.explode(F.array(*[
+        F.xxhash64("node", F.lit(k), F.col("values")[k]) for k in chosen])).alias("node"))
 
 
 def _search(sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -128,7 +136,7 @@ def _search(sets: DataFrame, docs: DataFrame) -> DataFrame:
     blocks, or, if that is much, branches further with the rest of the node.
     """
     load = F.col("n_shingles") + BASE
-    nodes = sets.select("row", "n_shingles", "values", F.explode(F.array(*[
+    nodes = sets.select("row", "n_shingles", F.explode(F.array(*[
         F.xxhash64(F.lit(t), F.col("values")[t]) for t in range(TREES)])).alias("node"))
     links, texts, level, swept = None, None, 0, None
     while True:
@@ -165,7 +173,7 @@ def _search(sets: DataFrame, docs: DataFrame) -> DataFrame:
         swept = stored(few.select(block.alias("node"), "row").unionByName(
             _everywhere(few.filter("root != main").select("node", "blocks", "row"))))
         level += 1
-        nodes = _branched(open_nodes.filter(F.col("apart") > LOAD).select("row", "n_shingles", "values", "node"), level)
+        nodes = _branched(open_nodes.filter(F.col("apart") > LOAD).select("row", "n_shingles", "node"), sets, level)
 
 
 def _everywhere(rows: DataFrame) -> DataFrame:

@@ -35,6 +35,18 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def told_apart(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` and a column that tells its rows apart: ``doc_id`` if it does.
+
+    Where ids repeat or are missing, the rows are stored with numbers.
+    """
+    rows, ids = docs.select(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs, "doc_id"
+    name = free_name(docs, "row_number")
+    return numbered(docs, name), name
+
+
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored with a column ``name`` that tells its rows apart, repeated
     rows and rows without an id included."""
