@@ -30,20 +30,20 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the largest id."""
     rows, key = told_apart(docs)
-    return rows.join(mark_exact_copies(rows, key).filter("not kept").select(key), key, "left_anti").select(docs.columns)
+    return rows.join(mark_exact_copies(rows, key).filter("not kept").select(key).hint("merge"), key, "left_anti").select(docs.columns)
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
     rows, key = told_apart(docs)
-    return rows.join(mark_near_copies(rows, key).filter("not kept").select(key), key, "left_anti").select(docs.columns)
+    return rows.join(mark_near_copies(rows, key).filter("not kept").select(key).hint("merge"), key, "left_anti").select(docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     rows, key = told_apart(docs)
     leaks = benchmark_passages(rows, read(spark, sf_dir, "benchmark", "item_id", "text"), key)
-    return rows.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
+    return rows.join(leaks.select(key).distinct().hint("merge"), key, "left_anti").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,7 +115,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compared(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    return stored(groups.distinct().join(texts, "row").repartition("node").sortWithinPartitions("node")
+    return stored(groups.distinct().join(texts.hint("merge"), "row").repartition("node").sortWithinPartitions("node")
                   .select("node", "row", "text").mapInArrow(_links, "a long, b long"))
 
 
@@ -146,7 +146,7 @@ def _search(sets: DataFrame, docs: DataFrame) -> DataFrame:
                  .groupBy("n", "load", "x", "y").agg(F.min("node").alias("node")))
         members = stored(nodes.join(sizes.select("node", F.ceil(F.col("load") / LOAD).alias("blocks")), "node"))
         if texts is None:
-            texts = stored(docs.join(members.select("row").distinct(), "row", "left_semi"))
+            texts = stored(docs.join(members.select("row").distinct().hint("merge"), "row", "left_semi"))
         block = F.xxhash64("node", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("row", "node"), "blocks")).otherwise(0))
         groups = members.select(block.alias("node"), "row")
         large = members.filter("blocks > 1")

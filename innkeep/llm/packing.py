@@ -138,7 +138,7 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) ->
 
     The order is laid out on sizes alone: ranges of (key, row) hold equal
     shares even where many documents have one key.  The tokens then shuffle
-    once, each document by itself.
+    once, each document by itself, and join the same way at every size.
     """
     tokens = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         lambda batches: _tokenized(batches, tokenizer),
@@ -152,7 +152,7 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, length: int = SEQUENCE) ->
     before = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"))
     # One row for each partition of the layout, whatever the number of documents.
     places = laid.join(F.broadcast(before), "part").select("row", (F.col("place") + F.col("before")).alias("place"))
-    return tokens.join(places, "row").select("doc_id", "ids", "width", "place").mapInArrow(
+    return tokens.join(places.hint("merge"), "row").select("doc_id", "ids", "width", "place").mapInArrow(
         lambda batches: _cut(batches, length), "doc_id long, start long, length long, ids_crc32 long, "
         "doc_tokens long, sequence_id long, offset long, ids binary")
 

@@ -127,7 +127,7 @@ def drop_repeated_lines(docs: DataFrame, row: str | None = None, batches: int =
     frequent = index.frequent(LEAST_DOCUMENTS)
     dropped = (lines.join(frequent, "key").filter(F.col("last.row") != F.col("row"))
                .groupBy("row").agg(F.collect_list("key").alias("dropped")))
-    return docs.join(dropped, "row", "left").select("row", "doc_id", "text", "dropped").mapInArrow(
+    return docs.join(dropped.hint("merge"), "row", "left").select("row", "doc_id", "text", "dropped").mapInArrow(
         _without, "row long, doc_id long, n_lines long, n_dropped long, text string")
 
 
