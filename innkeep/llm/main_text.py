@@ -126,8 +126,12 @@ class Scores:
 
 def learn_scores(pages: DataFrame) -> Scores:
     """Scores from up to SAMPLE of ``pages`` (``html``) with an article element, taken by hash."""
-    marked = pages.select(F.col("html").cast("string")).filter(F.contains(F.lower("html"), F.lit("<article")))
-    return Scores([x["html"] for x in marked.orderBy(F.xxhash64("html"), "html").limit(SAMPLE).collect()])
+    marked = (pages.select(F.col("html").cast("string")).filter(F.contains(F.lower("html"), F.lit("<article")))
+              .withColumn("hash", F.xxhash64("html")))
+    # Hashes alone are sorted, so that no task sends pages that are not taken.
+    hashes = [x["hash"] for x in marked.select("hash").distinct().orderBy("hash").limit(SAMPLE).collect()]
+    taken = marked.filter(F.col("hash") <= max(hashes, default=0)).groupBy("hash").agg(F.min("html").alias("html"))
+    return Scores([x["html"] for x in taken.orderBy("hash").collect()])
 
 
 def extract_main_text(pages: DataFrame, scores: Scores) -> DataFrame:

@@ -124,12 +124,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Trees:
     """Trees fitted on labelled documents: ``doc_id`` and ``text``, ``doc_id`` and ``label``.
 
     Of the labels, SAMPLE rows are taken by the hash of their id; rows without
-    an id or with a label other than 0 and 1 are left out.
+    an id or with a label other than 0 and 1 are left out, and of documents
+    with one id only one counts.
     """
     chosen = (labels.select("doc_id", F.col("label").cast("int").alias("label")).filter("doc_id is not null and label in (0, 1)")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(SAMPLE))
     rows = (docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("label", "text").mapInArrow(_sampled, "label int, x array<double>").toPandas())
+            .dropDuplicates(["doc_id"]).select("label", "text").mapInArrow(_sampled, "label int, x array<double>").toPandas())
     rows = rows.iloc[np.lexsort(np.stack([*rows["x"]]).T)] if len(rows) else rows
     return fit_trees(np.stack([*rows["x"]]) if len(rows) else np.zeros((0, 1)), rows["label"].to_numpy(float))
 
