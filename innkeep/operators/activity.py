@@ -1,15 +1,12 @@
 """Audit log reads: the latest entries, per-performer activity and hourly counts.
 
 Performer names come from employees or customers depending on
-``user_type``.  The latest-entries report finds its cut-off from a small
-per-task top-k of distinct ids, so neither the log nor its copies are
-shuffled whole; only the entries above the cut-off are read a second time.
+``user_type``.  The latest-entries report takes a small top-k of each task,
+so the log is never shuffled whole.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,24 +19,21 @@ ANONYMOUS = "Ẩn danh"        # "anonymous": performer of an unknown user type
 CUSTOMER_LABEL = "Khách hàng"  # "customer": role shown for non-staff performers
 
 
-def top_distinct_threshold(df: DataFrame, key: str, k: int):
-    """The k-th largest distinct value of a long ``key`` column, or None.
+def newest_rows(df: DataFrame, order: list, n: int, key: str) -> DataFrame:
+    """The first rows of ``df`` by ``order``, without copies, at least ``n`` if there are so many.
 
-    Each task keeps only its own k largest distinct values while it streams
-    its batches; the driver then merges at most k rows per task.
+    Each task keeps only its first rows.  Their number grows until enough of
+    them differ in ``key``.
     """
-    def per_task(batches):
-        best = np.empty(0, dtype=np.int64)
-        for b in batches:
-            vals = b[key].dropna().to_numpy(dtype=np.int64)
-            if len(vals):
-                best = np.unique(np.concatenate([best, vals]))[-k:]
-        yield pd.DataFrame({key: best})
+    from innkeep.operators.changes import materialize
 
-    cand = df.select(key).mapInPandas(per_task, f"{key} long")
-    row = (cand.distinct().orderBy(F.col(key).desc()).limit(k)
-           .agg(F.min(key).alias("t"), F.count(F.lit(1)).alias("n")).first())
-    return None if row is None or row["n"] == 0 else row["t"]
+    m = 2 * n
+    while True:
+        rows = materialize(df.orderBy(*order).limit(m))
+        once = rows.dropDuplicates([key])
+        if rows.count() < m or once.count() >= n:
+            return once
+        m *= 4
 
 
 def performer_names(rows: DataFrame, t: Tables) -> DataFrame:
@@ -74,25 +68,12 @@ AUDIT_COLUMNS = ["log_id", "user_id", "user_type", "action", "target_table", "ta
 
 def audit_trail(t: Tables, n: int = AUDIT_TRAIL_SIZE) -> DataFrame:
     """The ``n`` latest audit entries with the performer's name and role."""
-    cut = top_distinct_threshold(t.audit_logs, "log_id", n)
-    logs = t.audit_logs if cut is None else t.audit_logs.filter(F.col("log_id") >= F.lit(cut))
-    latest = logs.dropDuplicates(["log_id"]).orderBy(F.col("log_id").desc()).limit(n)
+    newest = newest_rows(t.audit_logs, [F.col("log_id").desc()], n, "log_id")
+    latest = newest.orderBy(F.col("log_id").desc()).limit(n)
     return (performer_names(latest, t).select(*AUDIT_COLUMNS, "performer_name", "performer_role")
             .orderBy(F.col("log_id").desc()))
 
 
-AUDIT_TRAIL_SQL = """
-WITH a AS (SELECT DISTINCT * FROM audit_logs ORDER BY log_id DESC LIMIT 200)
-SELECT a.*,
-       CASE WHEN a.user_type = 'employee' THEN e.full_name
-            WHEN a.user_type = 'customer' THEN c.full_name ELSE 'Ẩn danh' END AS performer_name,
-       CASE WHEN a.user_type = 'employee' THEN e.role ELSE 'Khách hàng' END AS performer_role
-FROM a LEFT JOIN employees e ON a.user_type = 'employee' AND e.employee_id = a.user_id
-LEFT JOIN customers c ON a.user_type = 'customer' AND c.customer_id = a.user_id
-ORDER BY a.log_id DESC
-"""
-
-
 def staff_activity(t: Tables) -> DataFrame:
     """Audited actions per performer and action, with name and first and last time."""
     agg = (t.audit_once.filter(F.col("user_id").isNotNull())
@@ -150,12 +131,12 @@ def recent_activities(t: Tables, n: int = RECENT_ACTIVITY_SIZE) -> DataFrame:
     exhausted.  Any qualifying booking left out is older than all of those
     taken, so the answer is the same as checking every booking.
     """
-    from innkeep.operators.changes import keep_keys
+    from innkeep.operators.changes import keep_keys, materialize
 
     order = [F.col("created_at").desc(), F.col("booking_id").desc()]
     m = 4 * n
     while True:
-        raw = t.bookings.orderBy(*order).limit(m).persist()
+        raw = materialize(t.bookings.orderBy(*order).limit(m))
         exhausted = raw.count() < m
         top = raw.dropDuplicates(["booking_id"])
         cust = keep_keys(t.customers, top, ["customer_id"]).select(

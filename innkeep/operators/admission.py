@@ -52,8 +52,7 @@ def _inverted_edges(rooms: DataFrame) -> DataFrame:
                                           "room_id")).distinct()
 
 
-def first_fit(cand: DataFrame, cells: DataFrame, edges: DataFrame, max_rounds: int = 100000
-              ) -> DataFrame:
+def first_fit(cand: DataFrame, cells: DataFrame, edges: DataFrame) -> DataFrame:
     """Accepted seqs of the greedy-in-seq-order selection without clashes.
 
     ``cand``: seq of the requests taking part.  ``cells``: (seq, cell...) rows;
@@ -67,9 +66,8 @@ def first_fit(cand: DataFrame, cells: DataFrame, edges: DataFrame, max_rounds: i
                         .select("a", "b"))
     undecided = materialize(cand.select("seq").distinct())
     accepted = []
-    for _ in range(max_rounds):
-        if undecided.limit(1).count() == 0:
-            break
+    # Each round settles at least the first undecided request.
+    while undecided.limit(1).count():
         u_cells = cells.join(undecided, "seq", "left_semi")
         cmin = u_cells.groupBy(*cell_cols).agg(F.min("seq").alias("_m"))
         blocked = (u_cells.join(cmin, cell_cols).filter(F.col("_m") < F.col("seq"))
@@ -86,8 +84,6 @@ def first_fit(cand: DataFrame, cells: DataFrame, edges: DataFrame, max_rounds: i
         undecided = materialize(undecided.join(new, "seq", "left_anti")
                                 .join(hit, "seq", "left_anti"))
         accepted.append(new)
-    else:
-        raise RuntimeError("admission rounds did not settle")
     if not accepted:
         return cand.select("seq").limit(0)
     out = accepted[0]

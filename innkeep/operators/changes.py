@@ -38,24 +38,10 @@ class ChangeSet:
     audit: DataFrame | None = None
 
 
-# Key sets and update sets up to this many rows are broadcast to every task;
-# larger ones are joined with a shuffle.  The size is counted, not guessed.
-BROADCAST_ROWS = 2_000_000
-
-
-def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``limit`` rows.
-
-    Counting is one small job over a frame that is already materialized;
-    the mark is only a hint to the planner for that one join side.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def keep_keys(big: DataFrame, keys: DataFrame, key_cols: list[str]) -> DataFrame:
-    """Rows of ``big`` whose key appears in ``keys``; small key sets are broadcast."""
+    """Rows of ``big`` whose key appears in ``keys``."""
     ks = keys.select(*key_cols).dropna().distinct()
-    return big.join(sized(ks), key_cols, "left_semi")
+    return big.join(ks, key_cols, "left_semi")
 
 
 # Folders written by ``materialize`` in this process, oldest first.
@@ -217,7 +203,7 @@ def update_columns(table: DataFrame, updates: DataFrame, key: str, cols: list[st
     """Set ``cols`` of the rows of ``table`` whose ``key`` appears in ``updates``."""
     renamed = updates.select(key, *[F.col(c).alias(f"_new_{c}") for c in cols],
                              F.lit(True).alias("_hit"))
-    j = table.join(sized(renamed), key, "left")
+    j = table.join(renamed, key, "left")
     out = [F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
            if c in cols else F.col(c) for c in table.columns]
     return j.select(*out)

@@ -296,3 +296,31 @@ SELECT k.booking_id, i.invoice_id IS NOT NULL AS found, i.invoice_id, i.total_am
        i.paid_at
 FROM k LEFT JOIN i ON i.booking_id = k.booking_id AND i.rn = 1
 """
+
+
+def lookup_customers_by_id(t: Tables) -> DataFrame:
+    """The profile behind each customer id named in desk requests, flagging ids not found."""
+    people = t.customers.select("customer_id", "full_name", "email", "phone", "cccd", "created_at")
+    return lookup(people, t.desk_requests, "customer_id", "full_name")
+
+
+LOOKUP_CUSTOMERS_BY_ID_SQL = """
+SELECT k.customer_id, c.customer_id IS NOT NULL AS found, full_name, email, phone, cccd, created_at
+FROM (SELECT DISTINCT customer_id FROM desk_requests WHERE customer_id IS NOT NULL) k LEFT JOIN customers c USING (customer_id)
+"""
+
+
+def lookup_employees_by_username(t: Tables) -> DataFrame:
+    """The staff account that holds each username named in staff changes, flagging free ones."""
+    keys = t.master_changes.filter("entity = 'employee' and username <> ''").select(
+        F.lower("username").alias("username_key"))
+    staff = t.employees.select(F.lower("username").alias("username_key"), "employee_id", "full_name",
+                               "username", "role", "status", "created_at")
+    return lookup(staff, keys, "username_key", "employee_id")
+
+
+LOOKUP_EMPLOYEES_BY_USERNAME_SQL = """
+SELECT k.username_key, employee_id IS NOT NULL AS found, employee_id, full_name, username, role, status, created_at
+FROM (SELECT DISTINCT lower(username) AS username_key FROM master_changes WHERE entity = 'employee' AND username <> '') k
+LEFT JOIN (SELECT DISTINCT ON (lower(username)) * FROM employees ORDER BY lower(username), employee_id) e ON lower(e.username) = k.username_key
+"""

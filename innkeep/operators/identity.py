@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
+from innkeep.functions.graph import connected_components
 from innkeep.operators.changes import materialize
 from innkeep.sources.tables import Tables
 
@@ -111,33 +112,15 @@ def contact_edges(customers: DataFrame) -> DataFrame:
             .filter(F.col("key").isNotNull()).distinct())
 
 
-def connected_labels(edges: DataFrame, nodes: DataFrame, node: str, max_rounds: int = 1000
-                     ) -> DataFrame:
-    """Smallest node id of each node's component in a node -- key bipartite graph.
-
-    Every round pushes the smallest label of each key to its nodes and back,
-    then checkpoints, and stops when no label changes.
-    """
-    labels = materialize(nodes.select(node, F.col(node).alias("label")))
-    edges = materialize(edges.select(node, "key"))
-    for _ in range(max_rounds):
-        key_min = (edges.join(labels, node).groupBy("key").agg(F.min("label").alias("kl")))
-        pushed = (edges.join(key_min, "key").groupBy(node).agg(F.min("kl").alias("kl")))
-        new = (labels.join(pushed, node, "left")
-               .select(node, F.least("label", F.coalesce("kl", "label")).alias("label"),
-                       (F.coalesce("kl", "label") < F.col("label")).alias("moved")))
-        new = materialize(new)
-        moved = new.filter("moved").limit(1).count()
-        labels = new.select(node, "label")
-        if moved == 0:
-            return labels
-    raise RuntimeError("label propagation did not converge")
-
-
 def customer_identity_clusters(t: Tables) -> DataFrame:
     """Customer records linked directly or through chains of shared e-mail or phone."""
     cust = t.customers.select("customer_id", "email", "phone")
-    labels = connected_labels(contact_edges(cust), cust.select("customer_id"), "customer_id")
+    edges = materialize(contact_edges(cust))
+    # All customers of a contact hang on its first one.
+    first = edges.groupBy("key").agg(F.min("customer_id").alias("first_id"))
+    roots = connected_components(edges.join(first, "key").select("customer_id", "first_id"))
+    labels = (cust.select("customer_id").join(roots.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+              .select("customer_id", F.coalesce("root", "customer_id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (labels.join(sizes, "label")
             .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))

@@ -45,9 +45,9 @@ def _map_status(raw: Column) -> Column:
 
 def normalize_room_rows(rows: DataFrame) -> DataFrame:
     """Typed room rows from raw sheet rows; separator artefact rows are skipped."""
-    sep_row = (F.exists("cells", lambda c: (c["header"] == ROW_NUMBER_HEADER)
-                        & (c["value"] == SEPARATOR))
-               | F.exists("cells", lambda c: c["header"] == SEPARATOR)
+    sep_row = (F.exists("cells", lambda c: c["header"].eqNullSafe(ROW_NUMBER_HEADER)
+                        & c["value"].eqNullSafe(SEPARATOR))
+               | F.exists("cells", lambda c: c["header"].eqNullSafe(SEPARATOR))
                | F.coalesce(sheet_cell(NUMBER_HEADERS[0]).contains("sep="), F.lit(False)))
     price_raw = sheet_field(PRICE_HEADERS)
     price = (F.when(price_raw.isNull(), F.lit(0).cast(MONEY))
@@ -80,6 +80,8 @@ def room_import(t: Tables, as_of: str) -> ChangeSet:
         F.count_if(inserting).alias("inserted"),
         F.count_if(F.col("valid") & ~inserting).alias("updated"),
         F.count_if(~F.col("valid")).alias("failed"))
+    # A file whose rows were all skipped is reported too.
+    counts = t.room_sheet_rows.select("file").distinct().join(counts, "file", "left").fillna(0)
     # Updates of stored rooms: type, price and status of the last row of the number.
     upd = per_key.filter(F.col("room_id").isNotNull()).select(
         "room_id", F.col("last.room_type").alias("_t"), F.col("last.price").alias("_p"),

@@ -16,7 +16,7 @@ from innkeep.functions import expr as E
 from innkeep.operators.availability import range_join
 from innkeep.operators.billing import service_amounts
 from innkeep.operators.changes import (ChangeSet, audit_rows, keep_keys, materialize,
-                                       ordered_flips, running_max_before, sized, update_columns,
+                                       ordered_flips, running_max_before, update_columns,
                                        with_new_ids)
 from innkeep.schemas import MONEY, SUM_MONEY
 from innkeep.sources.tables import Tables
@@ -160,7 +160,7 @@ def pay_invoices(t: Tables, as_of: str) -> ChangeSet:
 # check in
 # ---------------------------------------------------------------------------
 
-def check_in_guests(t: Tables, as_of: str, max_rounds: int = 50) -> ChangeSet:
+def check_in_guests(t: Tables, as_of: str) -> ChangeSet:
     """Check guests in after matching name, phone and citizen id.
 
     A customer's citizen id can be filled by their first successful
@@ -183,13 +183,12 @@ def check_in_guests(t: Tables, as_of: str, max_rounds: int = 50) -> ChangeSet:
          .withColumn("fill_value", E.ws_trim("cccd")))
     r = materialize(r)
     stays = with_group_members(t, touched(t, req))
-    units = materialize(stays.join(keep_keys(t.rooms, stays, ["room_id"]).select("room_id"),
-                                   "room_id", "left_semi")
-                        .select("booking_id", "room_id", "booking_group_id",
-                                (F.col("status") == "booked").alias("orig_ok")))
+    # Every member of a group moves, also one whose room is no longer stored.
+    units = materialize(stays.select("booking_id", "room_id", "booking_group_id",
+                                     (F.col("status") == "booked").alias("orig_ok")))
     fills = None
     v = u = None
-    for _ in range(max_rounds):
+    while True:
         cur = r
         if fills is not None:
             cur = cur.join(fills, "customer_id", "left")
@@ -213,8 +212,6 @@ def check_in_guests(t: Tables, as_of: str, max_rounds: int = 50) -> ChangeSet:
         if fills is not None and _same_rows(fills, new_fills, ["customer_id", "s1"]):
             break
         fills = new_fills
-    else:
-        raise RuntimeError("check-in fills did not settle")
     v = v.withColumn("error_code", E.first_error(
         (~F.col("found"), "BOOKING_NOT_FOUND"), (~F.col("state_ok"), "INVALID_STATUS"),
         (F.col("incomplete"), "INCOMPLETE_INFO"), (F.col("name_mm"), "NAME_MISMATCH"),
@@ -362,8 +359,7 @@ def check_out_billing(t: Tables, as_of: str) -> ChangeSet:
 # extend
 # ---------------------------------------------------------------------------
 
-def extend_bookings(t: Tables, as_of: str, strict: bool = False,
-                    max_rounds: int = 1000) -> ChangeSet:
+def extend_bookings(t: Tables, as_of: str, strict: bool = False) -> ChangeSet:
     """Move the end of active stays later unless another active stay holds the room.
 
     An extension of one stay can make a later request on a neighbouring stay
@@ -406,7 +402,7 @@ def extend_bookings(t: Tables, as_of: str, strict: bool = False,
     pairs = materialize(pairs.filter(F.col("o_id") != F.col("booking_id"))
                         .select("seq", "o_id", "o_end0"))
     prev = None
-    for _ in range(max_rounds):
+    while True:
         cur = r if prev is None else r.join(prev.select("seq", F.lit(True).alias("_won")),
                                            "seq", "left")
         if prev is None:
@@ -442,8 +438,6 @@ def extend_bookings(t: Tables, as_of: str, strict: bool = False,
         if prev is not None and _same_rows(prev, won, ["seq"]):
             break
         prev = won
-    else:
-        raise RuntimeError("extension rounds did not settle")
     nights = F.greatest(F.lit(1), F.datediff("new_check_out", "check_in")).cast("int")
     ok = F.col("error_code").isNull()
     outcomes = cur.select("seq", ok.alias("ok"), "error_code",
@@ -567,5 +561,5 @@ def remove_service_charges(t: Tables, as_of: str) -> ChangeSet:
     outcomes = v.select("seq", F.lit(True).alias("ok"),
                         _bool(F.col("seq") == F.col("_first")).alias("removed"))
     gone = first.select(F.col("line_id").alias("id"))
-    out = t.booking_services.join(sized(gone), "id", "left_anti")
+    out = t.booking_services.join(gone, "id", "left_anti")
     return ChangeSet(outcomes, {"booking_services": out})

@@ -206,7 +206,7 @@ def apply_service_changes(t: Tables, as_of: str) -> ChangeSet:
 EMPLOYEE_FIELDS = ["full_name", "username", "role", "status"]
 
 
-def apply_employee_changes(t: Tables, as_of: str, max_rounds: int = 1000) -> ChangeSet:
+def apply_employee_changes(t: Tables, as_of: str) -> ChangeSet:
     """Staff inserts, updates and deletes, in order; new usernames must be unused."""
     created_at = F.lit(as_of).cast("timestamp_ntz")
     status = F.coalesce(F.col("status"), F.lit("active"))
@@ -221,7 +221,7 @@ def apply_employee_changes(t: Tables, as_of: str, max_rounds: int = 1000) -> Cha
     wanted = ch.filter((F.col("op") == "insert") & ~F.col("missing"))
     accepted = materialize(wanted.select("seq"))
     m = None
-    for _ in range(max_rounds):
+    while True:
         m = merge_timeline(base, ch, "employee_id", EMPLOYEE_FIELDS, accepted,
                            [F.col(f) for f in EMPLOYEE_FIELDS])
         # Username segments: each version of a row holds its name until the next one.
@@ -249,8 +249,6 @@ def apply_employee_changes(t: Tables, as_of: str, max_rounds: int = 1000) -> Cha
         accepted = new_accepted
         if same:
             break
-    else:
-        raise RuntimeError("staff changes did not settle")
     c = m["changes"].join(accepted.withColumn("_acc", F.lit(True)), "seq", "left")
     op = F.col("op")
     error = (F.when((op == "insert") & F.col("missing"), F.lit("MISSING_FIELDS"))

@@ -9,7 +9,7 @@ the dashboard shows them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
@@ -451,3 +451,31 @@ SELECT 'employees' AS table_name, count(*)::BIGINT AS row_count FROM employees
 UNION ALL SELECT 'customers', count(*)::BIGINT FROM customers
 UNION ALL SELECT 'rooms', count(*)::BIGINT FROM rooms
 """
+
+
+def room_type_pickup(t: Tables, as_of: str) -> DataFrame:
+    """Booking pace: bookings made per week for each coming arrival month and room type.
+
+    ``on_books`` runs over the weeks of one month and type, which are few
+    whatever the number of bookings.
+    """
+    coming = t.bookings.filter(F.col("check_in") >= F.lit(as_of).cast("date")).select(
+        "booking_id", "room_id", F.trunc("check_in", "month").alias("arrival_month"),
+        F.trunc("created_at", "week").alias("week"), (F.col("status") == "cancelled").alias("gone")).distinct()
+    weeks = (coming.join(t.rooms.select("room_id", "room_type"), "room_id")
+             .groupBy("arrival_month", "room_type", "week")
+             .agg(F.count(F.lit(1)).alias("bookings"), F.count_if("gone").alias("cancelled")))
+    so_far = (Window.partitionBy("arrival_month", "room_type").orderBy("week")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return weeks.withColumn("on_books", F.sum(F.col("bookings") - F.col("cancelled")).over(so_far))
+
+
+ROOM_TYPE_PICKUP_SQL = """
+WITH b AS (SELECT DISTINCT * FROM bookings WHERE check_in >= DATE '2025-07-01'),
+     w AS (SELECT CAST(date_trunc('month', check_in) AS DATE) AS arrival_month, room_type,
+                  CAST(date_trunc('week', b.created_at) AS DATE) AS week, count(*)::BIGINT AS bookings,
+                  count(*) FILTER (b.status = 'cancelled')::BIGINT AS cancelled
+           FROM b JOIN rooms USING (room_id) GROUP BY 1, 2, 3)
+SELECT x.*, (SELECT sum(y.bookings - y.cancelled)::BIGINT FROM w y WHERE y.arrival_month = x.arrival_month
+             AND y.room_type = x.room_type AND y.week <= x.week) AS on_books FROM w x
+"""

@@ -1,8 +1,7 @@
 """Read jobs of ``(spark, data_dir)``: reports, listings, lookups and intervals.
 
 Each job opens the tables of ``data_dir`` lazily and calls one operator;
-nothing runs until the caller acts on the returned DataFrame (the audit
-trail alone runs one small job to find its id cut-off).  Parameters of the
+little runs until the caller acts on the returned DataFrame.  Parameters of the
 desk (the business day, the report range) are keyword arguments with the
 defaults used by the front office.
 """
@@ -291,3 +290,15 @@ def revenue_in_month(spark: SparkSession, data_dir: str, year: int = 2025,
                      month: int = 7) -> DataFrame:
     """Paid revenue of invoices created in one calendar month."""
     return reports.revenue_in_month(_t(spark, data_dir), year, month)
+
+
+def lookup_customers_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.lookup_customers_by_id(_t(spark, data_dir))
+
+
+def lookup_employees_by_username(spark: SparkSession, data_dir: str) -> DataFrame:
+    return directory.lookup_employees_by_username(_t(spark, data_dir))
+
+
+def room_type_pickup(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return reports.room_type_pickup(_t(spark, data_dir), as_of)

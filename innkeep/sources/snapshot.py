@@ -9,6 +9,7 @@ fresh folder with the same content and its own manifest.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from innkeep import schemas
 from innkeep.session import new_run_dir
-from innkeep.sources.tables import SNAPSHOT_MANIFEST, table_path
+from innkeep.sources.tables import SNAPSHOT_MANIFEST, path_exists, table_path
 
 MANIFEST = SNAPSHOT_MANIFEST
 
@@ -26,7 +27,14 @@ class SchemaMismatch(ValueError):
 
 
 def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None:
-    """Compare a file's own schema (read from its footer) with the declared one."""
+    """Compare the schema of every file of a table (read from its footer) with the declared one."""
+    files = spark.read.parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        for _ in pool.map(lambda file: _check_file(spark, file, declared), files):
+            pass
+
+
+def _check_file(spark: SparkSession, path: str, declared: T.StructType) -> None:
     found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
     problems = []
     for f in declared.fields:
@@ -39,9 +47,9 @@ def check_schema(spark: SparkSession, path: str, declared: T.StructType) -> None
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
-def write_manifest(spark: SparkSession, folder: str, rows: list[tuple]) -> None:
+def write_manifest(spark: SparkSession, folder: str, rows: list[tuple], deduplicated: bool = False) -> None:
     schema = "table_name string, rows_read long, rows_written long, duplicates_dropped long"
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{MANIFEST}")
+    spark.createDataFrame(rows, schema).withColumn("deduplicated", F.lit(deduplicated)).coalesce(1).write.parquet(f"{folder}/{MANIFEST}")
 
 
 def ingest_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = None
@@ -60,8 +68,8 @@ def ingest_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = N
         read = df.count()
         written = spark.read.parquet(target).count()
         rows.append((name, read, written, read - written))
-    write_manifest(spark, folder, rows)
-    return folder, spark.read.parquet(f"{folder}/{MANIFEST}")
+    write_manifest(spark, folder, rows, deduplicated=True)
+    return folder, counts_of(spark.read.parquet(f"{folder}/{MANIFEST}"))
 
 
 def write_change_set(spark: SparkSession, change_set, label: str) -> str:
@@ -83,11 +91,7 @@ def write_change_set(spark: SparkSession, change_set, label: str) -> str:
 
 def committed(spark: SparkSession, folder: str) -> bool:
     """True when the folder's manifest exists, so all its tables are complete."""
-    try:
-        spark.read.parquet(f"{folder}/{MANIFEST}").limit(1).collect()
-        return True
-    except Exception:
-        return False
+    return path_exists(spark, f"{folder}/{MANIFEST}")
 
 
 def read_outputs(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -60,9 +60,9 @@ class Tables:
 
     @property
     def deduplicated(self) -> bool:
-        """True for a validated snapshot folder, whose tables hold no repeated rows."""
+        """True for a folder whose manifest says that its tables hold no repeated rows."""
         if self._dedup is None:
-            self._dedup = self._dir is not None and _has_manifest(self._spark, self._dir)
+            self._dedup = self._dir is not None and without_repeats(self._spark, self._dir)
         return self._dedup
 
     # Stored copies: bookings and audit_logs may hold exact repeated rows.
@@ -81,12 +81,17 @@ class Tables:
 SNAPSHOT_MANIFEST = "_manifest.parquet"
 
 
-def _has_manifest(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` holds a snapshot manifest (checked on the file system)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{SNAPSHOT_MANIFEST}")
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    return bool(path.getFileSystem(conf).exists(path))
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is a snapshot from which repeated rows were removed."""
+    path = f"{folder.rstrip('/')}/{SNAPSHOT_MANIFEST}"
+    return path_exists(spark, path) and all(
+        row["deduplicated"] for row in spark.read.parquet(path).select("deduplicated").collect())
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:

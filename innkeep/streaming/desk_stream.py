@@ -29,7 +29,7 @@ from innkeep.operators import admission, lifecycle
 from innkeep.operators.changes import (WRITTEN_FRAMES, drop_frames_since, materialize,
                                        union_audit)
 from innkeep.sources.snapshot import write_manifest
-from innkeep.sources.tables import Tables, table_path
+from innkeep.sources.tables import Tables, path_exists, table_path
 
 # Desk working order within one micro-batch: (request kinds, job).
 PIPELINE = [
@@ -49,10 +49,8 @@ STATE = "state"
 
 
 def _commits(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{out_dir}/{COMMITS}")
-    except Exception:
-        return None
+    path = f"{out_dir}/{COMMITS}"
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def latest_state(spark: SparkSession, out_dir: str, data_dir: str

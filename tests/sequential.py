@@ -142,12 +142,13 @@ def check_in(s: State):
         g = b["booking_group_id"]
         if r["group_flag"] and g is not None:
             members = [m for m in s.bookings.values() if m["booking_group_id"] == g
-                       and m["status"] == "booked" and m["room_id"] in s.rooms]
+                       and m["status"] == "booked"]
         else:
             members = [b]
         for m in members:
             m["status"] = "checked_in"
-            s.rooms[m["room_id"]]["status"] = "checked_in"
+            if m["room_id"] in s.rooms:
+                s.rooms[m["room_id"]]["status"] = "checked_in"
         out[r["seq"]] = (True, None, len(members))
     return out
 

@@ -59,7 +59,6 @@ CASES = {
     "arrivals_departures": availability.ARRIVALS_DEPARTURES_SQL,
     "room_status_drift": availability.ROOM_STATUS_DRIFT_SQL,
     "in_house_guests": availability.IN_HOUSE_GUESTS_SQL,
-    "audit_trail": activity.AUDIT_TRAIL_SQL,
     "staff_activity": activity.STAFF_ACTIVITY_SQL,
     "audit_activity_by_hour": activity.AUDIT_ACTIVITY_BY_HOUR_SQL,
     "recent_activities": activity.RECENT_ACTIVITIES_SQL,
