@@ -11,6 +11,7 @@ ten independent trees miss a link at 0.75 about once in a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -114,8 +115,9 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield found()
 
 
-def _compared(groups: DataFrame, texts: DataFrame) -> DataFrame:
-    return stored(groups.distinct().join(texts.hint("merge"), "row").repartition("node").sortWithinPartitions("node")
+def _compared(placed: DataFrame) -> DataFrame:
+    """Links among the texts (``node``, ``row``, ``text``) of each node."""
+    return stored(placed.repartition("node").sortWithinPartitions("node")
                   .select("node", "row", "text").mapInArrow(_links, "a long, b long"))
 
 
@@ -145,20 +147,28 @@ def _search(sets: DataFrame, docs: DataFrame) -> DataFrame:
                                            F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y")).filter("n > 1")
                  .groupBy("n", "load", "x", "y").agg(F.min("node").alias("node")))
         members = stored(nodes.join(sizes.select("node", F.ceil(F.col("load") / LOAD).alias("blocks")), "node"))
-        if texts is None:
-            texts = stored(docs.join(members.select("row").distinct().hint("merge"), "row", "left_semi"))
         block = F.xxhash64("node", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("row", "node"), "blocks")).otherwise(0))
-        groups = members.select(block.alias("node"), "row")
         large = members.filter("blocks > 1")
         crowded = large.limit(1).count() > 0
+        placed, groups = [], []
+        if texts is None:
+            # Texts move once with all their nodes; later levels read those of large nodes only.
+            held = members.groupBy("row").agg(F.collect_set(block).alias("nodes"), (F.max("blocks") > 1).alias("crowded"))
+            texts = stored(docs.join(held.hint("merge"), "row"), "crowded")
+            placed.append(texts.select(F.explode("nodes").alias("node"), "row", "text"))
+            texts = texts.filter("crowded").select("row", "text")
+        else:
+            groups.append(members.select(block.alias("node"), "row"))
         if crowded:
             hubs = (large.groupBy("node", "blocks").agg(F.min_by("row", F.xxhash64("row", F.lit(0))).alias("h0"), *[
                 F.min_by("row", F.xxhash64("row", F.lit(k))).alias(f"h{k}") for k in range(1, HUBS)])
                 .select("node", "blocks", F.explode(F.array(*[f"h{k}" for k in range(HUBS)])).alias("row")))
-            groups = groups.unionByName(_everywhere(hubs))
+            groups.append(_everywhere(hubs))
         if swept is not None:
-            groups = groups.unionByName(swept)
-        more = _compared(groups, texts)
+            groups.append(swept)
+        if groups:
+            placed.append(reduce(DataFrame.unionByName, groups).distinct().join(texts.hint("merge"), "row"))
+        more = _compared(reduce(DataFrame.unionByName, placed))
         links = more if links is None else links.unionByName(more)
         if not crowded:
             return links
@@ -199,9 +209,12 @@ def mark_near_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
     signed = stored(docs.select("row", "doc_id", "text").mapInArrow(
         _signatures, "row long, doc_id long, n_shingles long, set binary, values array<long>"))
     first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
-    classes = stored(signed.filter("set is not null").groupBy("set").agg(F.min("row").alias("lead"), F.min(first).alias("first")))
-    leads = signed.join(classes.select(F.col("lead").alias("row")), "row", "left_semi")
-    roots = connected_components(_search(leads, docs.select("row", "text")))
+    # One row for each different set, with what the search needs of it.
+    leads = stored(signed.filter("set is not null").groupBy("set").agg(
+        F.min("row").alias("row"), F.min(first).alias("first"), F.first("n_shingles").alias("n_shingles"),
+        F.first("values").alias("values")))
+    roots = connected_components(_search(leads.select("row", "n_shingles", "values"), docs.select("row", "text")))
+    classes = leads.select("set", F.col("row").alias("lead"), "first")
     classes = classes.join(roots.withColumnRenamed("node", "lead"), "lead", "left").withColumn("root", F.coalesce("root", "lead"))
     best = classes.groupBy("root").agg(F.min("first").alias("best"))
     marked = signed.join(classes.join(best, "root").select("set", "best"), "set", "left")

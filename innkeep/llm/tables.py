@@ -15,15 +15,16 @@ def read(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataF
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").select(*columns)
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, *by: str) -> DataFrame:
     """``df`` written as a table in the shared checkpoint folder and read back.
 
     It is computed once, a lost executor costs no recomputation, and the
-    planner knows its size.
+    planner knows its size.  ``by`` names columns of few values to partition
+    the files by, so that a filter on them reads only its own files.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/llm/{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.partitionBy(*by).option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
