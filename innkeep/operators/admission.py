@@ -46,7 +46,7 @@ def _inverted_edges(rooms: DataFrame) -> DataFrame:
         F.col("w_end").alias("a_e"))
     other = rooms.select(F.col("seq").alias("b"), "room_id", F.col("w_start").alias("b_s"),
                          F.col("w_end").alias("b_e"))
-    pairs = range_join(inv, other, "a_s", "a_e", "b_s", "b_e", ["room_id"], ["a", "b", "room_id"])
+    pairs = range_join(inv, other, "a_s", "a_e", "b_s", "b_e", ["room_id"])
     pairs = pairs.filter(F.col("a") != F.col("b")).select("a", "b", "room_id")
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"),
                                           "room_id")).distinct()
@@ -118,8 +118,8 @@ def admit_bookings(t: Tables, as_of: str) -> ChangeSet:
              .dropDuplicates(["booking_id"])
              .select("room_id", F.col("check_in").alias("b_in"), E.stay_end().alias("b_end")))
     clash = (range_join(pos.select("seq", "pos", "room_id", "w_start", "w_end"), stays,
-                        "w_start", "w_end", "b_in", "b_end", ["room_id"], ["seq", "pos"])
-             .select("seq", "pos", F.lit(True).alias("_stored_clash")))
+                        "w_start", "w_end", "b_in", "b_end", ["room_id"])
+             .select("seq", "pos").distinct().select("seq", "pos", F.lit(True).alias("_stored_clash")))
     pos = materialize(pos.join(clash, ["seq", "pos"], "left"))
     static = (F.when(~F.coalesce(F.col("_exists"), F.lit(False)), F.lit(1))
               .when(F.col("room_status") == "maintenance", F.lit(2))

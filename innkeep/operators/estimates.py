@@ -81,19 +81,27 @@ def prefix_sums(df: DataFrame, key: str, order: list[str], bucket, values: dict)
 def booking_features(t: Tables, as_of: str) -> DataFrame:
     """One feature row per booking, with ``label`` 1 for cancelled, 0 for completed.
 
-    The guest's history counts only bookings created before this one, so no
-    stay sees its own outcome.
+    The guest's history counts only what was known when this booking was made:
+    earlier bookings, and outcomes from the day they are certain, which is the
+    planned arrival for a cancellation and the departure for a finished stay.
     """
     from pyspark.sql import Window
 
     r = t.rooms.select("room_id", "price", "room_type")
-    b = t.bookings_once.withColumn("_one", F.lit(1.0)).withColumn(
-        "_cancel", (F.col("status") == "cancelled").cast("double")).withColumn(
-        "_done", F.col("status").isin("cancelled", "checked_out").cast("double"))
-    b = prefix_sums(b, "customer_id", ["created_at", "booking_id"],
-                    F.trunc("created_at", "month"),
+    b = t.bookings_once
+    made = b.withColumn("_at", F.col("created_at")).withColumn("_one", F.lit(1.0)).withColumn(
+        "_cancel", F.lit(0.0)).withColumn("_done", F.lit(0.0))
+    cancelled = F.col("status") == "cancelled"
+    day = F.when(cancelled, F.col("check_in")).otherwise(E.stay_end())
+    settled = b.filter(F.col("status").isin("cancelled", "checked_out")).select(
+        "customer_id", "booking_id",
+        F.greatest("created_at", day.cast(b.schema["created_at"].dataType)).alias("_at"),
+        F.lit(0.0).alias("_one"), cancelled.cast("double").alias("_cancel"),
+        F.lit(1.0).alias("_done"))
+    b = prefix_sums(made.unionByName(settled, allowMissingColumns=True), "customer_id",
+                    ["_at", F.desc("_one"), "booking_id"], F.trunc("_at", "month"),
                     {"prior_bookings": F.col("_one"), "_prior_cancel": F.col("_cancel"),
-                     "_prior_done": F.col("_done")})
+                     "_prior_done": F.col("_done")}).filter("_one = 1")
     f = (b.join(r, "room_id", "left")
          .withColumn("lead_days", F.datediff("check_in", F.to_date("created_at")).cast("double"))
          .withColumn("nights", F.datediff(E.stay_end(), "check_in").cast("double"))

@@ -397,8 +397,7 @@ def extend_bookings(t: Tables, as_of: str, strict: bool = False) -> ChangeSet:
                       F.greatest(E.stay_end(), F.coalesce("_asked", E.stay_end()))
                       .alias("o_end_max")))
     pairs = range_join(live.select("seq", "booking_id", "room_id", "lower_end", "new_check_out"),
-                       others, "lower_end", "new_check_out", "o_in", "o_end_max", ["room_id"],
-                       ["seq", "o_id"])
+                       others, "lower_end", "new_check_out", "o_in", "o_end_max", ["room_id"])
     pairs = materialize(pairs.filter(F.col("o_id") != F.col("booking_id"))
                         .select("seq", "o_id", "o_end0"))
     prev = None

@@ -105,6 +105,23 @@ def test_clusters_follow_chains(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1)}
 
 
+def test_history_counts_only_known_outcomes(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from innkeep import schemas
+    # Made-up stays of one guest: the first is cancelled, its arrival day lies
+    # after the second booking was made and before the third.
+    rows_ = [(1, 7, 1, dt.date(2025, 3, 1), dt.date(2025, 3, 2), None, "cancelled", None, dt.datetime(2025, 1, 1)),
+             (2, 7, 1, dt.date(2025, 2, 10), dt.date(2025, 2, 12), None, "checked_out", None, dt.datetime(2025, 2, 1)),
+             (3, 7, 1, dt.date(2025, 5, 1), dt.date(2025, 5, 2), None, "booked", None, dt.datetime(2025, 4, 1))]
+    t = Tables(spark, None, {
+        "bookings": spark.createDataFrame(rows_, schemas.BOOKINGS),
+        "rooms": spark.createDataFrame([(1, "R1", "Standard", Decimal("1.00"), None, None, "available")], schemas.ROOMS)})
+    got = {r["booking_id"]: (r["prior_bookings"], r["prior_cancel_rate"])
+           for r in estimates.booking_features(t, AS_OF).collect()}
+    assert got == {1: (0, 0), 2: (1, 0), 3: (2, 0.5)}
+
+
 def test_propensity_scores_every_booked_stay(spark):
     folder = os.path.join(data_root(), "sf0.01")
     out = reads.cancellation_propensity(spark, folder).collect()
