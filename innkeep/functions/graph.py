@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innkeep.session import checkpoint_root
+from innkeep.session import checkpoint_root, remove_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     then the smaller ones, so that components shrink to stars in a number of
     rounds that grows with the logarithm of the longest chain.  Rounds go on
     until the links no longer change.  Every round is written to the shared
-    checkpoint folder, which also cuts the lineage.
+    checkpoint folder, which also cuts the lineage, and removed once the next one is there.
     """
     spark, (a, b) = links.sparkSession, links.columns
     folder = f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex}"
@@ -29,6 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         path = f"{folder}/{n}"
         edges.write.parquet(path)
         edges = spark.read.schema(edges.schema).parquet(path)
+        if n:
+            remove_folder(spark, f"{folder}/{n - 1}")
         now = edges.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before or not now[0]:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
