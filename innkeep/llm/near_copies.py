@@ -10,7 +10,7 @@ ten independent trees miss a link at 0.75 about once in a million.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions.graph import connected_components
 from innkeep.llm.shingles import mixed, shingle_lists
-from innkeep.llm.tables import numbered, read, stored
+from innkeep.llm.tables import numbered, read, scratch, stored
 
 PERCENT = 75
 TREES = 10
@@ -29,8 +29,8 @@ VALUES = 32
 #: Branches that a document takes below a large node.
 BRANCHES = 2
 #: Shingles that one comparison holds at most, counting BASE more per document.
-LOAD = 1_000_000
-BASE = 1000
+LOAD = 4_000_000
+BASE = 50
 #: Documents that all blocks of a large node have in common.
 HUBS = 16
 
@@ -57,35 +57,60 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(values, pa.list_(pa.int64()))], ["row", "doc_id", "n_shingles", "set", "values"])
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of several stretches of an array, one after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def linked_sets(sets: list[np.ndarray]) -> list[list[int]]:
-    """Groups of two or more sorted sets of hashes that links connect.
+    """Groups of two or more sets of distinct hashes that links connect.
 
-    Walks from set to linked set and compares each with all that no walk has
-    reached yet, on the full sets.
+    Walks from set to linked set.  With each set's hashes ordered from rare to
+    frequent, two linked sets share one of their first ones: each holds too few
+    others to be linked by those alone.  So a set is compared, on the full
+    sets, with those that share one of its first hashes and that no walk has
+    reached yet.
     """
     sizes = np.array([len(s) for s in sets])
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     bounds = np.concatenate([[0], np.cumsum(sizes)])
-    own = [codes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-    marks = np.zeros(len(codes), np.int64)
-    left, groups = np.arange(len(sets)), []
-    rest, starts = codes, bounds[:-1]
-    while len(left):
-        walk, left = [int(left[0])], left[1:]
-        group = list(walk)
-        rest, starts = rest[len(own[walk[0]]):], starts[1:] - len(own[walk[0]])
-        while walk and len(left):
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    ranks = np.empty(len(counts), np.int64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+    codes = ranks[codes]
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        codes[a:b].sort()
+    firsts = sizes - (PERCENT * sizes + 99) // 100 + 1
+    keys, owners = codes[_spans(bounds[:-1], firsts)], np.repeat(np.arange(len(sets)), firsts)
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    marks, free, groups = np.zeros(len(counts), bool), np.ones(len(sets), bool), []
+    starts, listed, left = None, 0, len(sets)
+    for first in range(len(sets)):
+        if not free[first]:
+            continue
+        free[first], walk, group = False, [first], [first]
+        left -= 1
+        while walk:
+            if starts is None or 2 * left < listed:
+                # The lists lose the sets reached, so that a crowd of copies isn't read again for each of them.
+                keys, owners = keys[free[owners]], owners[free[owners]]
+                starts, listed = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=len(counts)))]), left
             at = walk.pop()
-            marks[own[at]] = 1
-            shared = np.add.reduceat(marks[rest], starts)
-            marks[own[at]] = 0
-            near = 100 * shared >= PERCENT * (sizes[left] + sizes[at] - shared)
-            if near.any():
-                walk += left[near].tolist()
-                group += left[near].tolist()
-                rest = rest[np.repeat(~near, sizes[left])]
-                left = left[~near]
-                starts = np.concatenate([[0], np.cumsum(sizes[left])[:-1]]).astype(np.int64)
+            own = codes[bounds[at]:bounds[at + 1]]
+            begins = starts[own[:firsts[at]]]
+            met = owners[_spans(begins, starts[own[:firsts[at]] + 1] - begins)]
+            met = np.unique(met[free[met]])
+            met = met[100 * np.minimum(sizes[met], sizes[at]) >= PERCENT * np.maximum(sizes[met], sizes[at])]
+            if not len(met):
+                continue
+            marks[own] = True
+            shared = np.add.reduceat(marks[codes[_spans(bounds[met], sizes[met])]], np.cumsum(sizes[met]) - sizes[met], dtype=np.int64)
+            marks[own] = False
+            near = met[100 * shared >= PERCENT * (sizes[met] + sizes[at] - shared)].tolist()
+            free[near] = False
+            left -= len(near)
+            walk += near
+            group += near
         if len(group) > 1:
             groups.append(group)
     return groups
@@ -115,10 +140,10 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield found()
 
 
-def _compared(placed: DataFrame) -> DataFrame:
+def _compared(placed: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
     """Links among the texts (``node``, ``row``, ``text``) of each node."""
-    return stored(placed.repartition("node").sortWithinPartitions("node")
-                  .select("node", "row", "text").mapInArrow(_links, "a long, b long"))
+    return keep(placed.repartition("node").sortWithinPartitions("node")
+                .select("node", "row", "text").mapInArrow(_links, "a long, b long"))
 
 
 def _branched(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
@@ -129,13 +154,14 @@ def _branched(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
         F.xxhash64("node", F.lit(k), F.col("values")[k]) for k in chosen])).alias("node"))
 
 
-def _search(sets: DataFrame, docs: DataFrame) -> DataFrame:
+def _search(sets: DataFrame, docs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
     """Links that connect all sets (``row``, ``n_shingles``, ``values``) linked to each other.
 
     A large node is cut into blocks that share some documents (hubs), which
     connects a crowd of near copies without comparing all its pairs.  What
     then hangs apart from the node's largest component is compared with all
     blocks, or, if that is much, branches further with the rest of the node.
+    ``keep`` stores a table until the search has been used.
     """
     load = F.col("n_shingles") + BASE
     nodes = sets.select("row", "n_shingles", F.explode(F.array(*[
@@ -146,7 +172,7 @@ def _search(sets: DataFrame, docs: DataFrame) -> DataFrame:
         sizes = (nodes.groupBy("node").agg(F.count("row").alias("n"), F.sum(load).alias("load"), F.bit_xor(F.xxhash64("row")).alias("x"),
                                            F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y")).filter("n > 1")
                  .groupBy("n", "load", "x", "y").agg(F.min("node").alias("node")))
-        members = stored(nodes.join(sizes.select("node", F.ceil(F.col("load") / LOAD).alias("blocks")), "node"))
+        members = keep(nodes.join(sizes.select("node", F.ceil(F.col("load") / LOAD).alias("blocks")), "node"))
         block = F.xxhash64("node", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("row", "node"), "blocks")).otherwise(0))
         large = members.filter("blocks > 1")
         crowded = large.limit(1).count() > 0
@@ -154,7 +180,7 @@ def _search(sets: DataFrame, docs: DataFrame) -> DataFrame:
         if texts is None:
             # Texts move once with all their nodes; later levels read those of large nodes only.
             held = members.groupBy("row").agg(F.collect_set(block).alias("nodes"), (F.max("blocks") > 1).alias("crowded"))
-            texts = stored(docs.join(held.hint("merge"), "row"), "crowded")
+            texts = keep(docs.join(held.hint("merge"), "row"), "crowded")
             placed.append(texts.select(F.explode("nodes").alias("node"), "row", "text"))
             texts = texts.filter("crowded").select("row", "text")
         else:
@@ -168,19 +194,19 @@ def _search(sets: DataFrame, docs: DataFrame) -> DataFrame:
             groups.append(swept)
         if groups:
             placed.append(reduce(DataFrame.unionByName, groups).distinct().join(texts.hint("merge"), "row"))
-        more = _compared(reduce(DataFrame.unionByName, placed))
+        more = _compared(reduce(DataFrame.unionByName, placed), keep)
         links = more if links is None else links.unionByName(more)
         if not crowded:
             return links
         roots = connected_components(links)
-        large = stored(large.join(roots.withColumnRenamed("node", "row"), "row", "left")
-                       .withColumn("root", F.coalesce("root", "row")))
+        large = keep(large.join(roots.withColumnRenamed("node", "row"), "row", "left")
+                     .withColumn("root", F.coalesce("root", "row")))
         per_root = large.groupBy("node", "root").agg(F.sum(load).alias("load"))
         main = (per_root.groupBy("node").agg(F.max_by("root", F.struct("load", "root")).alias("main"),
                                              (F.sum("load") - F.max("load")).alias("apart")).filter("apart > 0"))
-        open_nodes = stored(large.join(main, "node"))
+        open_nodes = keep(large.join(main, "node"))
         few = open_nodes.filter(F.col("apart") <= LOAD)
-        swept = stored(few.select(block.alias("node"), "row").unionByName(
+        swept = keep(few.select(block.alias("node"), "row").unionByName(
             _everywhere(few.filter("root != main").select("node", "blocks", "row"))))
         level += 1
         nodes = _branched(open_nodes.filter(F.col("apart") > LOAD).select("row", "n_shingles", "node"), sets, level)
@@ -206,21 +232,22 @@ def mark_near_copies(docs: DataFrame, row: str | None = None) -> DataFrame:
     key = row or "row"
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *([row] if row and row != "doc_id" else []))
     docs = docs.withColumn("row", F.col(row).cast("long")) if row else numbered(docs, "row")
-    signed = stored(docs.select("row", "doc_id", "text").mapInArrow(
-        _signatures, "row long, doc_id long, n_shingles long, set binary, values array<long>"))
-    first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
-    # One row for each different set, with what the search needs of it.
-    leads = stored(signed.filter("set is not null").groupBy("set").agg(
-        F.min("row").alias("row"), F.min(first).alias("first"), F.first("n_shingles").alias("n_shingles"),
-        F.first("values").alias("values")))
-    roots = connected_components(_search(leads.select("row", "n_shingles", "values"), docs.select("row", "text")))
-    classes = leads.select("set", F.col("row").alias("lead"), "first")
-    classes = classes.join(roots.withColumnRenamed("node", "lead"), "lead", "left").withColumn("root", F.coalesce("root", "lead"))
-    best = classes.groupBy("root").agg(F.min("first").alias("best"))
-    marked = signed.join(classes.join(best, "root").select("set", "best"), "set", "left")
-    best = F.coalesce("best", first)
-    return marked.select("doc_id", "n_shingles", best["doc_id"].alias("component_id"), (best["row"] == F.col("row")).alias("kept"),
-                         *([F.col("row").alias(key)] if row and row != "doc_id" else []))
+    with scratch(docs.sparkSession) as keep:
+        signed = keep(docs.select("row", "doc_id", "text").mapInArrow(
+            _signatures, "row long, doc_id long, n_shingles long, set binary, values array<long>"))
+        first = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
+        # One row for each different set, with what the search needs of it.
+        leads = keep(signed.filter("set is not null").groupBy("set").agg(
+            F.min("row").alias("row"), F.min(first).alias("first"), F.first("n_shingles").alias("n_shingles"),
+            F.first("values").alias("values")))
+        roots = connected_components(_search(leads.select("row", "n_shingles", "values"), docs.select("row", "text"), keep))
+        classes = leads.select("set", F.col("row").alias("lead"), "first")
+        classes = classes.join(roots.withColumnRenamed("node", "lead"), "lead", "left").withColumn("root", F.coalesce("root", "lead"))
+        best = classes.groupBy("root").agg(F.min("first").alias("best"))
+        marked = signed.join(classes.join(best, "root").select("set", "best"), "set", "left")
+        best = F.coalesce("best", first)
+        return stored(marked.select("doc_id", "n_shingles", best["doc_id"].alias("component_id"), (best["row"] == F.col("row")).alias("kept"),
+                             *([F.col("row").alias(key)] if row and row != "doc_id" else [])))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

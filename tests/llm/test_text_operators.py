@@ -97,7 +97,7 @@ def test_exact_copies(docs, empty, monkeypatch, frequent):
     assert exact_copies.mark_exact_copies(empty).count() == 0
 
 
-@pytest.mark.parametrize("load", [1_000_000, 4000])
+@pytest.mark.parametrize("load", [1_000_000, 4000, 800])
 def test_near_copies_equal_all_pairs(docs, empty, monkeypatch, load):
     monkeypatch.setattr(near_copies, "LOAD", load)
     rows = [(x.doc_id, shingles(x.text)) for x in docs.collect()]
