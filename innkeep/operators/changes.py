@@ -13,14 +13,17 @@ grouped minimums and joins.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innkeep import schemas
 from innkeep.functions import expr as E
-from innkeep.session import checkpoint_root
+from innkeep.session import checkpoint_root, remove_folder
 from innkeep.sources.tables import Tables
 
 
@@ -44,8 +47,8 @@ def keep_keys(big: DataFrame, keys: DataFrame, key_cols: list[str]) -> DataFrame
     return big.join(ks, key_cols, "left_semi")
 
 
-# Folders written by ``materialize`` in this process, oldest first.
-WRITTEN_FRAMES: list[str] = []
+# Folders written by ``materialize`` for the job that runs in this context.
+_FRAMES: ContextVar[list[str] | None] = ContextVar("frames", default=None)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -54,19 +57,24 @@ def materialize(df: DataFrame) -> DataFrame:
     costs no recomputation, and the planner sees its real size."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/innkeep-frames/{uuid.uuid4().hex}"
+    frames = _FRAMES.get()
+    if frames is not None:
+        frames.append(path)
     df.write.parquet(path)
-    WRITTEN_FRAMES.append(path)
     return spark.read.parquet(path)
 
 
-def drop_frames_since(spark, mark: int) -> None:
-    """Remove the frames this process wrote after ``mark`` (a length of
-    ``WRITTEN_FRAMES``), once nothing reads them any more."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    while len(WRITTEN_FRAMES) > mark:
-        path = jvm.org.apache.hadoop.fs.Path(WRITTEN_FRAMES.pop())
-        path.getFileSystem(conf).delete(path, True)
+@contextmanager
+def own_frames(spark: SparkSession) -> Iterator[None]:
+    """Remove the frames that a job materializes inside, and no other job's, once it ends."""
+    frames: list[str] = []
+    token = _FRAMES.set(frames)
+    try:
+        yield
+    finally:
+        _FRAMES.reset(token)
+        for path in frames:
+            remove_folder(spark, path)
 
 
 def positions(df: DataFrame, order_cols: list[str], name: str = "_pos") -> DataFrame:

@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innkeep import AS_OF
 from innkeep.operators import admission, ingest, lifecycle, masterdata
-from innkeep.operators.changes import WRITTEN_FRAMES, drop_frames_since
+from innkeep.operators.changes import own_frames
 from innkeep.sources.snapshot import ingest_snapshot as _ingest, read_outputs, write_change_set
 from innkeep.sources.tables import open_tables
 
 
 def _run(spark: SparkSession, data_dir: str, job, label: str, as_of: str) -> DataFrame:
-    mark = len(WRITTEN_FRAMES)
-    change_set = job(open_tables(spark, data_dir), as_of)
-    folder = write_change_set(spark, change_set, label)
-    # Everything is in the snapshot now; the job's own intermediate frames can go.
-    drop_frames_since(spark, mark)
+    # Once everything is in the snapshot, the job's own intermediate frames can go.
+    with own_frames(spark):
+        folder = write_change_set(spark, job(open_tables(spark, data_dir), as_of), label)
     return read_outputs(spark, folder, "outcomes")
 
 
@@ -80,10 +78,9 @@ def apply_employee_changes(spark: SparkSession, data_dir: str, as_of: str = AS_O
 
 def apply_service_changes(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The catalogue after all changes (the job's result is the new table)."""
-    mark = len(WRITTEN_FRAMES)
-    change_set = masterdata.apply_service_changes(open_tables(spark, data_dir), as_of)
-    folder = write_change_set(spark, change_set, "service-changes")
-    drop_frames_since(spark, mark)
+    with own_frames(spark):
+        change_set = masterdata.apply_service_changes(open_tables(spark, data_dir), as_of)
+        folder = write_change_set(spark, change_set, "service-changes")
     return read_outputs(spark, folder, "services")
 
 
@@ -106,8 +103,7 @@ def import_room_files(spark: SparkSession, data_dir: str, sheets_dir: str,
     """Import a folder of room spreadsheets (.xlsx or .csv) into the rooms of ``data_dir``."""
     from innkeep.sources.sheets import read_room_sheets
 
-    mark = len(WRITTEN_FRAMES)
-    t = open_tables(spark, data_dir).replace(room_sheet_rows=read_room_sheets(spark, sheets_dir))
-    folder = write_change_set(spark, ingest.room_import(t, as_of), "room-file-import")
-    drop_frames_since(spark, mark)
+    with own_frames(spark):
+        t = open_tables(spark, data_dir).replace(room_sheet_rows=read_room_sheets(spark, sheets_dir))
+        folder = write_change_set(spark, ingest.room_import(t, as_of), "room-file-import")
     return read_outputs(spark, folder, "outcomes")

@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 
 from innkeep import schemas
 from innkeep.operators import admission, lifecycle
-from innkeep.operators.changes import (WRITTEN_FRAMES, drop_frames_since, materialize,
-                                       union_audit)
+from innkeep.operators.changes import materialize, own_frames, union_audit
 from innkeep.sources.snapshot import write_manifest
 from innkeep.sources.tables import Tables, path_exists, table_path
 
@@ -108,24 +107,23 @@ def start(spark: SparkSession, source: str, data_dir: str, out_dir: str, checkpo
         commits = _commits(spark, out_dir)
         if commits is not None and commits.filter(F.col("batch_id") == batch_id).limit(1).count():
             return
-        mark = len(WRITTEN_FRAMES)
-        base, where = latest_state(spark, out_dir, data_dir)
-        tables, outcomes, audit, changed = apply_batch(spark, batch, base, as_of)
-        folder = f"{out_dir}/{STATE}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        for name in sorted(changed):
-            path = f"{folder}/{name}.parquet"
-            getattr(tables, name).write.parquet(path)
-            where[name] = path
-        outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.parquet(f"{folder}/outcomes.parquet")
-        if audit is not None:
-            audit.write.parquet(f"{folder}/audit_logs_appended.parquet")
-        write_manifest(spark, folder, [(name, 0, 0, 0) for name in sorted(changed)])
-        spark.createDataFrame([(batch_id, folder, where)],
-                              "batch_id long, folder string, tables map<string,string>") \
-            .coalesce(1).write.mode("append").parquet(f"{out_dir}/{COMMITS}")
         # The next batch reads the committed state, never this batch's frames.
-        drop_frames_since(spark, mark)
+        with own_frames(spark):
+            base, where = latest_state(spark, out_dir, data_dir)
+            tables, outcomes, audit, changed = apply_batch(spark, batch, base, as_of)
+            folder = f"{out_dir}/{STATE}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+            for name in sorted(changed):
+                path = f"{folder}/{name}.parquet"
+                getattr(tables, name).write.parquet(path)
+                where[name] = path
+            outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
+                .write.parquet(f"{folder}/outcomes.parquet")
+            if audit is not None:
+                audit.write.parquet(f"{folder}/audit_logs_appended.parquet")
+            write_manifest(spark, folder, [(name, 0, 0, 0) for name in sorted(changed)])
+            spark.createDataFrame([(batch_id, folder, where)],
+                                  "batch_id long, folder string, tables map<string,string>") \
+                .coalesce(1).write.mode("append").parquet(f"{out_dir}/{COMMITS}")
 
     reader = (spark.readStream.schema(schemas.DESK_REQUESTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source))

@@ -10,7 +10,8 @@ import pytest
 import sequential as seq
 from innkeep import AS_OF
 from innkeep.operators import admission, ingest, lifecycle, masterdata
-from innkeep.sources.tables import Tables
+from innkeep.operators.changes import materialize, own_frames
+from innkeep.sources.tables import Tables, path_exists
 
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
@@ -159,3 +160,14 @@ def test_room_import(spark, folder):
     cs = ingest.room_import(tables(spark, folder), AS_OF)
     got = {r["file"]: (r["inserted"], r["updated"], r["failed"]) for r in cs.outcomes.collect()}
     assert got == seq.room_import(seq.State(folder))
+
+
+def test_jobs_remove_only_their_own_frames(spark):
+    with own_frames(spark):
+        outer = materialize(spark.range(3))
+        with own_frames(spark):
+            inner = materialize(spark.range(4))
+            assert inner.count() == 4
+        assert outer.count() == 3
+        assert not path_exists(spark, os.path.dirname(inner.inputFiles()[0]))
+    assert not path_exists(spark, os.path.dirname(outer.inputFiles()[0]))
