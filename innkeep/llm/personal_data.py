@@ -24,7 +24,7 @@ PATTERNS = {
 }
 #: A sign without which a kind cannot occur, for a quick look at most texts.
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+BYTE = "(?:0(?=[0-9]))*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: Code points around a mention that count as next to it.
 REACH = 100
 #: Different surroundings that a word and an entity must share.

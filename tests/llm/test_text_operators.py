@@ -171,7 +171,8 @@ def test_personal_data_spans(docs, spark, empty):
         return {"email": True, "ip": all(int(x) <= 255 for x in value.split(".")) if kind == "ip" else True,
                 "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
 
-    texts = ["a@b.c_x@d.e a@b.c.@d.e.f @@ a@@b.c", "1.2.3.4.5.6.7.8 999.1.1.1 0001.2.3.04 1.1.1.256", "é\U0001f600 4111-1111-1111-1111 4111 1111 1111  1111",
+    texts = ["a@b.c_x@d.e a@b.c.@d.e.f @@ a@@b.c", "1.2.3.4.5.6.7.8 999.1.1.1 0001.2.3.04 1.1.1.256",
+             "10.0.0.1 0.0.0.0 000.1.2.3 8.8.8.0 00256.0.0.1", "é\U0001f600 4111-1111-1111-1111 4111 1111 1111  1111",
              "+1 (212) 555-0188+44 20 7946 0958 +1-- +4111 1111 1111 1111", "1" * 5000 + " " + "a" * 20000 + "@b " + "a@b.c " * 200, "", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for x in personal_data.find_personal_data(rows).collect():
