@@ -84,6 +84,11 @@ def _keyed(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(SMALL + 1).count() <= SMALL else df
 
 
+def _words(column: str) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(WORD), F.lit(0)))
+
+
 def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     """How much each ``term`` next to an entity's ``value`` discloses it.
 
@@ -94,12 +99,10 @@ def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     """
     around = mentions.select("value", "around").distinct()
     entities = stored(around.groupBy("value").agg(F.count("around").alias("n_entity")).filter(F.col("n_entity") >= SUPPORT))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("around"), F.lit(WORD), F.lit(0)))
-    pairs = stored(around.join(_keyed(entities), "value").select("value", "n_entity", F.explode(words).alias("term"))
+    pairs = stored(around.join(_keyed(entities), "value").select("value", "n_entity", F.explode(_words("around")).alias("term"))
                    .groupBy("value", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= SUPPORT))
     terms = stored(pairs.select("term").distinct())
-    in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    counts = texts.select(F.explode(in_text).alias("term")).join(_keyed(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    counts = texts.select(F.explode(_words("text")).alias("term")).join(_keyed(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     everything = texts.agg(F.count(F.lit(1)).alias("n"))  # one row
     return pairs.join(counts, "term").join(F.broadcast(everything)).select("value", "term", F.greatest(F.lit(0.0), F.least(
         F.lit(1.0), F.log(F.col("n_both") * F.col("n") / F.greatest("n_term", "n_both") / F.col("n_entity"))
@@ -110,10 +113,11 @@ def find_personal_data(docs: DataFrame, row: str | None = None) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) with its ``base`` and ``term`` spans.
 
     Spans are structs of ``start``, ``end`` (code points, end exclusive) and
-    ``kind``.  Terms are sought in the texts that mention what they disclose,
-    outside base spans.  A null or empty text has no spans.  ``row`` names a
-    unique column to carry along; without it rows are numbered here, so that
-    repeated rows and rows without an id stay apart.  Other columns are ignored.
+    ``kind``.  Terms are sought in all texts, outside base spans: they disclose
+    an entity also where it is not mentioned.  A null or empty text has no
+    spans.  ``row`` names a unique column to carry along; without it rows are
+    numbered here, so that repeated rows and rows without an id stay apart.
+    Other columns are ignored.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                        *([F.col(row).alias("row")] if row else []))
@@ -125,11 +129,13 @@ def find_personal_data(docs: DataFrame, row: str | None = None) -> DataFrame:
             " ", F.substr(text, before + 1, x["start"] - before), F.substr(text, x["end"] + 1, F.lit(REACH))).alias("around"))
 
     base = stored(docs.select("doc_id", "row", F.transform(base_spans(F.col("text")), lambda x: mention(F.col("text"), x)).alias("base")))
-    mentions = base.select("row", F.explode("base").alias("x")).select("row", "x.value", "x.around")
+    mentions = base.select(F.explode("base").alias("x")).select("x.value", "x.around")
     terms = disclosing_terms(mentions, docs.select("text")).filter(F.col("disclosure") >= GENERALISE)
-    own = stored(mentions.select("row", "value").distinct().join(terms, "value").groupBy("row", "term").agg(F.max("disclosure").alias("d"))
-                 .groupBy("row").agg(F.array_join(F.collect_list("term"), "|").alias("terms"),
-                                     F.array_join(F.collect_list(F.when(F.col("d") >= REMOVE, F.col("term"))), "|").alias("removed")))
+    terms = stored(terms.groupBy("term").agg(F.max("disclosure").alias("d")))
+    words = docs.select("row", F.explode(_words("text")).alias("term"))
+    own = stored(words.join(_keyed(terms), "term").groupBy("row").agg(
+        F.array_join(F.collect_list("term"), "|").alias("terms"),
+        F.array_join(F.collect_list(F.when(F.col("d") >= REMOVE, F.col("term"))), "|").alias("removed")))
     whole = r"(?iu)(?<![\p{L}\p{N}])(?:%s)(?![\p{L}\p{N}])"
     pattern = F.format_string(whole, "terms")
     found = docs.join(_keyed(own), "row").select("row", "removed", spans(F.col("text"), pattern).alias("found"))

@@ -185,10 +185,12 @@ def test_personal_data_spans(docs, spark, empty):
 
 def test_terms_that_disclose_an_entity_are_removed(spark):
     texts = [f"Ask Zarquon {word} at zb@galaxy.org or the {word}" for word in WORDS[:6]] + [f"the {prose(20)} or at ask" for _ in range(200)]
+    texts.append("Nobody but Zarquon knows the rest")
     found = personal_data.sanitised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     first = found.filter("doc_id = 0").first().text
     assert "Zarquon" not in first and "[email]" in first and f"or the {WORDS[0]}" in first
     assert found.filter("doc_id = 20").first().text == texts[20]
+    assert found.filter(F.col("doc_id") == len(texts) - 1).first().text == "Nobody but [] knows the rest"
 
 
 def test_main_text(spark, empty):
