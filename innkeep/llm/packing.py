@@ -25,6 +25,8 @@ from innkeep.llm.tables import read, stored
 
 SEQUENCE = 2048
 END_ID = 1
+#: Strings that are one token wherever a text holds them; the rank file lacks them.
+CONTROL = {"<|endoftext|>": 50256}
 DIMENSIONS = 3
 BITS = 16
 FEATURES = 1024
@@ -34,9 +36,9 @@ class Tokenizer:
     """Token ids of texts by a byte-level BPE.
 
     ``path`` is a rank file (a base64 token and its id per line).  Control
-    strings in a text are ordinary text.  The split pattern looks ahead only
-    to part a run of white space, so texts without such runs take a plainer
-    pattern that gives the same tokens in half the time.
+    strings in a text become their own ids.  The split pattern looks ahead
+    only to part a run of white space, so texts without such runs take a
+    plainer pattern that gives the same tokens in half the time.
     """
 
     WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
@@ -47,13 +49,13 @@ class Tokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.full, self.plain = (
-            tiktoken.Encoding("ranks", pat_str=self.WORDS + spaces, mergeable_ranks=ranks, special_tokens={})
+            tiktoken.Encoding("ranks", pat_str=self.WORDS + spaces, mergeable_ranks=ranks, special_tokens=CONTROL)
             for spaces in (r"\s+(?!\S)|\s+", r"\s+"))
         self.run = re.compile(r"\s\s")
-        self.dtype = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
+        self.dtype = np.dtype("<u2" if max(*ranks.values(), *CONTROL.values()) < 1 << 16 else "<u4")
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array((self.full if self.run.search(text) else self.plain).encode_ordinary(text), self.dtype)
+        return np.array((self.full if self.run.search(text) else self.plain).encode(text, allowed_special="all"), self.dtype)
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:

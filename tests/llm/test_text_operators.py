@@ -64,9 +64,9 @@ def test_tokens_equal_the_reference_tokenizer():
 
     folder = os.environ["TOKENIZER_DIR"]
     known = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    known.encode_special_tokens = True
     own = packing.Tokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
-    for text in [*filter(None, TEXTS), "a  b", " a", "a \n b", "   ", "it's  12\n\n x", "<|endoftext|> a", "  中\U0001f600"]:
+    for text in [*filter(None, TEXTS), "a  b", " a", "a \n b", "   ", "it's  12\n\n x", "<|endoftext|> a", "a <|endoftext|>  b\n<|endoftext|><|endoftext|",
+                 "  中\U0001f600"]:
         assert own.encode(text).tolist() == known.encode(text, add_special_tokens=False).ids
 
 
