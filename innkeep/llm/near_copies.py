@@ -3,9 +3,11 @@
 Each document has a set of five-word shingles and, for each of some hash
 functions, the smallest hash of the set.  A tree branches documents by these
 selected values: documents that share one share a node.  Small nodes are
-compared exhaustively on the full sets, large ones branch again on further
-values.  Two sets of similarity s share a first node with probability s, so
-ten independent trees miss a link at 0.75 about once in a million.
+compared exhaustively on the full sets, large ones branch again, each by hash
+functions of its own.  Two sets of similarity s share a first node with
+probability s, so ten independent trees miss a link at 0.75 about once in a
+million.  Of the pairs in a large node, at least 8 in 9 stay together somewhere
+below it, so however deep the trees are, they miss one link in 50,000 at most.
 """
 
 from __future__ import annotations
@@ -24,8 +26,6 @@ from innkeep.llm.tables import numbered, read, scratch, stored
 
 PERCENT = 75
 TREES = 10
-#: Hash functions: one for the root of each tree, the others for branching.
-VALUES = 32
 #: Branches that a document takes below a large node.
 BRANCHES = 2
 #: Shingles that one comparison holds at most, counting BASE more per document.
@@ -35,8 +35,16 @@ BASE = 50
 HUBS = 16
 
 
+def _least(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest hash of a set for each hash function, given by an odd factor."""
+    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
+    for at in range(0, len(shingles), 4096):
+        np.minimum(least, (shingles[at:at + 4096, None] * factors).min(axis=0), out=least)
+    return mixed(least)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    factors = mixed(np.arange(101, 101 + VALUES, dtype=np.uint64)) | np.uint64(1)
+    factors = mixed(np.arange(101, 101 + TREES, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         sizes, sets, values = [], [], []
         for shingles in shingle_lists(batch.column("text")):
@@ -48,10 +56,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             sums = [mixed(own ^ np.uint64(k)).sum(dtype=np.uint64) for k in (1, 2)]
             sets.append(np.array(sums).tobytes())
-            least = np.full(VALUES, np.iinfo(np.uint64).max, np.uint64)
-            for at in range(0, len(own), 4096):
-                np.minimum(least, (own[at:at + 4096, None] * factors).min(axis=0), out=least)
-            values.append((mixed(least) >> np.uint64(32)).astype(np.int64).tolist())
+            values.append((_least(own, factors) >> np.uint64(32)).astype(np.int64).tolist())
         yield pa.RecordBatch.from_arrays(
             [batch.column("row"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
              pa.array(values, pa.list_(pa.int64()))], ["row", "doc_id", "n_shingles", "set", "values"])
@@ -146,12 +151,30 @@ def _compared(placed: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
                 .select("node", "row", "text").mapInArrow(_links, "a long, b long"))
 
 
-def _branched(members: DataFrame, sets: DataFrame, level: int) -> DataFrame:
-    """The nodes below ``node`` that each document goes to, by values not used in its tree so far."""
-    first = TREES + level * BRANCHES
-    chosen = [TREES + (first + k) % (VALUES - TREES) for k in range(BRANCHES)]
-    return members.join(sets.select("row", "values"), "row").select("row", "n_shingles", F.explode(F.array(*[
-        F.xxhash64("node", F.lit(k), F.col("values")[k]) for k in chosen])).alias("node"))
+def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The node that each text goes to by each of its ``seeds``, which stand for hash functions."""
+    for batch in batches:
+        sizes, nodes = [], []
+        for seeds, shingles in zip(batch.column("seeds").to_pylist(), shingle_lists(batch.column("text"))):
+            own = np.array(seeds, np.int64).view(np.uint64)
+            sizes.append(len(own))
+            nodes.append(mixed(_least(shingles, mixed(own) | np.uint64(1)) ^ own).view(np.int64))
+        rows, loads = (np.repeat(batch.column(name).to_numpy(), sizes) for name in ("row", "n_shingles"))
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), pa.array(loads, pa.int64()), pa.array(
+            np.concatenate(nodes) if nodes else [], pa.int64())], ["row", "n_shingles", "node"])
+
+
+def _branched(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The nodes below ``node`` that each document goes to.
+
+    Each node has hash functions of its own, so that two documents parted in
+    one node may still meet in another.  A node that stands for several
+    (``same``) branches as often as all of them.
+    """
+    seeds = F.transform(F.sequence(F.lit(1).cast("long"), F.col("same") * BRANCHES), lambda k: F.xxhash64("node", k))
+    return (members.groupBy("row", "n_shingles").agg(F.flatten(F.collect_list(seeds)).alias("seeds"))
+            .join(texts.hint("merge"), "row").select("row", "n_shingles", "seeds", "text")
+            .mapInArrow(_children, "row long, n_shingles long, node long"))
 
 
 def _search(sets: DataFrame, docs: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
@@ -160,19 +183,20 @@ def _search(sets: DataFrame, docs: DataFrame, keep: Callable[..., DataFrame]) ->
     A large node is cut into blocks that share some documents (hubs), which
     connects a crowd of near copies without comparing all its pairs.  What
     then hangs apart from the node's largest component is compared with all
-    blocks, or, if that is much, branches further with the rest of the node.
+    blocks, or, if that is much and many documents, branches further with the
+    rest of the node.
     ``keep`` stores a table until the search has been used.
     """
     load = F.col("n_shingles") + BASE
     nodes = sets.select("row", "n_shingles", F.explode(F.array(*[
         F.xxhash64(F.lit(t), F.col("values")[t]) for t in range(TREES)])).alias("node"))
-    links, texts, level, swept = None, None, 0, None
+    links, texts, swept = None, None, None
     while True:
-        # Of nodes with the same members, one is enough.
+        # Of nodes with the same members, one is enough to compare them.
         sizes = (nodes.groupBy("node").agg(F.count("row").alias("n"), F.sum(load).alias("load"), F.bit_xor(F.xxhash64("row")).alias("x"),
                                            F.bit_xor(F.xxhash64("row", F.lit(1))).alias("y")).filter("n > 1")
-                 .groupBy("n", "load", "x", "y").agg(F.min("node").alias("node")))
-        members = keep(nodes.join(sizes.select("node", F.ceil(F.col("load") / LOAD).alias("blocks")), "node"))
+                 .groupBy("n", "load", "x", "y").agg(F.min("node").alias("node"), F.count("node").alias("same")))
+        members = keep(nodes.join(sizes.select("node", "n", "same", F.ceil(F.col("load") / LOAD).alias("blocks")), "node"))
         block = F.xxhash64("node", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("row", "node"), "blocks")).otherwise(0))
         large = members.filter("blocks > 1")
         crowded = large.limit(1).count() > 0
@@ -205,11 +229,11 @@ def _search(sets: DataFrame, docs: DataFrame, keep: Callable[..., DataFrame]) ->
         main = (per_root.groupBy("node").agg(F.max_by("root", F.struct("load", "root")).alias("main"),
                                              (F.sum("load") - F.max("load")).alias("apart")).filter("apart > 0"))
         open_nodes = keep(large.join(main, "node"))
-        few = open_nodes.filter(F.col("apart") <= LOAD)
+        little = (F.col("apart") <= LOAD) | (F.col("n") <= HUBS)
+        few = open_nodes.filter(little)
         swept = keep(few.select(block.alias("node"), "row").unionByName(
             _everywhere(few.filter("root != main").select("node", "blocks", "row"))))
-        level += 1
-        nodes = _branched(open_nodes.filter(F.col("apart") > LOAD).select("row", "n_shingles", "node"), sets, level)
+        nodes = keep(_branched(open_nodes.filter(~little), texts))
 
 
 def _everywhere(rows: DataFrame) -> DataFrame:

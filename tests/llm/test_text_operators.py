@@ -122,6 +122,20 @@ def test_near_copies_equal_all_pairs(docs, empty, monkeypatch, load):
     assert near_copies.mark_near_copies(empty).count() == 0
 
 
+def test_linked_texts_meet_below_large_nodes(spark):
+    common, texts = prose(140), []
+    for _ in range(300):
+        shared = prose(20)
+        texts += [f"{common} {shared} {prose(22)}" for _ in range(2)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    members = rows.select("row", F.lit(178).cast("long").alias("n_shingles"), F.lit(1).cast("long").alias("same"),
+                          F.explode(F.sequence(F.lit(1), F.lit(near_copies.TREES)).cast("array<long>")).alias("node"))
+    nodes = [set() for _ in texts]
+    for x in near_copies._branched(members, rows).collect():
+        nodes[x.row].add(x.node)
+    assert all(a & b for a, b in zip(nodes[::2], nodes[1::2]))
+
+
 def test_benchmark_passages_survive_a_changed_word(spark, docs, empty):
     items = [prose(n) for n in (3, 15, 22, 30, 48, 59, 150)]
     changed = [re.sub(r"^(\S+ ){2}", "", x) if k % 2 else x.upper() for k, x in enumerate(items)]
