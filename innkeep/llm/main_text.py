@@ -29,10 +29,11 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
              "sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Elements that never belong to an article, and words in class names that say so.
+#: Elements that never belong to an article, and words that say so if a class name has no others.
 ASIDE = set("nav footer aside form button dialog menu".split())
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|footer|cookies?|consent|"
-                         r"notice|popup|modal|newsletter|subscribe|share|social|comments?|replies|disqus|related|login)(?:$|[\s_-])", re.I)
+ASIDE_WORD = (r"(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|cookies?|consent|"
+              r"notice|popup|modal|newsletter|subscribe|share|social|comments?|replies|disqus|related|login)")
+ASIDE_NAMES = re.compile(rf"(?:^|\s){ASIDE_WORD}(?:[_-]{ASIDE_WORD})*(?:$|\s)", re.I)
 
 
 def tokens(html: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
@@ -69,9 +70,28 @@ def tokens(html: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
 
 def _aside(key: str, in_article: bool) -> bool:
     name, _, named = key.partition(" ")
+    if name in ("html", "body"):
+        return False
     return name in ASIDE or name == "header" and not in_article or bool(named and ASIDE_NAMES.search(named))
 
 
+def _holders(paths: set[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """Paths of the elements that hold the article, whatever their names say.
+
+    These are the main element and what is around it.  Articles count if all
+    of the page lie in asides; else those in asides are comments or teasers.
+    """
+    found = {"main": set(), "article": set()}
+    for path in paths:
+        for k, key in enumerate(path):
+            name = key.split(" ")[0]
+            if name in found:
+                found[name].add(path[:k + 1])
+    if not all(any(_aside(key, False) for key in path) for path in found["article"]):
+        found["article"] = set()
+    return {path[:k + 1] for own in found.values() for path in own for k in range(len(path))}
+
+
 class Scores:
     """Scores of tags and words, learned from pages with one ``article`` element."""
 
@@ -97,11 +117,14 @@ class Scores:
         """Blocks of the best stretch, one per line, with white space made even."""
         best, best_score, start, score, kept = (0, 0), 0.0, 0, 0.0, []
         known: dict[tuple[str, ...], bool] = {}
-        for kind, x, around in tokens(html):
+        parts = list(tokens(html))
+        holders = _holders({around for kind, _, around in parts if kind == "text"})
+        for kind, x, around in parts:
             if kind == "text":
                 if around not in known:
                     in_article = any(k.split(" ")[0] in ("article", "main") for k in around)
-                    known[around] = not any(k in self.outside or _aside(k, in_article) for k in around)
+                    known[around] = not any((key in self.outside or _aside(key, in_article)) and around[:k + 1] not in holders
+                                            for k, key in enumerate(around))
                 if not known[around]:
                     continue
                 kept.append(unescape(x))

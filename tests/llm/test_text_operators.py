@@ -221,6 +221,12 @@ def test_main_text(spark, empty):
     wanted = "A & B\nFirst bold words here\nSecond one."
     assert texts[0] == "\n".join(re.findall(r"<(?:h1|p)>([^<]*)", pages[0].split("<article>")[1]))
     assert [texts[30], texts[31], texts[32], texts[33], texts[35]] == [wanted, wanted, "", "", "plain text"]
+    divs = article.replace("article", "div")
+    named = [page(article).replace("<body>", "<body class='right-sidebar sidebar'>"), page(f"<div class='share-price-report no-sidebar'>{divs}</div>"),
+             page(f"<form class='social'>{article}</form>"), page(f"<div id=modal><main>{divs}</main></div>"),
+             page(f"{divs}<div class='cookie-banner'>{prose(30)}</div>")]
+    scores = main_text.learn_scores(table)
+    assert [scores.main_text(x) for x in named] == [wanted] * len(named)
     none = table.limit(0)
     assert main_text.extract_main_text(none, main_text.learn_scores(none)).count() == 0
 
