@@ -3,7 +3,8 @@
 The model predicts each word from the two before and the two after it.  A
 document's score is the sum of the log-probabilities of its words, each given
 its neighbours on both sides (pseudo-log-likelihood).  Frequent words are
-tokens of their own; all others share hashed tokens.
+tokens of their own; all others share hashed tokens, and the probability of
+such a token is dealt out among its words by how often the corpus has them.
 
 Word counts cover the whole corpus.  Training passes over all documents, with
 some positions masked in each pass.  Every task trains a copy on its own
@@ -13,6 +14,7 @@ documents, and the copies are averaged after each pass.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep.llm.shingles import word_batches
-from innkeep.llm.tables import read, stored
+from innkeep.llm.tables import numbered, read, stored
 
 FREQUENT, SHARED = 384, 128
 VOCABULARY = FREQUENT + SHARED + 1
@@ -74,10 +76,13 @@ class WindowNetwork:
     def __init__(self, frequent: np.ndarray, counts: np.ndarray | None = None) -> None:
         random = np.random.default_rng(5)
         self.frequent = frequent
+        #: Logarithm of all occurrences that share a token, and one of a word not seen so far.
+        self.shared = np.zeros(VOCABULARY)
         self.inner = (random.standard_normal((len(AROUND), VOCABULARY, WIDTH)) * 0.1).astype(np.float32)
         self.outer = np.zeros((WIDTH + 1, VOCABULARY), np.float32)
         if counts is not None:
             self.outer[-1] = np.log((counts + 1) / (counts + 1).sum())
+            self.shared[FREQUENT:EDGE] = np.log(counts[FREQUENT:EDGE] + 1)
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.inner.ravel(), self.outer.ravel()])
@@ -115,6 +120,13 @@ class WindowNetwork:
             np.subtract.at(table, contexts[:, k], 8 * back)
 
 
+class CorpusModel(NamedTuple):
+    """A network over tokens, and the counts (``word``, ``n``) of all words of its corpus."""
+
+    network: WindowNetwork
+    counts: DataFrame
+
+
 def _trained(batches: Iterator[pa.RecordBatch], model: WindowNetwork, turn: int) -> Iterator[pa.RecordBatch]:
     waiting, seen = [], 0
     for batch in batches:
@@ -146,8 +158,8 @@ def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["slice", "part"])
 
 
-def train(docs: DataFrame) -> WindowNetwork:
-    """A network trained on all texts of ``docs``.
+def train(docs: DataFrame) -> CorpusModel:
+    """A network trained on all texts of ``docs``, with their word counts.
 
     The driver holds the frequent words and one copy of the model, both of a
     fixed size.
@@ -172,29 +184,41 @@ def train(docs: DataFrame) -> WindowNetwork:
         parts = copies.filter("weight > 0").repartition(SLICES, "slice").mapInArrow(_averaged, "slice long, part binary").collect()
         if parts:
             model.load(np.concatenate([np.frombuffer(x["part"], np.float32) for x in sorted(parts, key=lambda x: x["slice"])]))
-    return model
+    return CorpusModel(model, counts)
 
 
-def score_documents(docs: DataFrame, model: WindowNetwork) -> DataFrame:
+def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
     """``doc_id``, number of words and pseudo-log-likelihood of each row of ``docs``.
 
     ``per_word`` is the mean log-probability.  Null, empty and blank texts
     have no words, a sum of 0 and a null mean.  Repeated rows and rows without
-    an id are scored like others; other columns are ignored.
+    an id are scored like others; other columns are ignored.  A word that the
+    corpus lacks counts as one that it has once.
     """
+    network = model.network
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums = [], []
+            sizes, sums, rare, ends = [], [], [], [np.zeros(1, np.int64)]
             for _, _, bounds, words in word_batches(batch.column("text")):
-                running = np.concatenate([[0], np.cumsum(model.log_probabilities(_tokens(words, model.frequent), bounds))])
+                tokens = _tokens(words, network.frequent)
+                running = np.concatenate([[0], np.cumsum(network.log_probabilities(tokens, bounds) - network.shared[tokens])])
+                rare.append(words.view(np.int64)[tokens >= FREQUENT])
+                ends.append(ends[-1][-1] + np.concatenate([[0], np.cumsum(tokens >= FREQUENT)])[bounds[1:]])
                 sizes.append(np.diff(bounds))
                 sums.append(running[bounds[1:]] - running[bounds[:-1]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array(np.concatenate(x) if x else [], kind) for x, kind in ((sizes, pa.int64()), (sums, pa.float64())))],
-                ["doc_id", "n_words", "log_likelihood"])
-
-    out = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scored, "doc_id long, n_words long, log_likelihood double")
+                [batch.column("doc_id"), *(pa.array(np.concatenate(x) if x else [], kind) for x, kind in ((sizes, pa.int64()), (sums, pa.float64()))),
+                 pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(rare) if rare else [], pa.int64()))],
+                ["doc_id", "n_words", "log_likelihood", "rare"])
+
+    out = numbered(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        scored, "doc_id long, n_words long, log_likelihood double, rare array<long>"), "row")
+    # Words that occur once would add the logarithm of 1.
+    shares = (out.select("row", F.explode("rare").alias("word")).join(model.counts.filter("n > 1"), "word")
+              .groupBy("row").agg(F.sum(F.log("n")).alias("share")))
+    out = out.drop("rare").join(shares, "row", "left").select(
+        "doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("share", F.lit(0.0))).alias("log_likelihood"))
     return out.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

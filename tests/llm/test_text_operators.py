@@ -13,11 +13,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from innkeep.llm import (chat_format, decontamination, exact_copies, main_text, near_copies, packing, personal_data,
                          pseudo_likelihood, quality, repeated_lines)
+from innkeep.llm.shingles import word_batches
 
 RANDOM = random.Random(4)
 WORDS = ["".join(RANDOM.choices("abcdeorstln", k=RANDOM.randint(2, 8))) for _ in range(400)]
@@ -253,6 +255,20 @@ def test_chat_layouts(spark):
     assert turns[4:] == [None] * 3
 
 
+def test_pseudo_likelihood_tells_rare_words_apart(spark):
+    often, once, never = ([f"{name}{k}" for k in range(300)] for name in ("often", "once", "never"))
+    texts = [" ".join(f"common{k}" for k in range(400))] * 9 + [" ".join(often)] * 3 + [" ".join(once)]
+    model = pseudo_likelihood.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = spark.createDataFrame(list(enumerate([*often, *once, *never])), "doc_id long, text string")
+    scores = pseudo_likelihood.score_documents(rows, model).toPandas().sort_values("doc_id").log_likelihood.to_numpy()
+    words = np.concatenate([x[3] for x in word_batches(pa.array([*often, *once, *never]))])
+    tokens = pseudo_likelihood._tokens(words, model.network.frequent)
+    base = {token: score for token, score in zip(tokens[300:600], scores[300:600])}
+    for k, (token, score) in enumerate(zip(tokens, scores)):
+        if token in base:
+            assert score == pytest.approx(base[token] + (np.log(3) if k < 300 else 0), abs=1e-4)
+
+
 def test_pseudo_likelihood_prefers_word_order(spark, docs, empty, monkeypatch):
     monkeypatch.setattr(pseudo_likelihood, "MASKED", 2)
     cycle = WORDS[:30]
@@ -260,7 +276,7 @@ def test_pseudo_likelihood_prefers_word_order(spark, docs, empty, monkeypatch):
     model = pseudo_likelihood.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2))
     mixed = [" ".join(RANDOM.sample(t.split(), 200)) for t in texts[:20]]
     rows = spark.createDataFrame([(k, t) for k, t in enumerate([*texts[:20], *mixed, "", None])], "doc_id long, text string")
-    scores = pseudo_likelihood.score_documents(rows, model).toPandas().set_index("doc_id")
+    scores = pseudo_likelihood.score_documents(rows, model).toPandas().set_index("doc_id").sort_index()
     assert scores.per_word[:20].min() > scores.per_word[20:40].max() + 1
     assert (scores.log_likelihood[40:] == 0).all() and scores.per_word[40:].isna().all()
     assert pseudo_likelihood.score_documents(docs, model).count() == docs.count()
