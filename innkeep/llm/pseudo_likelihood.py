@@ -7,8 +7,9 @@ tokens of their own; all others share hashed tokens, and the probability of
 such a token is dealt out among its words by how often the corpus has them.
 
 Word counts cover the whole corpus.  Training passes over all documents, with
-some positions masked in each pass.  Every task trains a copy on its own
-documents, and the copies are averaged after each pass.
+some positions masked in each pass, and each position in one of them.  Every
+task trains a copy on its own documents, and the copies are averaged after each
+pass.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ EDGE = VOCABULARY - 1
 AROUND = (-2, -1, 1, 2)
 WIDTH = 32
 PASSES = 2
-#: One word in so many is masked in a pass.
-MASKED = 16
+#: One word in so many is masked in a pass; all passes together mask each word once.
+MASKED = PASSES
 BATCH = 1024
 RATE = 0.5
 #: Rows that carry one copy of the model to the averaging tasks.
@@ -132,7 +133,7 @@ def _trained(batches: Iterator[pa.RecordBatch], model: WindowNetwork, turn: int)
     for batch in batches:
         for _, _, bounds, words in word_batches(batch.column("text")):
             tokens = _tokens(words, model.frequent)
-            masked = np.arange((seen + turn * MASKED // PASSES) % MASKED, len(tokens), MASKED)
+            masked = np.arange(turn * MASKED // PASSES, len(tokens), MASKED)
             seen += len(masked)
             waiting.append((tokens[masked], _contexts(tokens, bounds)[masked]))
             if sum(len(x) for x, _ in waiting) >= BATCH:

@@ -269,8 +269,18 @@ def test_pseudo_likelihood_tells_rare_words_apart(spark):
             assert score == pytest.approx(base[token] + (np.log(3) if k < 300 else 0), abs=1e-4)
 
 
-def test_pseudo_likelihood_prefers_word_order(spark, docs, empty, monkeypatch):
-    monkeypatch.setattr(pseudo_likelihood, "MASKED", 2)
+def test_pseudo_likelihood_learns_from_every_word(monkeypatch):
+    learned = []
+    monkeypatch.setattr(pseudo_likelihood.WindowNetwork, "learn", lambda self, tokens, contexts: learned.extend(tokens.tolist()))
+    batch = pa.RecordBatch.from_arrays([pa.array([prose(101), prose(8), None])], ["text"])
+    model = pseudo_likelihood.WindowNetwork(np.empty(0, np.int64))
+    for turn in range(pseudo_likelihood.PASSES):
+        list(pseudo_likelihood._trained(iter([batch, batch]), model, turn))
+    words = np.concatenate([x[3] for x in word_batches(batch.column("text"))])
+    assert sorted(learned) == sorted(2 * pseudo_likelihood._tokens(words, model.frequent).tolist())
+
+
+def test_pseudo_likelihood_prefers_word_order(spark, docs, empty):
     cycle = WORDS[:30]
     texts = [" ".join(cycle[(start + k) % 30] for k in range(200)) for start in RANDOM.choices(range(30), k=400)]
     model = pseudo_likelihood.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2))
