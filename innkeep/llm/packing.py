@@ -38,10 +38,14 @@ class Tokenizer:
     ``path`` is a rank file (a base64 token and its id per line).  Control
     strings in a text become their own ids.  The split pattern looks ahead
     only to part a run of white space, so texts without such runs take a
-    plainer pattern that gives the same tokens in half the time.
+    plainer pattern that gives the same tokens in half the time.  It can't
+    look ahead over very long runs; these are cut out and encoded by themselves.
     """
 
     WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|"""
+    SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+    #: A long run of white space, but for its last sign if that goes with what follows.
+    LONG_RUN = re.compile(rf"({SPACE}{{1000,}})(?={SPACE}|\Z|{'|'.join(map(re.escape, CONTROL))})")
 
     def __init__(self, path: str) -> None:
         import tiktoken
@@ -55,7 +59,13 @@ class Tokenizer:
         self.dtype = np.dtype("<u2" if max(*ranks.values(), *CONTROL.values()) < 1 << 16 else "<u4")
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array((self.full if self.run.search(text) else self.plain).encode(text, allowed_special="all"), self.dtype)
+        if not self.run.search(text):
+            return np.array(self.plain.encode(text, allowed_special="all"), self.dtype)
+        return np.array([i for k, part in enumerate(self.LONG_RUN.split(text))
+                         for i in (self.plain if k % 2 else self.full).encode(part, allowed_special="all")], self.dtype)
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self.plain.decode(ids.tolist(), errors="replace")
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
