@@ -301,7 +301,7 @@ FROM k LEFT JOIN i ON i.booking_id = k.booking_id AND i.rn = 1
 def lookup_customers_by_id(t: Tables) -> DataFrame:
     """The profile behind each customer id named in desk requests, flagging ids not found."""
     people = t.customers.select("customer_id", "full_name", "email", "phone", "cccd", "created_at")
-    return lookup(people, t.desk_requests, "customer_id", "full_name")
+    return lookup(people, t.desk_requests, "customer_id", "customer_id")
 
 
 LOOKUP_CUSTOMERS_BY_ID_SQL = """

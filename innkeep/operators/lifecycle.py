@@ -252,10 +252,10 @@ SURCHARGE_FIELDS = ["checkin_early", "checkout_late", "extra_people", "extra_bed
 
 
 def bill_nights(as_of: str) -> Column:
-    """Stored nights when above 0, else max(1, days to check-out or to ``as_of``)."""
+    """Stored nights, even negative ones; if null or 0, max(1, days to check-out or to ``as_of``)."""
     end = F.coalesce(F.col("check_out"), F.lit(as_of).cast("date"))
     fresh = F.greatest(F.lit(1), F.datediff(end, F.col("check_in")))
-    return F.when(F.col("total_nights") > 0, F.col("total_nights")).otherwise(fresh).cast("int")
+    return F.when(F.col("total_nights") != 0, F.col("total_nights")).otherwise(fresh).cast("int")
 
 
 INVOICE_AMOUNT_COLUMNS = ["room_amount", "service_amount", "total_amount",

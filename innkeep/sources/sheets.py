@@ -95,9 +95,12 @@ def xlsx_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
 
 
 def csv_rows(content: bytes) -> list[tuple[int, dict[int, str]]]:
-    text = content.decode("utf-8-sig")
+    text, separator = content.decode("utf-8-sig"), ","
+    if text.startswith("sep=") and text[5:6] in ("\r", "\n"):
+        # The first line only names the separator.
+        separator, text = text[4], text[5:].removeprefix("\r").removeprefix("\n")
     return [(i + 1, {j + 1: v for j, v in enumerate(rec) if v != ""})
-            for i, rec in enumerate(csv.reader(io.StringIO(text)))]
+            for i, rec in enumerate(csv.reader(io.StringIO(text), delimiter=separator))]
 
 
 def sheet_records(name: str, content: bytes) -> list[dict]:

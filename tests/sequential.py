@@ -175,7 +175,7 @@ def check_out(s: State, as_of=dt.date(2025, 7, 1)):
         total = Decimal(0)
         for m in sorted(members, key=lambda x: x["booking_id"]):
             nights = m["total_nights"]
-            if not nights or nights <= 0:
+            if not nights:
                 end = m["check_out"] or as_of
                 nights = max(1, (end - m["check_in"]).days)
             room = nights * s.rooms[m["room_id"]]["price"]
@@ -477,11 +477,11 @@ def room_import(s: State):
         if (row["file"], row["row_no"]) in seen:
             continue
         seen.add((row["file"], row["row_no"]))
+        c = counts.setdefault(row["file"], [0, 0, 0])
         n = sheet_row(row["cells"])
         if n is None:
             continue
         number, rtype, price, status = n
-        c = counts.setdefault(row["file"], [0, 0, 0])
         if number is None or rtype is None or price is None:
             c[2] += 1
             continue

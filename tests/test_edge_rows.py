@@ -14,7 +14,7 @@ from compare import same_result
 from conftest_shared import duck
 from innkeep import schemas
 from innkeep.functions.graph import connected_components
-from innkeep.operators import activity, directory, ingest, lifecycle, reports
+from innkeep.operators import activity, availability, directory, ingest, lifecycle, reports
 from innkeep.sources import snapshot
 from innkeep.sources.tables import Tables
 
@@ -99,3 +99,24 @@ def test_lookups_flag_missing_keys(spark, sf_small):
                        (directory.lookup_employees_by_username(t), directory.LOOKUP_EMPLOYEES_BY_USERNAME_SQL)):
         ok, columns = same_result(frame, con, sql)
         assert ok, columns
+
+
+def test_stays_of_missing_customers_clash_with_nothing(spark):
+    stay = {"room_id": 1, "check_in": dt.date(2025, 7, 1), "status": "booked"}
+    t = Tables(spark, frames={
+        "bookings": table(spark, "bookings", [{**stay, "booking_id": k, "customer_id": k} for k in (1, 2)]),
+        "customers": table(spark, "customers", [{"customer_id": 1, "full_name": "An"}]),
+        "desk_requests": table(spark, "desk_requests", [{"seq": 5, "kind": "search", "room_id": 1, "check_in": dt.date(2025, 7, 1)}])})
+    assert [tuple(x)[:2] for x in availability.booking_conflicts(t).collect()] == [(5, 1)]
+
+
+def test_customer_without_a_name_is_found(spark):
+    t = Tables(spark, frames={"customers": table(spark, "customers", [{"customer_id": 1, "phone": "09"}]),
+                              "desk_requests": table(spark, "desk_requests", [{"seq": k, "customer_id": k} for k in (1, 2)])})
+    assert sorted((x.customer_id, x.found, x.phone) for x in directory.lookup_customers_by_id(t).collect()) == [(1, True, "09"), (2, False, None)]
+
+
+def test_nights_are_billed_as_stored_unless_missing(spark):
+    stay = {"check_in": dt.date(2025, 6, 28), "check_out": dt.date(2025, 7, 1)}
+    rows = table(spark, "bookings", [{**stay, "booking_id": k, "total_nights": n} for k, n in enumerate((-2, None, 0, 5))])
+    assert [x[0] for x in rows.orderBy("booking_id").select(lifecycle.bill_nights("2025-07-01")).collect()] == [-2, 3, 3, 5]

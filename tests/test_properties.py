@@ -64,7 +64,7 @@ def stored_bookings(draw, n_rooms, groups=False):
         co = draw(st.one_of(st.none(), st.integers(-2, 5).map(lambda k: ci + dt.timedelta(days=k))))
         out.append({"booking_id": i + 1, "customer_id": draw(st.sampled_from([1, 2, 3, 9])),
                     "room_id": draw(st.integers(1, n_rooms + 1)), "check_in": ci,
-                    "check_out": co, "total_nights": draw(st.one_of(st.none(), st.integers(0, 3))),
+                    "check_out": co, "total_nights": draw(st.one_of(st.none(), st.integers(-2, 3))),
                     "status": draw(booking_status),
                     "booking_group_id": draw(st.sampled_from([None, "G1", "G2"])) if groups
                     else None,
@@ -258,7 +258,7 @@ def check_out_case(draw):
     bookings = stored_bookings(draw, 2, groups=True)
     lines = [{"id": i + 1, "booking_id": draw(st.integers(1, 7)),
               "service_id": draw(st.sampled_from([1, 2])),
-              "quantity": draw(st.one_of(st.none(), st.integers(0, 3))),
+              "quantity": draw(st.one_of(st.none(), st.integers(-2, 3))),
               "price": Decimal("9.00"), "created_at": TS} for i in range(draw(st.integers(0, 5)))]
     invoices = [{"invoice_id": 1, "booking_id": draw(st.integers(1, 7)),
                  "room_amount": Decimal("1.00"), "service_amount": Decimal("0.00"),

@@ -98,3 +98,12 @@ def test_round_trip_through_files(spark):
         want.extend(dict(r, file=f"imports/{out_name}") for r in part)
     got = [r.asDict(recursive=True) for r in read_room_sheets(spark, work).collect()]
     assert _canon(got) == _canon(want)
+
+
+def test_csv_that_names_its_separator():
+    # Made-up file as spreadsheet programs export it.
+    from innkeep.sources.sheets import sheet_records
+    for end in ("\n", "\r\n"):
+        text = end.join(["sep=;", "room_number;room_type", "P1-1;Suite, large"])
+        assert sheet_records("a.csv", text.encode()) == [{"file": "a.csv", "row_no": 2, "cells": [
+            {"header": "room_number", "value": "P1-1"}, {"header": "room_type", "value": "Suite, large"}]}]
