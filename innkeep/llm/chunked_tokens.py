@@ -30,7 +30,7 @@ LONGEST = 2048
 #: Chunks that all tasks know, at most; rarer ones are encoded where they occur.
 SHARED = 16384
 #: Chunks that one task remembers, at most.
-REMEMBERED = 1 << 16
+REMEMBERED = 1 << 14
 SEGMENT = 1 << 20
 #: Here a token ends whatever comes before and after: a space alone between two other signs.
 BREAK = re.compile(rb"(?<=[!-~]) (?=[!-~])")
