@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from innkeep.llm.shingles import word_batches
 from innkeep.llm.tables import numbered, read, stored
 
-FREQUENT, SHARED = 384, 128
+#: Tokens fall into classes.  The network predicts the class, then the token within it.
+CLASSES, MEMBERS = 32, 64
+SHARED = 256
+FREQUENT = CLASSES * MEMBERS - SHARED
 VOCABULARY = FREQUENT + SHARED + 1
 EDGE = VOCABULARY - 1
 AROUND = (-2, -1, 1, 2)
@@ -33,8 +36,10 @@ WIDTH = 32
 PASSES = 2
 #: One word in so many is masked in a pass; all passes together mask each word once.
 MASKED = PASSES
-BATCH = 1024
-RATE = 0.5
+BATCH = 4096
+#: Words scored at once.
+SCORED = 8192
+RATE = 2.0
 #: Rows that carry one copy of the model to the averaging tasks.
 SLICES = 8
 
@@ -71,8 +76,24 @@ def _contexts(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def _chances(weights: np.ndarray, hidden: np.ndarray) -> np.ndarray:
+    """Probabilities of the outputs (rows) for each position (columns)."""
+    out = weights.T @ hidden.T
+    out -= out.max(axis=0)
+    np.exp(out, out=out)
+    out /= out.sum(axis=0)
+    return out
+
+
+def _by_class(tokens: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order of ``tokens`` by class, and where each class lies in it."""
+    classes = tokens % CLASSES
+    ends = np.cumsum(np.bincount(classes, minlength=CLASSES)).tolist()
+    return np.argsort(classes, kind="stable"), [(k, slice(a, b)) for k, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+
+
 class WindowNetwork:
-    """Word vectors per place, a hidden layer of their sum, and a softmax over all tokens."""
+    """Word vectors per place, a hidden layer of their sum, and a softmax in two steps: class, then token."""
 
     def __init__(self, frequent: np.ndarray, counts: np.ndarray | None = None) -> None:
         random = np.random.default_rng(5)
@@ -80,45 +101,69 @@ class WindowNetwork:
         #: Logarithm of all occurrences that share a token, and one of a word not seen so far.
         self.shared = np.zeros(VOCABULARY)
         self.inner = (random.standard_normal((len(AROUND), VOCABULARY, WIDTH)) * 0.1).astype(np.float32)
-        self.outer = np.zeros((WIDTH + 1, VOCABULARY), np.float32)
+        self.classes = np.zeros((WIDTH + 1, CLASSES), np.float32)
+        self.members = np.zeros((CLASSES, WIDTH + 1, MEMBERS), np.float32)
         if counts is not None:
-            self.outer[-1] = np.log((counts + 1) / (counts + 1).sum())
+            # Token t is member t // CLASSES of class t % CLASSES.
+            table = counts[:EDGE].reshape(MEMBERS, CLASSES) + 1
+            self.classes[-1] = np.log(table.sum(axis=0) / table.sum())
+            self.members[:, -1] = np.log(table / table.sum(axis=0)).T
             self.shared[FREQUENT:EDGE] = np.log(counts[FREQUENT:EDGE] + 1)
 
     def flat(self) -> np.ndarray:
-        return np.concatenate([self.inner.ravel(), self.outer.ravel()])
+        return np.concatenate([x.ravel() for x in (self.inner, self.classes, self.members)])
 
     def load(self, flat: np.ndarray) -> None:
-        self.inner = flat[:self.inner.size].reshape(self.inner.shape).astype(np.float32)
-        self.outer = flat[self.inner.size:].reshape(self.outer.shape).astype(np.float32)
-
-    def _forward(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.ones((len(contexts), WIDTH + 1), np.float32)
-        hidden[:, :-1] = np.tanh(sum(table[contexts[:, k]] for k, table in enumerate(self.inner)))
-        logits = hidden @ self.outer
-        logits -= logits.max(axis=1, keepdims=True)
-        return hidden, logits
+        for name in ("inner", "classes", "members"):
+            old = getattr(self, name)
+            setattr(self, name, flat[:old.size].reshape(old.shape).astype(np.float32))
+            flat = flat[old.size:]
+
+    def _hidden(self, contexts: np.ndarray) -> np.ndarray:
+        total = self.inner[0].take(contexts[:, 0], axis=0)
+        for k, table in enumerate(self.inner[1:], 1):
+            total += table.take(contexts[:, k], axis=0)
+        out = np.ones((len(contexts), WIDTH + 1), np.float32)
+        np.tanh(total, out=out[:, :-1])
+        return out
 
     def log_probabilities(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         contexts, out = _contexts(tokens, bounds), np.empty(len(tokens))
-        for at in range(0, len(tokens), BATCH):
-            _, logits = self._forward(contexts[at:at + BATCH])
-            own = tokens[at:at + BATCH]
-            out[at:at + BATCH] = logits[np.arange(len(own)), own] - np.log(np.exp(logits).sum(axis=1))
+        for at in range(0, len(tokens), SCORED):
+            order, classes = _by_class(tokens[at:at + SCORED])
+            own, hidden = tokens[at:at + SCORED][order], self._hidden(contexts[at:at + SCORED][order])
+            found = _chances(self.classes, hidden)[own % CLASSES, np.arange(len(own))]
+            for k, rows in classes:
+                members = own[rows] // CLASSES
+                found[rows] *= _chances(self.members[k], hidden[rows])[members, np.arange(len(members))]
+            out[at + order] = np.log(np.maximum(found, np.finfo(np.float32).tiny))
         return out
 
     def learn(self, tokens: np.ndarray, contexts: np.ndarray) -> None:
         """One step of gradient descent on masked ``tokens``."""
-        hidden, logits = self._forward(contexts)
-        error = np.exp(logits)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(tokens)), tokens] -= 1
-        error *= RATE / len(tokens)
-        back = (error @ self.outer[:-1].T) * (1 - hidden[:, :-1] ** 2)
-        self.outer -= hidden.T @ error
+        order, classes = _by_class(tokens)
+        tokens, contexts = tokens[order], contexts[order]
+        hidden, rate = self._hidden(contexts), np.float32(RATE / len(tokens))
+        error = _chances(self.classes, hidden)
+        error[tokens % CLASSES, np.arange(len(tokens))] -= 1
+        error *= rate
+        back = error.T @ self.classes[:-1].T
+        self.classes -= (error @ hidden).T
+        for k, rows in classes:
+            members = tokens[rows] // CLASSES
+            error = _chances(self.members[k], hidden[rows])
+            error[members, np.arange(len(members))] -= 1
+            error *= rate
+            back[rows] += error.T @ self.members[k, :-1].T
+            self.members[k] -= (error @ hidden[rows]).T
+        # Rare words would hardly move at the common rate.
+        back *= 8 * (1 - hidden[:, :-1] ** 2)
         for k, table in enumerate(self.inner):
-            # Rare words would hardly move at the common rate.
-            np.subtract.at(table, contexts[:, k], 8 * back)
+            # Each word's sum is the difference of two running sums.
+            order = np.argsort(contexts[:, k].astype(np.uint16), kind="stable")
+            near, sums = contexts[order, k], np.cumsum(back[order], axis=0)
+            last = np.flatnonzero(np.diff(near, append=-1))
+            table[near[last]] -= np.diff(sums[last], axis=0, prepend=np.float32(0))
 
 
 class CorpusModel(NamedTuple):

@@ -257,7 +257,7 @@ def test_chat_layouts(spark):
 
 def test_pseudo_likelihood_tells_rare_words_apart(spark):
     often, once, never = ([f"{name}{k}" for k in range(300)] for name in ("often", "once", "never"))
-    texts = [" ".join(f"common{k}" for k in range(400))] * 9 + [" ".join(often)] * 3 + [" ".join(once)]
+    texts = [" ".join(f"common{k}" for k in range(pseudo_likelihood.FREQUENT))] * 9 + [" ".join(often)] * 3 + [" ".join(once)]
     model = pseudo_likelihood.train(spark.createDataFrame([(t,) for t in texts], "text string"))
     rows = spark.createDataFrame(list(enumerate([*often, *once, *never])), "doc_id long, text string")
     scores = pseudo_likelihood.score_documents(rows, model).toPandas().sort_values("doc_id").log_likelihood.to_numpy()
@@ -269,6 +269,29 @@ def test_pseudo_likelihood_tells_rare_words_apart(spark):
             assert score == pytest.approx(base[token] + (np.log(3) if k < 300 else 0), abs=1e-4)
 
 
+def test_pseudo_likelihood_equals_a_plain_loop(spark):
+    texts = [prose(n) for n in (1, 2, 3, 40, 700)] + [" ".join(WORDS[:5] * 300)] * 4
+    model = pseudo_likelihood.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    net, counts = model.network, {x.word: x.n for x in model.counts.collect()}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {x.doc_id: x.log_likelihood for x in pseudo_likelihood.score_documents(rows, model).collect()}
+
+    def log_softmax(x: np.ndarray) -> np.ndarray:
+        return x - np.log(np.exp(x).sum())
+
+    for doc_id, text in enumerate(texts):
+        words = np.concatenate([x[3] for x in word_batches(pa.array([text]))])
+        tokens, total = pseudo_likelihood._tokens(words, net.frequent), 0.0
+        for k, token in enumerate(tokens):
+            near = [tokens[k + s] if 0 <= k + s < len(tokens) else pseudo_likelihood.EDGE for s in pseudo_likelihood.AROUND]
+            hidden = np.append(np.tanh(sum(net.inner[j, t].astype(float) for j, t in enumerate(near))), 1)
+            member, group = divmod(token, pseudo_likelihood.CLASSES)
+            total += log_softmax(hidden @ net.classes)[group] + log_softmax(hidden @ net.members[group])[member]
+            if token >= pseudo_likelihood.FREQUENT:
+                total += np.log(counts[words.view(np.int64)[k]]) - net.shared[token]
+        assert scores[doc_id] == pytest.approx(total, rel=1e-4)
+
+
 def test_pseudo_likelihood_learns_from_every_word(monkeypatch):
     learned = []
     monkeypatch.setattr(pseudo_likelihood.WindowNetwork, "learn", lambda self, tokens, contexts: learned.extend(tokens.tolist()))
