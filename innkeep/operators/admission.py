@@ -31,7 +31,7 @@ from innkeep.sources.tables import Tables
 GROUP_PREFIX = "GRP-"
 
 
-def _cells(rooms: DataFrame) -> DataFrame:
+def room_nights(rooms: DataFrame) -> DataFrame:
     """(seq, room_id, night) for every night of a proper window."""
     proper = rooms.filter(F.col("w_end") > F.col("w_start"))
     return (proper.select("seq", "room_id",
@@ -39,7 +39,7 @@ def _cells(rooms: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _inverted_edges(rooms: DataFrame) -> DataFrame:
+def inverted_clashes(rooms: DataFrame) -> DataFrame:
     """Clash edges (a, b) involving a window whose end is not after its start."""
     inv = rooms.filter(F.col("w_end") <= F.col("w_start")).select(
         F.col("seq").alias("a"), "room_id", F.col("w_start").alias("a_s"),
@@ -128,8 +128,8 @@ def admit_bookings(t: Tables, as_of: str) -> ChangeSet:
     first_static = (pos.filter(F.col("static").isNotNull()).groupBy("seq")
                     .agg(F.min(F.struct("pos", "static")).alias("fs")))
     room_rows = pos.select("seq", "room_id", "w_start", "w_end").distinct()
-    cells = materialize(_cells(room_rows))
-    edges = materialize(_inverted_edges(room_rows))
+    cells = materialize(room_nights(room_rows))
+    edges = materialize(inverted_clashes(room_rows))
     cand = live.select("seq").join(first_static, "seq", "left_anti")
     accepted = materialize(first_fit(cand, cells, edges))
 

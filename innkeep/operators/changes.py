@@ -33,12 +33,18 @@ class ChangeSet:
 
     ``outcomes`` has one row per request (``seq``, ``ok``, ``error_code`` and
     result columns); ``tables`` holds the full new version of every table the
-    job changed; ``audit`` holds the new audit rows, if the job audits.
+    job changed; ``audit`` holds the new audit rows, if the job audits.  Jobs
+    that touch few rows of large tables give only new and changed rows in
+    ``changed``, and the keys of removed ones in ``removed``.  ``reports`` are
+    further tables for people to look at.
     """
 
     outcomes: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     audit: DataFrame | None = None
+    changed: dict[str, DataFrame] = field(default_factory=dict)
+    removed: dict[str, DataFrame] = field(default_factory=dict)
+    reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def keep_keys(big: DataFrame, keys: DataFrame, key_cols: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innkeep import AS_OF
-from innkeep.operators import admission, ingest, lifecycle, masterdata
+from innkeep.operators import admission, consistency, ingest, lifecycle, masterdata, relocation
 from innkeep.operators.changes import own_frames
 from innkeep.sources.snapshot import ingest_snapshot as _ingest, read_outputs, write_change_set
 from innkeep.sources.tables import open_tables
@@ -107,3 +107,15 @@ def import_room_files(spark: SparkSession, data_dir: str, sheets_dir: str,
         t = open_tables(spark, data_dir).replace(room_sheet_rows=read_room_sheets(spark, sheets_dir))
         folder = write_change_set(spark, ingest.room_import(t, as_of), "room-file-import")
     return read_outputs(spark, folder, "outcomes")
+
+
+def relocate_double_bookings(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return _run(spark, data_dir, relocation.relocate_double_bookings, "relocate", as_of)
+
+
+def quarantine_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, lambda t, as_of: consistency.quarantine_orphans(t), "quarantine", AS_OF)
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _run(spark, data_dir, lambda t, as_of: consistency.merge_duplicate_customers(t), "merge-customers", AS_OF)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innkeep import AS_OF
 from innkeep.operators import activity, availability, billing, directory, estimates, identity
-from innkeep.operators import reports, yield_reports
+from innkeep.operators import quotes, reports, yield_reports
 from innkeep.sources.tables import open_tables
 
 RANGE_START = "2025-01-01 00:00:00"
@@ -302,3 +302,7 @@ def lookup_employees_by_username(spark: SparkSession, data_dir: str) -> DataFram
 
 def room_type_pickup(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return reports.room_type_pickup(_t(spark, data_dir), as_of)
+
+
+def quoted_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quotes.quoted_price_differences(_t(spark, data_dir))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from innkeep import schemas
 from innkeep.session import new_run_dir
+from innkeep.sources.layers import write_layer
 from innkeep.sources.tables import SNAPSHOT_MANIFEST, path_exists, table_path
 
 MANIFEST = SNAPSHOT_MANIFEST
@@ -73,12 +74,18 @@ def ingest_snapshot(spark: SparkSession, data_dir: str, out_root: str | None = N
 
 
 def write_change_set(spark: SparkSession, change_set, label: str) -> str:
-    """Write the changed tables, the new audit rows and the outcomes of a change job."""
+    """Write the changed tables or rows, the new audit rows and the outcomes of a change job."""
     folder = new_run_dir(spark, label)
     rows = []
     for name, df in change_set.tables.items():
         df.write.parquet(f"{folder}/{name}.parquet")
         rows.append((name, 0, 0, 0))
+    for name, df in change_set.changed.items():
+        write_layer(df, change_set.removed.get(name), name, f"{folder}/{name}_changed.parquet")
+        rows.append((f"{name}_changed", 0, 0, 0))
+    for name, df in change_set.reports.items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+        rows.append((name, 0, 0, 0))
     if change_set.audit is not None:
         change_set.audit.write.parquet(f"{folder}/audit_logs_appended.parquet")
         rows.append(("audit_logs_appended", 0, 0, 0))

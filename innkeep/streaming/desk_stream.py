@@ -1,20 +1,15 @@
 """The desk-request processor as a stream.
 
-Desk request files are read as a stream in arrival order.  Every
-micro-batch is one unit of desk work: its requests are applied with the
-batch change jobs, kind by kind in the desk's working order (bookings,
-cancellations, check-ins, charges, extensions, check-outs, payments,
-housekeeping), each job seeing the tables left by the previous one.  The
-batch then writes a new state folder -- the tables it changed, the new audit
-rows and the outcomes -- and commits it by appending one row to the commit
-log; the row maps every table to the folder that holds its latest version,
-so unchanged tables are never copied.  The next batch starts from the
-newest committed state.
+Desk request files are read as a stream in arrival order.  The requests of a
+micro-batch are applied in ``seq`` order, whatever their kinds.  The batch
+writes the rows that it changed as a new layer over the stored tables, then its
+outcomes, and commits both by appending one row to the commit log.  That row
+names the base and the layers of every table, so that no batch copies a table
+or the audit log.  The next batch starts from the newest committed state.
 
 A restart resumes after the last batch Spark committed in its checkpoint.
 A batch that is replayed finds its commit row and does nothing, so no
-request is applied twice; a batch whose state folder was left incomplete is
-simply written again to a fresh folder.
+request is applied twice; what a stopped batch has left is never read.
 """
 
 from __future__ import annotations
@@ -25,26 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innkeep import schemas
-from innkeep.operators import admission, lifecycle
-from innkeep.operators.changes import materialize, own_frames, union_audit
-from innkeep.sources.snapshot import write_manifest
+from innkeep.operators.changes import own_frames
+from innkeep.operators.desk import apply_requests
+from innkeep.sources.layers import APPENDED, read_layers, write_layer
 from innkeep.sources.tables import Tables, path_exists, table_path
 
-# Desk working order within one micro-batch: (request kinds, job).
-PIPELINE = [
-    (("book",), admission.admit_bookings),
-    (("cancel",), lifecycle.cancel_bookings),
-    (("check_in",), lifecycle.check_in_guests),
-    (("add_charge",), lifecycle.add_service_charges),
-    (("remove_charge",), lifecycle.remove_service_charges),
-    (("extend",), lifecycle.extend_bookings),
-    (("check_out",), lifecycle.check_out_billing),
-    (("pay",), lifecycle.pay_invoices),
-    (("clean_start", "clean_finish", "clean_confirm"), lifecycle.apply_housekeeping),
-]
-
 COMMITS = "commits"
 STATE = "state"
+OUTCOMES = "outcomes"
+#: Layers of a table before it is written anew, so that reading it stays cheap.
+MOST_LAYERS = 16
 
 
 def _commits(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -52,50 +37,22 @@ def _commits(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def latest_state(spark: SparkSession, out_dir: str, data_dir: str
-                 ) -> tuple[Tables, dict[str, str]]:
-    """Tables of the newest committed batch (or of ``data_dir``) and where each lives."""
+def latest_state(spark: SparkSession, out_dir: str, data_dir: str) -> tuple[Tables, dict[str, list[str]]]:
+    """Tables of the newest committed batch (or of ``data_dir``), and the base and layers of each."""
     commits = _commits(spark, out_dir)
     row = None if commits is None else commits.orderBy(F.col("batch_id").desc()).first()
-    if row is None:
-        return Tables(spark, data_dir), {name: table_path(data_dir, name)
-                                         for name in schemas.STORED}
-    where = dict(row["tables"])
-    frames = {name: spark.read.schema(schemas.STORED[name]).parquet(path)
-              for name, path in where.items()}
-    return Tables(spark, None, frames), where
-
-
-def apply_batch(spark: SparkSession, requests: DataFrame, base: Tables, as_of: str
-                ) -> tuple[Tables, DataFrame, DataFrame | None, set[str]]:
-    """Apply one micro-batch; returns (tables, outcomes, audit rows, changed table names)."""
-    requests = materialize(requests)
-    t = base.replace(desk_requests=requests)
-    outcomes, audits, changed_names = [], [], set()
-    for kinds, job in PIPELINE:
-        if requests.filter(F.col("kind").isin(*kinds)).limit(1).count() == 0:
-            continue
-        cs = job(t, as_of)
-        changed = {name: materialize(df) for name, df in cs.tables.items()}
-        if cs.audit is not None:
-            audit = materialize(cs.audit)
-            audits.append(audit)
-            changed["audit_logs"] = t.audit_logs.unionByName(audit)
-        t = t.replace(**changed)
-        changed_names.update(changed)
-        code = (F.col("error_code") if "error_code" in cs.outcomes.columns
-                else F.lit(None).cast("string"))
-        outcomes.append(materialize(
-            cs.outcomes.select("seq", "ok", code.alias("error_code"))
-            .join(requests.select("seq", "kind"), "seq")))
-    if outcomes:
-        out = outcomes[0]
-        for o in outcomes[1:]:
-            out = out.unionByName(o)
-    else:
-        out = requests.select("seq", "kind", F.lit(None).cast("boolean").alias("ok"),
-                              F.lit(None).cast("string").alias("error_code")).limit(0)
-    return t, out, union_audit(*audits), changed_names
+    where = {name: [table_path(data_dir, name)] for name in schemas.STORED} if row is None else dict(row["tables"])
+    return Tables(spark, None, {name: read_layers(spark, name, paths) for name, paths in where.items()}), where
+
+
+def _merged(spark: SparkSession, name: str, paths: list[str], folder: str) -> list[str]:
+    """``paths`` with the layers written into one; the base joins in unless the table only grows."""
+    path = f"{folder}/{name}-merged.parquet"
+    if name in APPENDED:
+        read_layers(spark, name, paths[1:]).write.parquet(path)
+        return [paths[0], path]
+    read_layers(spark, name, paths).write.parquet(path)
+    return [path]
 
 
 def start(spark: SparkSession, source: str, data_dir: str, out_dir: str, checkpoint: str,
@@ -110,19 +67,17 @@ def start(spark: SparkSession, source: str, data_dir: str, out_dir: str, checkpo
         # The next batch reads the committed state, never this batch's frames.
         with own_frames(spark):
             base, where = latest_state(spark, out_dir, data_dir)
-            tables, outcomes, audit, changed = apply_batch(spark, batch, base, as_of)
-            folder = f"{out_dir}/{STATE}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-            for name in sorted(changed):
+            result = apply_requests(base.replace(desk_requests=batch), as_of)
+            run = f"{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+            folder = f"{out_dir}/{STATE}/batch-{run}"
+            for name, rows in result.changed.items():
                 path = f"{folder}/{name}.parquet"
-                getattr(tables, name).write.parquet(path)
-                where[name] = path
-            outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                .write.parquet(f"{folder}/outcomes.parquet")
-            if audit is not None:
-                audit.write.parquet(f"{folder}/audit_logs_appended.parquet")
-            write_manifest(spark, folder, [(name, 0, 0, 0) for name in sorted(changed)])
-            spark.createDataFrame([(batch_id, folder, where)],
-                                  "batch_id long, folder string, tables map<string,string>") \
+                write_layer(rows, result.removed.get(name), name, path)
+                where[name] = [*where[name], path]
+                if len(where[name]) > MOST_LAYERS:
+                    where[name] = _merged(spark, name, where[name], folder)
+            result.outcomes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{out_dir}/{OUTCOMES}/run={run}")
+            spark.createDataFrame([(batch_id, run, where)], "batch_id long, run string, tables map<string,array<string>>") \
                 .coalesce(1).write.mode("append").parquet(f"{out_dir}/{COMMITS}")
 
     reader = (spark.readStream.schema(schemas.DESK_REQUESTS)
@@ -136,8 +91,9 @@ def start(spark: SparkSession, source: str, data_dir: str, out_dir: str, checkpo
 
 def outcomes(spark: SparkSession, out_dir: str) -> DataFrame:
     """Outcomes of every committed batch."""
-    commits = _commits(spark, out_dir.rstrip("/"))
+    out_dir = out_dir.rstrip("/")
+    commits = _commits(spark, out_dir)
     if commits is None:
         raise FileNotFoundError(f"no committed batch under {out_dir}")
-    folders = [r["folder"] for r in commits.select("folder").distinct().collect()]
-    return spark.read.parquet(*[f"{f}/outcomes.parquet" for f in folders])
+    rows = spark.read.parquet(f"{out_dir}/{OUTCOMES}")
+    return rows.join(commits.select("run"), "run", "left_semi").select("seq", "kind", "ok", "error_code", "batch_id")

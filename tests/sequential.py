@@ -49,6 +49,7 @@ class State:
         self.invoices = by_key(load(data_dir, "invoices"), "invoice_id")
         self.services = by_key(load(data_dir, "services"), "service_id")
         self.lines = by_key(load(data_dir, "booking_services"), "id")
+        self.last_line = max(self.lines, default=0)
         self.employees = by_key(load(data_dir, "employees"), "employee_id")
         self.desk = sorted(load(data_dir, "desk_requests"), key=lambda r: r["seq"])
         self.master = sorted(load(data_dir, "master_changes"), key=lambda r: r["seq"])
@@ -195,6 +196,7 @@ def check_out(s: State, as_of=dt.date(2025, 7, 1)):
                                    "total_amount": line_total, "status": "unpaid"}
             m["status"] = "checked_out"
             m["total_nights"] = nights
+            s.rooms[m["room_id"]]["status"] = "dirty"
         out[r["seq"]] = (True, None, len(members), total)
     return out
 
@@ -265,6 +267,8 @@ def add_charges(s: State):
             out[r["seq"]] = (False, "SERVICE_NOT_FOUND", None, None)
         else:
             q = r["quantity"] if r["quantity"] else 1
+            s.last_line = nid = s.last_line + 1
+            s.lines[nid] = {"id": nid, "booking_id": r["booking_id"], "service_id": r["service_id"], "quantity": q}
             out[r["seq"]] = (True, None, q, svc["price"])
     return out
 
@@ -318,10 +322,26 @@ def admit(s: State, as_of=dt.date(2025, 7, 1)):
                                "check_in": r["check_in"], "check_out": r["check_out"],
                                "status": "booked", "booking_group_id": None,
                                "total_nights": None}
+            if r["check_in"] <= as_of and (r["check_out"] is None or r["check_out"] > as_of):
+                s.rooms[rid]["status"] = "booked"
         out[r["seq"]] = (True, None, len(rooms))
     return out
 
 
+def desk(s: State):
+    """Requests of all kinds in seq order, each on the state that the one before left."""
+    jobs = {"book": admit, "cancel": cancel, "check_in": check_in, "check_out": check_out, "extend": extend, "pay": pay,
+            "add_charge": add_charges, "remove_charge": remove_charges,
+            **dict.fromkeys(("clean_start", "clean_finish", "clean_confirm"), housekeeping)}
+    out = {}
+    for r in list(s.desk):
+        if r["kind"] in jobs:
+            s.desk = [r]
+            ok, code, *_ = jobs[r["kind"]](s)[r["seq"]]
+            out[r["seq"]] = (ok, None if r["kind"] == "remove_charge" else code)
+    return out
+
+
 def register(s: State):
     out = {}
     emails = {norm(c["email"]) for c in s.customers.values() if c["email"] is not None}

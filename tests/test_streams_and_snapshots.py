@@ -62,28 +62,27 @@ def test_stream_job_equals_batch_counts(spark):
     assert canon(got) == canon(want)
 
 
-def test_desk_stream_applies_each_request_once(spark):
+def test_desk_stream_equals_replay_across_a_restart(spark, monkeypatch):
+    monkeypatch.setattr(desk_stream, "MOST_LAYERS", 2)
     folder = os.path.join(data_root(), "sf0.001")
     work = tempfile.mkdtemp(prefix="desk-stream-", dir="/tmp")
     incoming, staging = os.path.join(work, "in"), os.path.join(work, "staging")
     os.makedirs(incoming)
     os.makedirs(staging)
-    pieces = _split(os.path.join(folder, "desk_requests.parquet"), staging, "desk", 3)
-    os.rename(pieces[0], os.path.join(incoming, os.path.basename(pieces[0])))
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
-    q = desk_stream.start(spark, incoming, folder, out, ckpt, "2025-07-01")
-    q.awaitTermination()
-    for p in pieces[1:]:
-        os.rename(p, os.path.join(incoming, os.path.basename(p)))
-    q = desk_stream.start(spark, incoming, folder, out, ckpt, "2025-07-01")
-    q.awaitTermination()
-    res = desk_stream.outcomes(spark, out).collect()
-    handled = {"book", "cancel", "check_in", "add_charge", "remove_charge", "extend",
-               "check_out", "pay", "clean_start", "clean_finish", "clean_confirm"}
-    want = {r["seq"] for r in seq.load(folder, "desk_requests") if r["kind"] in handled}
-    seqs = [r["seq"] for r in res]
-    assert len(seqs) == len(set(seqs)) and set(seqs) == want
-    assert sorted({r["batch_id"] for r in res}) == [0, 1, 2]
+    for piece in _split(os.path.join(folder, "desk_requests.parquet"), staging, "desk", 2):
+        os.rename(piece, os.path.join(incoming, os.path.basename(piece)))
+        desk_stream.start(spark, incoming, folder, out, ckpt, "2025-07-01").awaitTermination()
+    state = seq.State(folder)
+    rows = desk_stream.outcomes(spark, out).collect()
+    assert {r.seq: (r.ok, r.error_code) for r in rows} == seq.desk(state) and len({r.seq for r in rows}) == len(rows)
+    assert {r.batch_id for r in rows} == {0, 1}
+    tables, where = desk_stream.latest_state(spark, out, folder)
+    assert {r.booking_id: r.status for r in tables.bookings.collect()} == {k: r["status"] for k, r in state.bookings.items()}
+    assert {r.invoice_id: (r.status, r.total_amount) for r in tables.invoices.collect()} == {
+        k: (r["status"], r["total_amount"]) for k, r in state.invoices.items()}
+    # The audit log itself is never written again.
+    assert where["audit_logs"][0].startswith(folder) and len(where["bookings"]) == 1
 
 
 def test_ingest_snapshot_counts_and_manifest(spark):
