@@ -8,7 +8,7 @@ percentiles would hold every value of a group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
@@ -148,3 +148,40 @@ def cancellation_propensity(t: Tables, as_of: str) -> DataFrame:
     scored = model.transform(booked)
     return scored.select("booking_id", "customer_id", "room_id", "check_in",
                          vector_to_array("probability")[1].alias("cancel_probability"))
+
+
+#: Nights that a forecast covers, and past nights that it learns from.
+FORECAST_NIGHTS, LEARNED_NIGHTS = 90, 365
+
+
+def room_demand_forecast(t: Tables, as_of: str, nights: int = FORECAST_NIGHTS) -> DataFrame:
+    """Rooms of each type expected to be taken on each of the next nights.
+
+    The booking curve of a room type says how many stays are still booked
+    within so many days of a night; it is the average over the past year.  A
+    forecast adds what the curve says is to come to the stays on the books.
+    Bookings made from ``as_of`` on are unknown and change nothing.
+    """
+    today = F.lit(as_of).cast("date")
+    known = t.bookings_once.filter((F.col("created_at") < F.lit(as_of).cast("timestamp_ntz")) & (F.col("status") != "cancelled")).select(
+        "room_id", "check_in", E.stay_end().alias("stay_end"), F.to_date("created_at").alias("created"))
+    stays = known.join(t.rooms.select("room_id", "room_type"), "room_id")
+
+    def covered(first: Column, last: Column) -> DataFrame:
+        """Each stay on each of its nights from ``first`` up to ``last``."""
+        start, end = F.greatest("check_in", first), F.least(F.date_sub("stay_end", 1), last)
+        return stays.filter(start <= end).select("room_type", "created", F.explode(F.sequence(start, end)).alias("night"))
+
+    books = covered(today, F.date_add(today, nights - 1)).groupBy("room_type", "night").agg(F.count(F.lit(1)).alias("on_books"))
+    # A stay counts as still to come at all leads from its own on; a booking made after the night always does.
+    lead = F.greatest(F.datediff("night", "created"), F.lit(0))
+    curve = covered(F.date_sub(today, LEARNED_NIGHTS), F.date_sub(today, 1)).select("room_type", lead.alias("lead")).filter(
+        F.col("lead") < nights).groupBy("room_type", "lead").agg(F.count(F.lit(1)).alias("n"))
+    # One row per room type and lead.
+    upto = Window.partitionBy("room_type").orderBy("ahead")
+    ahead = t.rooms.select("room_type").distinct().select("room_type", F.explode(F.sequence(F.lit(0), F.lit(nights - 1))).alias("ahead"))
+    ahead = ahead.join(curve.withColumnRenamed("lead", "ahead"), ["room_type", "ahead"], "left").withColumn(
+        "to_come", F.coalesce(F.sum("n").over(upto), F.lit(0)) / LEARNED_NIGHTS)
+    found = ahead.withColumn("night", F.date_add(today, F.col("ahead"))).join(books, ["room_type", "night"], "left").withColumn(
+        "on_books", F.coalesce("on_books", F.lit(0)).cast("long"))
+    return found.select("night", "room_type", "on_books", (F.col("on_books") + F.col("to_come")).cast("double").alias("forecast"))

@@ -306,3 +306,7 @@ def room_type_pickup(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
 
 def quoted_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.quoted_price_differences(_t(spark, data_dir))
+
+
+def room_demand_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return estimates.room_demand_forecast(_t(spark, data_dir), as_of)
