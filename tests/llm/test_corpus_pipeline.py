@@ -20,6 +20,7 @@ def test_stages_keep_columns_and_one_of_each_copy(spark, tmp_path, count):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, row_number int, score string")
     spark.createDataFrame([(k, 1, 0) for k in range(count)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, "something that no document holds at all")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, str(tmp_path))
         assert kept.columns == docs.columns
@@ -27,4 +28,7 @@ def test_stages_keep_columns_and_one_of_each_copy(spark, tmp_path, count):
             assert kept.count() == count // 2 and kept.filter("doc_id is null").count() == 0
         docs = kept
     assert docs.count() <= count // 2
-    assert (corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() > 0) == (count > 0)
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert (packed.count() > 0) == (count > 0)
+    whole = corpus_pipeline.run(spark, str(tmp_path))
+    assert sorted(x.doc_id for x in whole.collect()) == sorted(x.doc_id for x in packed.collect())
