@@ -1,7 +1,9 @@
 """Clean a text corpus and order it for training, stage by stage.
 
 Each stage takes ``documents`` as the stage before left them and returns all
-their columns.  The last one packs what is left into token sequences.
+their columns.  The last one packs what is left into token sequences.  Null
+texts count as empty, repeated rows and rows without an id are judged like any
+others, and no documents give an empty result.
 """
 
 from __future__ import annotations
