@@ -4,11 +4,14 @@ Patterns find e-mail and IP addresses, card and phone numbers.  Each distinct
 value is a protected entity.  Words next to its mentions disclose it as far as
 the corpus says so: the information that a word gives about the entity, as a
 share of all information there is about it.  Words above a first threshold are
-generalised, above a second one removed.  All work is done by SQL functions.
+generalised, above a second one removed.  All work is done by SQL functions, in
+time that grows with the length of a text and not with its square.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +30,12 @@ SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = "(?:0(?=[0-9]))*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: Code points around a mention that count as next to it.
 REACH = 100
-#: Different surroundings that a word and an entity must share.
-SUPPORT = 3
-GENERALISE, REMOVE = 0.6, 0.85
-#: Key tables of up to so many rows go to every task; larger ones are shuffled.
-SMALL = 50_000
+#: Texts without the entity that each word is assumed to occur in besides those
+#: counted, so that a single meeting of two rare words proves less than many do.
+UNSEEN = 1
+GENERALISE, REMOVE = 0.8, 0.9
+#: Items per block of a running total.
+BLOCK = 256
 WORD = r"[\p{L}\p{N}]+"
 
 
@@ -51,19 +55,42 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array of numbers from 0 on, by an associative ``merge`` such as a sum.
+
+    Each step of a fold copies the list so far; short blocks keep that cheap.
+    """
+    none = F.expr("cast(array() as array<int>)")
+
+    def within(block: Column) -> Column:
+        return F.aggregate(block, none, lambda done, x: F.concat(done, F.array(merge(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)), x))))
+
+    def after(done: Column, block: Column) -> Column:
+        return F.struct(merge(done["at"], F.element_at(block, -1)).alias("at"),
+                        F.concat(done["all"], F.array(F.transform(block, lambda x: merge(done["at"], x)))).alias("all"))
+
+    def total(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(values), F.lit(BLOCK)), lambda k: within(F.slice(values, k, BLOCK)))
+        return F.flatten(F.aggregate(blocks, F.expr("struct(0 as at, cast(array() as array<array<int>>) as all)"), after, lambda done: done["all"]))
+
+    return _with(values, lambda v: F.when(F.size(v) > 0, total(v)).otherwise(none))
+
+
 def spans(text: Column, pattern: Column) -> Column:
     """All matches of ``pattern`` as an array of ``start``, ``end`` (code points) and ``value``."""
-    parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("value"))
-    none = F.expr("struct(0 as at, cast(array() as array<struct<start: int, end: int, value: string>>) as found)")
-
-    def step(done: Column, part: Column) -> Column:
-        start, value = done["at"] + part["gap"], part["value"]
-        end = start + F.length(value)
-        return F.when(value.isNull(), done).otherwise(F.struct(end.alias("at"), F.concat(done["found"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), value.alias("value")))).alias("found")))
+    def placed(values: Column) -> Column:
+        gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), F.length)
+        ends = running(F.zip_with(gaps, values, lambda gap, value: gap + F.length(value)), lambda a, b: a + b)
+        return F.zip_with(ends, values, lambda end, value: F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
 
-    return F.aggregate(parts, none, step, lambda done: done["found"])
+    return _with(F.regexp_extract_all(text, pattern, F.lit(0)), lambda values: F.when(F.size(values) > 0, placed(values)).otherwise(
+        F.expr("cast(array() as array<struct<start: int, end: int, value: string>>)")))
 
 
 def base_spans(text: Column) -> Column:
@@ -79,34 +106,55 @@ def base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*[found(k, *item) for k, item in enumerate(PATTERNS.items())]))
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    """``df``, a stored table of keys, sent to every task if it is small."""
-    return F.broadcast(df) if df.limit(SMALL + 1).count() <= SMALL else df
-
-
 def _words(column: str) -> Column:
     """The different words of a text, in lower case."""
     return F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(WORD), F.lit(0)))
 
 
+def _part(wide: Column, start: Column, length: Column | int) -> Column:
+    """Code points of a text in UTF-32, where each place is found without reading what is before it."""
+    return F.decode(F.substr(wide, 4 * start + 1, F.lit(4) * length), "UTF-32")
+
+
+def _around(wide: Column, x: Column) -> Column:
+    """The whole words within ``REACH`` code points of span ``x``, with what is between them."""
+    begin = F.greatest(x["start"] - REACH, F.lit(0))
+    before, after = _part(wide, begin, x["start"] - begin), _part(wide, x["end"], REACH)
+    return F.concat_ws(" ", F.when(begin > 0, F.regexp_replace(before, f"^{WORD}", "")).otherwise(before),
+                       F.when(F.length(after) == REACH, F.regexp_replace(after, f"{WORD}$", "")).otherwise(after))
+
+
 def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     """How much each ``term`` next to an entity's ``value`` discloses it.
 
-    ``mentions`` has ``value`` and ``around``, ``texts`` has ``text``.  Copies
-    of the same surroundings count once.  ``disclosure`` is the pointwise
-    mutual information of term and entity over the entity's own information:
-    1 if the term never occurs without the entity, 0 if it tells nothing.
+    ``mentions`` has ``row``, ``value`` and ``around``, ``texts`` has ``text``.
+    ``disclosure`` is the pointwise mutual information of term and entity over
+    the entity's own information: near 1 if the term hardly occurs without the
+    entity, 0 if it tells nothing.  All counts are numbers of texts, so that
+    entities with a single mention have disclosing terms as well.
     """
-    around = mentions.select("value", "around").distinct()
-    entities = stored(around.groupBy("value").agg(F.count("around").alias("n_entity")).filter(F.col("n_entity") >= SUPPORT))
-    pairs = stored(around.join(_keyed(entities), "value").select("value", "n_entity", F.explode(_words("around")).alias("term"))
-                   .groupBy("value", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).filter(F.col("n_both") >= SUPPORT))
+    entities = mentions.select("row", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_entity"))
+    pairs = stored(mentions.select("row", "value", F.explode(_words("around")).alias("term")).distinct()
+                   .groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both")).join(entities, "value"))
     terms = stored(pairs.select("term").distinct())
-    counts = texts.select(F.explode(_words("text")).alias("term")).join(_keyed(terms), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    everything = texts.agg(F.count(F.lit(1)).alias("n"))  # one row
-    return pairs.join(counts, "term").join(F.broadcast(everything)).select("value", "term", F.greatest(F.lit(0.0), F.least(
-        F.lit(1.0), F.log(F.col("n_both") * F.col("n") / F.greatest("n_term", "n_both") / F.col("n_entity"))
-        / F.log((F.col("n") + 1) / F.col("n_entity")))).alias("disclosure"))
+    counts = texts.select(F.explode(_words("text")).alias("term")).join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    share = F.col("n_entity") / (texts.count() + 1)
+    known = (F.col("n_both") + UNSEEN * share) / (F.col("n_term") + UNSEEN)
+    return pairs.join(counts, "term").select("value", "term", F.greatest(F.lit(0.0), F.log(known / share) / -F.log(share)).alias("disclosure"))
+
+
+def _outside(found: Column, base: Column) -> Column:
+    """The spans of ``found`` that share no code point with one of ``base``."""
+    def covered(k: int) -> Column:
+        # One byte for each code point up to the last span of a kind, which don't overlap: 1 inside, 0 outside.
+        def marks(own: Column) -> Column:
+            before = F.concat(F.array(F.lit(0)), F.transform(own, lambda x: x["end"]))
+            return F.array_join(F.zip_with(own, F.slice(before, F.lit(1), F.size(own)), lambda x, end: F.concat(
+                F.repeat(F.lit("0"), x["start"] - end), F.repeat(F.lit("1"), x["end"] - x["start"]))), "").cast("binary")
+        return _with(F.filter(base, lambda x: x["kind_no"] == k), marks)
+
+    return _with(F.array(*map(covered, range(len(PATTERNS)))), lambda kinds: F.filter(found, lambda t: ~F.exists(
+        kinds, lambda marks: F.contains(F.substr(marks, t["start"] + 1, t["end"] - t["start"]), F.lit("1").cast("binary")))))
 
 
 def find_personal_data(docs: DataFrame, row: str | None = None) -> DataFrame:
@@ -123,49 +171,52 @@ def find_personal_data(docs: DataFrame, row: str | None = None) -> DataFrame:
                        *([F.col(row).alias("row")] if row else []))
     docs = docs if row else numbered(docs, "row")
 
-    def mention(text: Column, x: Column) -> Column:
-        before = F.greatest(x["start"] - REACH, F.lit(0))
-        return F.struct(*[x[name].alias(name) for name in ("start", "kind_no", "end", "kind", "value")], F.concat_ws(
-            " ", F.substr(text, before + 1, x["start"] - before), F.substr(text, x["end"] + 1, F.lit(REACH))).alias("around"))
+    def mentions_of(base: Column) -> Column:
+        return F.when(F.size(base) > 0, _with(F.encode("text", "UTF-32"), lambda wide: F.transform(base, lambda x: F.struct(
+            *[x[name].alias(name) for name in ("start", "kind_no", "end", "kind", "value")], _around(wide, x).alias("around")))))
 
-    base = stored(docs.select("doc_id", "row", F.transform(base_spans(F.col("text")), lambda x: mention(F.col("text"), x)).alias("base")))
-    mentions = base.select(F.explode("base").alias("x")).select("x.value", "x.around")
+    base = stored(docs.select("doc_id", "row", _with(base_spans(F.col("text")), mentions_of).alias("base")))
+    mentions = base.select("row", F.explode("base").alias("x")).select("row", "x.value", "x.around")
     terms = disclosing_terms(mentions, docs.select("text")).filter(F.col("disclosure") >= GENERALISE)
     terms = stored(terms.groupBy("term").agg(F.max("disclosure").alias("d")))
     words = docs.select("row", F.explode(_words("text")).alias("term"))
-    own = stored(words.join(_keyed(terms), "term").groupBy("row").agg(
+    own = stored(words.join(terms, "term").groupBy("row").agg(
         F.array_join(F.collect_list("term"), "|").alias("terms"),
-        F.array_join(F.collect_list(F.when(F.col("d") >= REMOVE, F.col("term"))), "|").alias("removed")))
+        F.collect_list(F.when(F.col("d") >= REMOVE, F.col("term"))).alias("removed")))
     whole = r"(?iu)(?<![\p{L}\p{N}])(?:%s)(?![\p{L}\p{N}])"
-    pattern = F.format_string(whole, "terms")
-    found = docs.join(_keyed(own), "row").select("row", "removed", spans(F.col("text"), pattern).alias("found"))
+    found = docs.join(own, "row").select("row", "removed", spans(F.col("text"), F.format_string(whole, "terms")).alias("found"))
     term = F.transform("found", lambda x: F.struct(
         x["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind_no"), x["end"].alias("end"), F.when(
-            F.array_contains(F.split("removed", r"\|"), F.lower(x["value"])), "removed").otherwise("generalised").alias("kind")))
-    plain = F.transform("base", lambda x: F.struct(*[x[name].alias(name) for name in ("start", "kind_no", "end", "kind")]))
-    outside = F.filter(F.coalesce("term", F.expr("cast(array() as array<struct<start: int, kind_no: int, end: int, kind: string>>)")),
-                       lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    return base.join(found.select("row", term.alias("term")), "row", "left").select(
-        "doc_id", *([F.col("row").alias(row)] if row and row != "doc_id" else []), plain.alias("base"), outside.alias("term"))
+            F.array_contains("removed", F.lower(x["value"])), "removed").otherwise("generalised").alias("kind")))
+    none = F.expr("cast(array() as array<struct<start: int, kind_no: int, end: int, kind: string>>)")
+    plain = F.coalesce(F.transform("base", lambda x: F.struct(*[x[name].alias(name) for name in ("start", "kind_no", "end", "kind")])), none)
+    return base.select("doc_id", "row", plain.alias("base")).join(found.select("row", term.alias("term")), "row", "left").select(
+        "doc_id", *([F.col("row").alias(row)] if row and row != "doc_id" else []), "base",
+        F.when(F.size("term") > 0, _outside(F.col("term"), F.col("base"))).otherwise(none).alias("term"))
 
 
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) with each span replaced by its kind, as in ``[email]``.
 
-    Removed terms leave nothing but ``[]``.  Where spans overlap, the first one
-    counts.  A null text becomes empty.
+    Removed terms leave nothing but ``[]``.  Spans that overlap go together,
+    under the kind of the first one.  A null text becomes empty.
     """
     docs = numbered(docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")), "row")
     marks = find_personal_data(docs, "row").select("row", F.sort_array(F.concat("base", "term")).alias("marks"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def step(done: Column, x: Column) -> Column:
-        label = F.concat(F.lit("["), F.when(x["kind"] == "removed", "").otherwise(x["kind"]), F.lit("]"))
-        return F.when(x["start"] < done["at"], done).otherwise(F.struct(x["end"].alias("at"), F.concat(
-            done["text"], F.substr(F.col("text"), done["at"] + 1, x["start"] - done["at"]), label).alias("text")))
+    def replaced(wide: Column) -> Column:
+        ends = F.concat(F.array(F.lit(0)), running(F.transform("marks", lambda x: x["end"]), F.greatest))
+
+        def piece(x: Column, end: Column) -> Column:
+            label = F.concat(F.lit("["), F.when(x["kind"] == "removed", "").otherwise(x["kind"]), F.lit("]"))
+            return F.when(x["start"] < end, "").otherwise(F.concat(_part(wide, end, x["start"] - end), label))
+
+        return _with(ends, lambda ends: F.concat(
+            F.array_join(F.zip_with("marks", F.slice(ends, F.lit(1), F.size("marks")), piece), ""),
+            _part(wide, F.element_at(ends, -1), F.length("text"))))
 
-    return docs.join(marks, "row").select("doc_id", F.aggregate(
-        "marks", start, step, lambda done: F.concat(done["text"], F.substr(F.col("text"), done["at"] + 1, F.length("text")))).alias("text"))
+    return docs.join(marks, "row").select("doc_id", F.when(F.size("marks") > 0, _with(F.encode("text", "UTF-32"), replaced))
+                                          .otherwise(F.col("text")).alias("text"))
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
