@@ -7,6 +7,7 @@
   the nights of its stay, so revenue lands in the months the guest slept.
 * ``guest_lifetime_value``: per customer, stays, nights, paid revenue and
   first and last arrival.
+* ``guest_return_cohorts``: guests who come back, by months since their first stay.
 * ``housekeeping_turnaround``: per room, how long cleaning cycles took, from
   the audit log's start and confirm steps.
 
@@ -16,7 +17,7 @@ and every aggregate is partial before its exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
@@ -172,3 +173,31 @@ SELECT room_id, count(*)::BIGINT AS cycles,
        round(max(epoch(nt) - epoch(created_at)) / 60.0, 2) AS max_minutes
 FROM n WHERE action = 'ROOM_CLEAN_START' AND na = 'ROOM_CLEAN_CONFIRMED' GROUP BY room_id
 """
+
+
+def guest_return_cohorts(t: Tables) -> DataFrame:
+    """How many guests come back, and what they pay, by months since their first stay.
+
+    Stays are summed up per guest and month before a guest's months meet, so
+    that an account with very many stays is a few rows like any other.
+    """
+    stays = (t.bookings.filter(F.col("status").isin("checked_in", "checked_out"))
+             .select("booking_id", "customer_id", F.trunc("check_in", "month").alias("month")).distinct())
+    paid = t.invoices.filter("status = 'paid'").groupBy("booking_id").agg(F.sum("total_amount").alias("paid"))
+    months = stays.join(paid, "booking_id", "left").groupBy("customer_id", "month").agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("paid").alias("paid"))
+    months = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    return months.groupBy("cohort", later.cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("guests"), F.sum("stays").alias("stays"), E.money_sum0("paid").alias("revenue"))
+
+
+GUEST_RETURN_COHORTS_SQL = """
+WITH s AS (SELECT DISTINCT booking_id, customer_id, date_trunc('month', check_in)::DATE AS month FROM bookings
+           WHERE status IN ('checked_in', 'checked_out')),
+     f AS (SELECT customer_id, min(month) AS cohort FROM s GROUP BY 1),
+     p AS (SELECT booking_id, sum(total_amount) AS paid FROM invoices WHERE status = 'paid' GROUP BY 1)
+SELECT f.cohort, date_diff('month', f.cohort, s.month)::INTEGER AS months_later, count(DISTINCT s.customer_id) AS guests, count(*) AS stays,
+       coalesce(sum(p.paid), 0)::DECIMAL(38,2) AS revenue
+FROM s JOIN f ON f.customer_id = s.customer_id LEFT JOIN p ON p.booking_id = s.booking_id GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from innkeep import AS_OF
-from innkeep.operators import activity, availability, billing, directory, estimates, identity
+from innkeep.operators import activity, availability, billing, controls, directory, estimates, identity
 from innkeep.operators import quotes, reports, yield_reports
 from innkeep.sources.tables import open_tables
 
@@ -310,3 +310,16 @@ def quoted_price_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_demand_forecast(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return estimates.room_demand_forecast(_t(spark, data_dir), as_of)
+
+
+# controls
+def audit_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return controls.audit_gaps(_t(spark, data_dir))
+
+
+def night_audit(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    return controls.night_audit(_t(spark, data_dir), as_of)
+
+
+def guest_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yield_reports.guest_return_cohorts(_t(spark, data_dir))

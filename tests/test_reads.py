@@ -8,7 +8,7 @@ import pytest
 
 from compare import same_result
 from conftest_shared import data_root, duck
-from innkeep.operators import (activity, availability, billing, directory, identity, reports,
+from innkeep.operators import (activity, availability, billing, controls, directory, identity, reports,
                                yield_reports)
 from innkeep.plans import reads
 
@@ -70,6 +70,9 @@ CASES = {
     "own_profiles": directory.OWN_PROFILES_SQL,
     "revenue_on_day": reports.REVENUE_ON_DAY_SQL,
     "revenue_in_month": reports.REVENUE_IN_MONTH_SQL,
+    "audit_gaps": controls.AUDIT_GAPS_SQL,
+    "night_audit": controls.NIGHT_AUDIT_SQL,
+    "guest_return_cohorts": yield_reports.GUEST_RETURN_COHORTS_SQL,
 }
 
 
