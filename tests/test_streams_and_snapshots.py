@@ -33,7 +33,8 @@ def _split(src: str, dest: str, name: str, parts: int) -> list[str]:
     return paths
 
 
-def test_audit_stream_survives_restart(spark):
+def test_audit_stream_survives_restart(spark, monkeypatch):
+    monkeypatch.setattr(audit_stream, "MOST_PARTS", 2)
     folder = os.path.join(data_root(), "sf0.001")
     work = tempfile.mkdtemp(prefix="audit-stream-", dir="/tmp")
     incoming = os.path.join(work, "in")
@@ -53,6 +54,9 @@ def test_audit_stream_survives_restart(spark):
     got = audit_stream.hourly_counts(spark, out).collect()
     want = audit_activity_by_hour(Tables(spark, folder)).collect()
     assert canon(got) == canon(want)
+    # Merged parts hold one row a key, however many batches have changed it.
+    last = spark.read.parquet(f"{out}/{audit_stream.COMMITS}").orderBy("batch_id", ascending=False).first()
+    assert last.batch_id >= 3 and all(len(parts) <= 2 for parts in last.parts.values())
 
 
 def test_stream_job_equals_batch_counts(spark):
