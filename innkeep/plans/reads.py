@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innkeep import AS_OF
 from innkeep.operators import activity, availability, billing, controls, directory, estimates, identity
-from innkeep.operators import quotes, reports, yield_reports
+from innkeep.operators import packages, quotes, reports, yield_reports
 from innkeep.sources.tables import open_tables
 
 RANGE_START = "2025-01-01 00:00:00"
@@ -323,3 +323,7 @@ def night_audit(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataF
 
 def guest_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return yield_reports.guest_return_cohorts(_t(spark, data_dir))
+
+
+def service_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return packages.service_packages(_t(spark, data_dir))
