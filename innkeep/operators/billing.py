@@ -430,6 +430,8 @@ def invoice_documents(t: Tables) -> DataFrame:
     then joined back, so a group of g rooms costs g rows per group plus g
     references, not g squared rows built in one place.  A booking without
     lines gets an empty list; an ungrouped booking gets no group list.
+    Ungrouped bookings, which are most of them, share the missing group as a
+    key, so their own id spreads them over the tasks.
     """
     lines = _lines_by_booking(t)
     empty = F.array().cast("array<struct<service_id:bigint,service_name:string,"
@@ -439,10 +441,13 @@ def invoice_documents(t: Tables) -> DataFrame:
     doc = F.struct("invoice_id", "booking_id", "room_number", "room_type", "total_amount",
                    "status", "services")
     groups = (member.groupBy("booking_group_id")
-              .agg(F.sort_array(F.collect_list(doc)).alias("group_invoices")))
+              .agg(F.sort_array(F.collect_list(doc)).alias("group_invoices"),
+                   F.min(F.lit(0).cast("bigint")).alias("_apart")))
+    apart = F.when(F.col("booking_group_id").isNull(), F.col("booking_id")).otherwise(0)
     base = _invoice_rows(t).withColumnRenamed("phone", "customer_phone")
     cols = [c for c in base.columns]
     return (base.join(lines, "booking_id", "left")
             .withColumn("services", F.coalesce("services", empty))
-            .join(groups, "booking_group_id", "left")
+            .withColumn("_apart", apart)
+            .join(groups, ["booking_group_id", "_apart"], "left")
             .select(*cols, "services", "group_invoices"))
