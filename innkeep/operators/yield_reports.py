@@ -26,27 +26,28 @@ from innkeep.schemas import SUM_MONEY
 from innkeep.sources.tables import Tables
 
 
-def _stay_nights(t: Tables) -> DataFrame:
-    """One row per (booking, night) of stays that were not cancelled, with room type."""
+def _sold_nights(t: Tables) -> DataFrame:
+    """One row per night of stays that were not cancelled, with room type and its share of what was paid.
+
+    Payments join the stays before these are spread over their nights, so that
+    only stays are shuffled and sorted.
+    """
     rooms = t.rooms.select("room_id", "room_type")
+    paid = (t.invoices.filter(F.col("status") == "paid")
+            .groupBy("booking_id").agg(F.sum("room_amount").alias("room_amount")))
     stays = (t.bookings_once.filter(F.col("status") != "cancelled")
              .select("booking_id", "room_id", "check_in", E.stay_end().alias("stay_end"))
              .filter(F.col("stay_end") > F.col("check_in"))
-             .join(rooms, "room_id"))
-    nights = F.datediff("stay_end", "check_in")
-    return stays.select("booking_id", "room_type", nights.alias("nights"),
+             .join(paid, "booking_id", "left").join(rooms, "room_id"))
+    revenue = F.col("room_amount") / F.datediff("stay_end", "check_in")
+    return stays.select("room_type", revenue.alias("night_revenue"),
                         F.explode(F.sequence("check_in", F.date_sub("stay_end", 1))).alias("night"))
 
 
 def room_yield_by_month(t: Tables) -> DataFrame:
     """Occupancy, average daily rate and RevPAR per month and room type."""
-    nights = _stay_nights(t)
-    paid = (t.invoices.filter(F.col("status") == "paid")
-            .groupBy("booking_id").agg(F.sum("room_amount").alias("room_amount")))
-    per_night = nights.join(paid, "booking_id", "left").withColumn(
-        "night_revenue", F.col("room_amount") / F.col("nights"))
     month = F.trunc("night", "month")
-    sold = (per_night.groupBy(month.alias("month_start"), "room_type")
+    sold = (_sold_nights(t).groupBy(month.alias("month_start"), "room_type")
             .agg(F.count(F.lit(1)).alias("sold_nights"),
                  F.coalesce(F.sum("night_revenue"), F.lit(0)).alias("revenue")))
     rooms = t.rooms.groupBy("room_type").agg(F.count(F.lit(1)).alias("rooms"))

@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from innkeep import schemas
-from innkeep.operators import billing
+from innkeep.operators import billing, yield_reports
 from innkeep.sources.tables import Tables
 
 
@@ -46,3 +46,11 @@ def test_invoices_without_a_group_are_spread(spark):
     assert {x.invoice_id: x.n for x in found if x.invoice_id < 2} == {0: 2, 1: 2}
     alone = [x.task for x in found if x.invoice_id >= 2]
     assert len(alone) == 198 and max(map(alone.count, set(alone))) < 100
+
+
+def test_payments_meet_stays_before_their_nights(spark):
+    found = yield_reports.room_yield_by_month(hotel(spark))
+    assert {(x.month, x.sold_nights, float(x.room_revenue)) for x in found.collect()} == {(1, 400, 800.0), (2, 400, 800.0)}
+    # Parents come first in a plan.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Join LeftOuter")
