@@ -9,8 +9,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from innkeep import schemas
-from innkeep.operators import billing, yield_reports
+from innkeep.operators import admission, availability, billing, estimates, yield_reports
 from innkeep.sources.tables import Tables
+from innkeep.streaming import desk_stream
 
 
 def tables(spark, **rows: list[dict]) -> Tables:
@@ -54,3 +55,11 @@ def test_payments_meet_stays_before_their_nights(spark):
     # Parents come first in a plan.
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Join LeftOuter")
+
+
+def test_free_rooms_join_lists_of_requests(spark):
+    asked = [{"seq": k, "kind": "search", "check_in": date(2025, 1, 5)} for k in (1, 2, 1 << 21)]
+    found = availability.available_rooms(hotel(spark, 0).replace(**{"desk_requests": tables(spark, desk_requests=asked).desk_requests}))
+    assert sorted(x.seq for x in found.collect()) == [1, 2, 1 << 21]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(seqs") < plan.index("Join")
