@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
+from innkeep.operators.changes import materialize
 from innkeep.sources.tables import Tables
 
 # Relative standard deviation of the HyperLogLog++ sketch (1%).
@@ -129,7 +130,9 @@ def cancellation_model(t: Tables, as_of: str, holdout: int | None = None, seed:
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
-    feats = booking_features(t, as_of)
+    # Training reads the features many times over, and scoring once more.
+    feats = materialize(booking_features(t, as_of).select(
+        "booking_id", "customer_id", "room_id", "check_in", "status", "label", *FEATURES))
     train = feats.filter(F.col("label").isNotNull())
     if holdout:
         train = train.filter(F.abs(F.hash("booking_id")) % holdout != 0)

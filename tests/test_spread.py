@@ -63,3 +63,8 @@ def test_free_rooms_join_lists_of_requests(spark):
     assert sorted(x.seq for x in found.collect()) == [1, 2, 1 << 21]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode(seqs") < plan.index("Join")
+
+
+def test_features_are_computed_once(spark, sf_small):
+    _, features = estimates.cancellation_model(Tables(spark, sf_small), "2025-07-01")
+    assert "Window" not in features._jdf.queryExecution().optimizedPlan().toString()
