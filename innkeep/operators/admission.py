@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from innkeep.functions import expr as E
 from innkeep.operators.availability import range_join
-from innkeep.operators.changes import (ChangeSet, keep_keys, materialize, update_columns,
+from innkeep.operators.changes import (ChangeSet, keep_keys, materialize, shuffled, update_columns,
                                        with_new_ids)
 from innkeep.sources.tables import Tables
 
@@ -60,29 +60,29 @@ def first_fit(cand: DataFrame, cells: DataFrame, edges: DataFrame) -> DataFrame:
     (a, b) in both directions.
     """
     cell_cols = [c for c in cells.columns if c != "seq"]
-    cells = materialize(cells.join(cand, "seq", "left_semi"))
-    edges = materialize(edges.join(cand.select(F.col("seq").alias("a")), "a", "left_semi")
-                        .join(cand.select(F.col("seq").alias("b")), "b", "left_semi")
+    cells = materialize(cells.join(shuffled(cand), "seq", "left_semi"))
+    edges = materialize(edges.join(shuffled(cand.select(F.col("seq").alias("a"))), "a", "left_semi")
+                        .join(shuffled(cand.select(F.col("seq").alias("b"))), "b", "left_semi")
                         .select("a", "b"))
     undecided = materialize(cand.select("seq").distinct())
     accepted = []
     # Each round settles at least the first undecided request.
     while undecided.limit(1).count():
-        u_cells = cells.join(undecided, "seq", "left_semi")
+        u_cells = cells.join(shuffled(undecided), "seq", "left_semi")
         cmin = u_cells.groupBy(*cell_cols).agg(F.min("seq").alias("_m"))
-        blocked = (u_cells.join(cmin, cell_cols).filter(F.col("_m") < F.col("seq"))
+        blocked = (u_cells.join(shuffled(cmin), cell_cols).filter(F.col("_m") < F.col("seq"))
                    .select("seq"))
-        u_edges = (edges.join(undecided.select(F.col("seq").alias("a")), "a", "left_semi")
-                   .join(undecided.select(F.col("seq").alias("b")), "b", "left_semi"))
+        u_edges = (edges.join(shuffled(undecided.select(F.col("seq").alias("a"))), "a", "left_semi")
+                   .join(shuffled(undecided.select(F.col("seq").alias("b"))), "b", "left_semi"))
         blocked = blocked.unionByName(u_edges.filter(F.col("b") < F.col("a"))
                                       .select(F.col("a").alias("seq")))
-        new = materialize(undecided.join(blocked, "seq", "left_anti"))
-        new_cells = cells.join(new, "seq", "left_semi").select(*cell_cols).distinct()
-        hit = (u_cells.join(new_cells, cell_cols, "left_semi").select("seq")
-               .unionByName(u_edges.join(new.select(F.col("seq").alias("a")), "a", "left_semi")
+        new = materialize(undecided.join(shuffled(blocked), "seq", "left_anti"))
+        new_cells = cells.join(shuffled(new), "seq", "left_semi").select(*cell_cols).distinct()
+        hit = (u_cells.join(shuffled(new_cells), cell_cols, "left_semi").select("seq")
+               .unionByName(u_edges.join(shuffled(new.select(F.col("seq").alias("a"))), "a", "left_semi")
                             .select(F.col("b").alias("seq"))))
-        undecided = materialize(undecided.join(new, "seq", "left_anti")
-                                .join(hit, "seq", "left_anti"))
+        undecided = materialize(undecided.join(shuffled(new), "seq", "left_anti")
+                                .join(shuffled(hit), "seq", "left_anti"))
         accepted.append(new)
     if not accepted:
         return cand.select("seq").limit(0)

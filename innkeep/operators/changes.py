@@ -53,6 +53,12 @@ def keep_keys(big: DataFrame, keys: DataFrame, key_cols: list[str]) -> DataFrame
     return big.join(ks, key_cols, "left_semi")
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` as a side of a join that shuffles it: a broadcast would pass it
+    through the driver, again in each round of a job."""
+    return df.hint("merge")
+
+
 # Folders written by ``materialize`` for the job that runs in this context.
 _FRAMES: ContextVar[list[str] | None] = ContextVar("frames", default=None)
 

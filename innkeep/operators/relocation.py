@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from innkeep.functions import expr as E
 from innkeep.operators.admission import first_fit, inverted_clashes, room_nights
 from innkeep.operators.availability import range_join
-from innkeep.operators.changes import ChangeSet, materialize
+from innkeep.operators.changes import ChangeSet, materialize, shuffled
 from innkeep.sources.tables import Tables
 
 #: Rooms of one type and property that are looked at together, about.
@@ -35,10 +35,10 @@ def _busy(waiting: DataFrame, held: DataFrame) -> DataFrame:
 
     ``held`` are the stays that have a room, with its kind and block.
     """
-    nights = room_nights(held).join(held.select("room_id", *KIND, "block").distinct(), "room_id")
+    nights = room_nights(held).join(shuffled(held.select("room_id", *KIND, "block").distinct()), "room_id")
     taken = nights.groupBy(*KIND, "block", "night").agg(F.collect_set("room_id").alias("taken"))
     asked = waiting.filter("w_end > w_start").select("seq", *KIND, F.explode(F.sequence("w_start", F.date_sub("w_end", 1))).alias("night"))
-    proper = asked.join(taken, [*KIND, "night"]).select("seq", "block", F.explode("taken").alias("room_id"))
+    proper = asked.join(shuffled(taken), [*KIND, "night"]).select("seq", "block", F.explode("taken").alias("room_id"))
     # Stays that end before they start have no nights of their own.
     other = held.select(*KIND, "block", "room_id", F.col("w_start").alias("h_start"), F.col("w_end").alias("h_end"))
     odd = [range_join(a, b, "w_start", "w_end", "h_start", "h_end", KIND).select("seq", "block", "room_id")
@@ -61,29 +61,29 @@ def relocate_double_bookings(t: Tables, as_of: str) -> ChangeSet:
     order: Column = F.when(F.col("status") == "checked_in", F.col("booking_id") - F.lit(1 << 62)).otherwise(F.col("booking_id"))
     stays = materialize(t.bookings_once.filter(E.is_active() & (E.stay_end() > F.lit(as_of).cast("date"))).select(
         order.alias("seq"), "booking_id", "room_id", F.col("check_in").alias("w_start"), E.stay_end().alias("w_end"))
-        .join(rooms.drop("status"), "room_id"))
+        .join(shuffled(rooms.drop("status")), "room_id"))
     kept = _keepers(stays)
-    held = stays.join(kept, "seq", "left_semi").drop("booking_id")
-    movers = materialize(stays.join(kept, "seq", "left_anti"))
+    held = stays.join(shuffled(kept), "seq", "left_semi").drop("booking_id")
+    movers = materialize(stays.join(shuffled(kept), "seq", "left_anti"))
     usable = materialize(rooms.filter("status != 'maintenance'").groupBy(*KIND, "block").agg(F.collect_set("room_id").alias("rooms")))
     waiting, moved, turn = movers.drop("room_id", "block"), [], 0
     while True:
-        free = (waiting.join(usable, KIND).join(_busy(waiting, held), ["seq", "block"], "left")
+        free = (waiting.join(usable, KIND).join(shuffled(_busy(waiting, held)), ["seq", "block"], "left")
                 .withColumn("free", F.array_sort(F.array_except("rooms", F.coalesce("busy", F.array().cast("array<bigint>"))))).filter("size(free) > 0"))
         chance = F.xxhash64("seq", "block", F.lit(turn))
         choice = F.element_at("free", (F.pmod(chance, F.size("free")) + 1).cast("int"))
         asked = materialize(free.groupBy("seq").agg(F.min_by(F.struct("block", choice.alias("room_id")), chance).alias("c"))
-                            .select("seq", "c.*").join(waiting, "seq"))
+                            .select("seq", "c.*").join(shuffled(waiting), "seq"))
         if not asked.limit(1).count():
             break
-        placed = materialize(asked.join(_keepers(asked), "seq", "left_semi"))
+        placed = materialize(asked.join(shuffled(_keepers(asked)), "seq", "left_semi"))
         moved.append(placed.select("seq", F.col("room_id").alias("new_room_id")))
         held = materialize(held.unionByName(placed.select(*held.columns)))
         # A stay without a free room now won't find one later.
-        waiting = materialize(asked.select(*waiting.columns).join(placed, "seq", "left_anti"))
+        waiting = materialize(asked.select(*waiting.columns).join(shuffled(placed), "seq", "left_anti"))
         turn += 1
     new = reduce(DataFrame.unionByName, moved) if moved else movers.select("seq", F.col("room_id").alias("new_room_id")).limit(0)
-    outcomes = materialize(movers.join(new, "seq", "left").select("booking_id", "room_id", "new_room_id"))
-    changed = t.bookings.join(outcomes.filter("new_room_id is not null").select("booking_id", "new_room_id"), "booking_id").withColumn(
+    outcomes = materialize(movers.join(shuffled(new), "seq", "left").select("booking_id", "room_id", "new_room_id"))
+    changed = t.bookings.join(shuffled(outcomes.filter("new_room_id is not null").select("booking_id", "new_room_id")), "booking_id").withColumn(
         "room_id", F.col("new_room_id")).select(*t.bookings.columns).dropDuplicates(["booking_id"])
     return ChangeSet(outcomes, changed={"bookings": changed})

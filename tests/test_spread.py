@@ -68,3 +68,18 @@ def test_free_rooms_join_lists_of_requests(spark):
 def test_features_are_computed_once(spark, sf_small):
     _, features = estimates.cancellation_model(Tables(spark, sf_small), "2025-07-01")
     assert "Window" not in features._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rounds_broadcast_nothing(spark, monkeypatch):
+    plans, keep = [], admission.materialize
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return keep(df)
+
+    monkeypatch.setattr(admission, "materialize", watched)
+    cand = spark.createDataFrame([(1,), (2,), (3,)], "seq long")
+    cells = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 2)], "seq long, cell long")
+    edges = spark.createDataFrame([], "a long, b long")
+    assert {x.seq for x in admission.first_fit(cand, cells, edges).collect()} == {1, 3}
+    assert plans and not any("Broadcast" in x for x in plans)
