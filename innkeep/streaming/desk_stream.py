@@ -28,6 +28,8 @@ from innkeep.sources.tables import Tables, path_exists, table_path
 COMMITS = "commits"
 STATE = "state"
 OUTCOMES = "outcomes"
+#: Bytes of waiting request files that a batch takes, one file at least.
+BATCH_BYTES = 256 << 20
 #: Layers of a table before it is written anew, so that reading it stays cheap.
 MOST_LAYERS = 16
 
@@ -56,8 +58,13 @@ def _merged(spark: SparkSession, name: str, paths: list[str], folder: str) -> li
 
 
 def start(spark: SparkSession, source: str, data_dir: str, out_dir: str, checkpoint: str,
-          as_of: str, available_now: bool = True, files_per_batch: int = 1):
-    """Start the processor over desk request files matching ``source``."""
+          as_of: str, available_now: bool = True, bytes_per_batch: int = BATCH_BYTES):
+    """Start the processor over desk request files matching ``source``.
+
+    Files that wait together are applied together: ``seq`` orders their
+    requests, while files of the same moment have no order, and the rounds that
+    a batch needs hardly depend on its size.
+    """
     out_dir = out_dir.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -81,7 +88,7 @@ def start(spark: SparkSession, source: str, data_dir: str, out_dir: str, checkpo
                 .coalesce(1).write.mode("append").parquet(f"{out_dir}/{COMMITS}")
 
     reader = (spark.readStream.schema(schemas.DESK_REQUESTS)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+              .option("maxBytesPerTrigger", bytes_per_batch).parquet(source))
     writer = (reader.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(process))
     if available_now:

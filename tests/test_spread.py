@@ -83,3 +83,17 @@ def test_rounds_broadcast_nothing(spark, monkeypatch):
     edges = spark.createDataFrame([], "a long, b long")
     assert {x.seq for x in admission.first_fit(cand, cells, edges).collect()} == {1, 3}
     assert plans and not any("Broadcast" in x for x in plans)
+
+
+def test_waiting_files_are_applied_in_order_of_their_requests(spark, tmp_path):
+    rows = {"rooms": [{"room_id": 1, "room_number": "A-1", "room_type": "Single", "status": "booked", "price": Decimal(1)}],
+            "customers": [{"customer_id": 1, "full_name": "A"}],
+            "bookings": [{"booking_id": 1, "customer_id": 1, "room_id": 1, "check_in": date(2025, 7, 5), "status": "booked"}]}
+    for name in schemas.STORED:
+        getattr(tables(spark, **{name: rows.get(name, [])}), name).write.parquet(f"{tmp_path}/{name}.parquet")
+    for number in (2, 1):
+        request = {"seq": number, "kind": "cancel", "booking_id": 1, "actor_role": "manager"}
+        tables(spark, desk_requests=[request]).desk_requests.coalesce(1).write.mode("append").parquet(f"{tmp_path}/requests")
+    desk_stream.start(spark, f"{tmp_path}/requests", str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoint", "2025-07-01").awaitTermination()
+    found = {x.seq: (x.ok, x.batch_id) for x in desk_stream.outcomes(spark, f"{tmp_path}/out").collect()}
+    assert found == {1: (True, 0), 2: (False, 0)}
