@@ -36,6 +36,10 @@ UNSEEN = 1
 GENERALISE, REMOVE = 0.8, 0.9
 #: Items per block of a running total.
 BLOCK = 256
+#: Code points, more or less, of the pieces in which a text is searched for terms.
+PIECE = 1000
+#: Bits of the map that tells which keys a join can't match, 64 to a row.
+BITS = 2**25
 WORD = r"[\p{L}\p{N}]+"
 
 
@@ -111,6 +115,13 @@ def _words(column: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(column), F.lit(WORD), F.lit(0)))
 
 
+def _pieces(text: Column) -> Column:
+    """``text`` cut into pieces of ``start`` and ``value`` that end at no letter or digit before another."""
+    return _with(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE}}}+(?:{WORD}+)?"), F.lit(0)), lambda values: F.zip_with(
+        running(F.transform(values, F.length), lambda a, b: a + b), values,
+        lambda end, value: F.struct((end - F.length(value)).alias("start"), value.alias("value"))))
+
+
 def _part(wide: Column, start: Column, length: Column | int) -> Column:
     """Code points of a text in UTF-32, where each place is found without reading what is before it."""
     return F.decode(F.substr(wide, 4 * start + 1, F.lit(4) * length), "UTF-32")
@@ -124,6 +135,19 @@ def _around(wide: Column, x: Column) -> Column:
                        F.when(F.length(after) == REACH, F.regexp_replace(after, f"{WORD}$", "")).otherwise(after))
 
 
+def likely(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df`` whose column ``name`` is among ``keys``, and a few others.
+
+    A join with ``keys`` need not shuffle the rows left out here.  Each key is
+    one bit of a broadcast map of limited size, however many keys there are.
+    """
+    place = F.pmod(F.xxhash64(name), F.lit(BITS))
+    slot, bit = F.floor(place / 64), (place % 64).cast("int")
+    marks = keys.select(slot.alias("slot"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("mark"))
+    marks = marks.groupBy("slot").agg(F.bit_or("mark").alias("marks"))
+    return df.join(F.broadcast(marks), (slot == F.col("slot")) & (F.getbit("marks", bit) == 1)).select(*df.columns)
+
+
 def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     """How much each ``term`` next to an entity's ``value`` discloses it.
 
@@ -136,8 +160,8 @@ def disclosing_terms(mentions: DataFrame, texts: DataFrame) -> DataFrame:
     entities = mentions.select("row", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("n_entity"))
     pairs = stored(mentions.select("row", "value", F.explode(_words("around")).alias("term")).distinct()
                    .groupBy("value", "term").agg(F.count(F.lit(1)).alias("n_both")).join(entities, "value"))
-    terms = stored(pairs.select("term").distinct())
-    counts = texts.select(F.explode(_words("text")).alias("term")).join(terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    # Counted before the join, so that each task sends a word once and not once per text.
+    counts = texts.select(F.explode(_words("text")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     share = F.col("n_entity") / (texts.count() + 1)
     known = (F.col("n_both") + UNSEEN * share) / (F.col("n_term") + UNSEEN)
     return pairs.join(counts, "term").select("value", "term", F.greatest(F.lit(0.0), F.log(known / share) / -F.log(share)).alias("disclosure"))
@@ -179,18 +203,19 @@ def find_personal_data(docs: DataFrame, row: str | None = None) -> DataFrame:
     mentions = base.select("row", F.explode("base").alias("x")).select("row", "x.value", "x.around")
     terms = disclosing_terms(mentions, docs.select("text")).filter(F.col("disclosure") >= GENERALISE)
     terms = stored(terms.groupBy("term").agg(F.max("disclosure").alias("d")))
-    words = docs.select("row", F.explode(_words("text")).alias("term"))
-    own = stored(words.join(terms, "term").groupBy("row").agg(
-        F.array_join(F.collect_list("term"), "|").alias("terms"),
-        F.collect_list(F.when(F.col("d") >= REMOVE, F.col("term"))).alias("removed")))
-    whole = r"(?iu)(?<![\p{L}\p{N}])(?:%s)(?![\p{L}\p{N}])"
-    found = docs.join(own, "row").select("row", "removed", spans(F.col("text"), F.format_string(whole, "terms")).alias("found"))
-    term = F.transform("found", lambda x: F.struct(
-        x["start"].alias("start"), F.lit(len(PATTERNS)).alias("kind_no"), x["end"].alias("end"), F.when(
-            F.array_contains("removed", F.lower(x["value"])), "removed").otherwise("generalised").alias("kind")))
+    # Terms are placed where the text is read, so that only their places are shuffled.
+    whole = r"(?iu)(?<![\p{L}\p{N}])%s(?![\p{L}\p{N}])"
+    # Each text has a number, which keeps the terms of texts with the same id apart.
+    pieces = docs.withColumn("number", F.monotonically_increasing_id()).select("row", "number", F.explode(_pieces(F.col("text"))).alias("piece"))
+    words = pieces.select("row", "number", "piece", F.explode(_words("piece.value")).alias("term"))
+    places = likely(words, terms, "term").select("row", "number", "term", F.col("piece.start").alias("at"), F.explode(
+        spans(F.col("piece.value"), F.format_string(whole, "term"))).alias("x"))
+    found = places.select("row", "number", "term", (F.col("at") + F.col("x.start")).alias("start"), (F.col("at") + F.col("x.end")).alias("end")).join(terms, "term")
+    found = stored(found.groupBy("row", "number").agg(F.sort_array(F.collect_set(F.struct(
+        "start", F.lit(len(PATTERNS)).alias("kind_no"), "end", F.when(F.col("d") >= REMOVE, "removed").otherwise("generalised").alias("kind")))).alias("term")))
     none = F.expr("cast(array() as array<struct<start: int, kind_no: int, end: int, kind: string>>)")
     plain = F.coalesce(F.transform("base", lambda x: F.struct(*[x[name].alias(name) for name in ("start", "kind_no", "end", "kind")])), none)
-    return base.select("doc_id", "row", plain.alias("base")).join(found.select("row", term.alias("term")), "row", "left").select(
+    return base.select("doc_id", "row", plain.alias("base")).join(found.drop("number"), "row", "left").select(
         "doc_id", *([F.col("row").alias(row)] if row and row != "doc_id" else []), "base",
         F.when(F.size("term") > 0, _outside(F.col("term"), F.col("base"))).otherwise(none).alias("term"))
 

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from innkeep.llm import personal_data
+from test_spread import settings
 
 TEXTS = ["Ask Zarquon Beeble at zb@galaxy.org or the desk", "the desk is open", "the desk, zb@galaxy.org, is open: Zarquon", "Zarquon rests", None, "",
          "the Beeble of old", "write Đan@x.vn or đan@x.vn", "x4111111111111111y 4111111111111111", *["the desk is open or at rest of old"] * 200]
@@ -42,6 +43,42 @@ def test_terms_of_rare_entities_lie_outside_personal_data(spark):
         assert all(t.end <= b.start or b.end <= t.start for t in x.term for b in x.base)
 
 
+def shuffled(plan) -> int:
+    """Rows that the exchanges of a finished plan have written."""
+    own = plan.metrics().get("shuffleRecordsWritten") if "Exchange" in plan.nodeName() else None
+    return (own.get().value() if own and own.isDefined() else 0) + sum(shuffled(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_words_stay_where_they_are_read(spark, monkeypatch):
+    rows, keep = [], personal_data.stored
+
+    def watched(df):
+        df.collect()
+        rows.append(shuffled(df._jdf.queryExecution().executedPlan()))
+        return keep(df)
+
+    monkeypatch.setattr(personal_data, "stored", watched)
+    common = " ".join(f"word{k}" for k in range(100))
+    docs = spark.createDataFrame([(k, common + " Zarquon zb@galaxy.org" * (k == 7)) for k in range(400)], "doc_id long, text string")
+    with settings(spark, adaptive_enabled="false", autoBroadcastJoinThreshold="-1"):
+        found = personal_data.find_personal_data(docs, "doc_id").filter("size(term) > 0").collect()
+    assert [(x.doc_id, [t.kind for t in x.term]) for x in found] == [(7, ["generalised"])]
+    # The texts have 40,000 words.
+    assert 0 < sum(rows) < 4000
+
+
+def test_terms_at_the_edges_of_pieces(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, x and f"\U0001f600\n{x} {x}") for k, x in enumerate(TEXTS)], "doc_id long, text string")
+    whole = personal_data.find_personal_data(docs, "doc_id").orderBy("doc_id").collect()
+    monkeypatch.setattr(personal_data, "PIECE", 3)
+    assert any(x.term for x in whole) and personal_data.find_personal_data(docs, "doc_id").orderBy("doc_id").collect() == whole
+
+
+def test_likely_rows_hold_all_keys_and_few_others(spark):
+    found = {x.id for x in personal_data.likely(spark.range(100_000), spark.range(0, 100_000, 1000), "id").collect()}
+    assert set(range(0, 100_000, 1000)) <= found and len(found) < 200
+
+
 def test_many_addresses_in_one_text(spark):
     text = "é ann@b.org, " * 3000
     docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
